@@ -238,3 +238,10 @@ def duplicate_images_report(spark: SparkSession, data_dir: str) -> DataFrame:
     g = duplicates.find_duplicates(metadata(spark, data_dir))
     return g.select("pixel_sha1", "n_images", F.array_join("image_ids", ",").alias("image_ids"),
                     F.array_join("splits", ",").alias("splits"), "n_labels")
+
+
+def near_duplicate_pairs(spark: SparkSession, data_dir: str, d: float = 4.0) -> DataFrame:
+    """Pairs of near-copy images (not byte-identical), verified exactly."""
+    from pixaudit.operators.near_duplicates import near_duplicate_pairs as pairs
+
+    return pairs(metadata(spark, data_dir), records(spark, data_dir), d)

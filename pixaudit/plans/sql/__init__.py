@@ -12,7 +12,7 @@ import re
 from importlib import resources
 
 # Shared relations other queries may reference, in dependency order.
-SHARED = ["image_metadata", "valid_deliveries"]
+SHARED = ["image_metadata", "checked_deliveries"]
 
 
 def _read(name: str) -> str:

@@ -58,38 +58,45 @@ def retry_failed(ledger: DataFrame, feed: DataFrame, max_attempts: int = MAX_ATT
         (F.col("attempts") + 1).cast("long").alias("new_attempts"))
 
 
-def incremental_ingest(ledger: DataFrame, feed: DataFrame, version: int = CURRENT_VERSION,
-                       max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """The ok part of the ledger after merging valid deliveries by content key.
+def merge_ledger(ledger: DataFrame, feed: DataFrame, version: int = CURRENT_VERSION,
+                 max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """The whole ledger after merging valid deliveries by content key, one row per key.
 
     Known ok content keeps its fields and gains the delivery URIs; new content
     and failed entries below the cap become ok at ``version`` with one more
-    attempt; entries at the cap stay failed and are not returned; untouched
-    ok entries pass through unchanged.  Rerunning on the same input changes
-    nothing.
+    attempt; failed entries at the cap, and failed entries no delivery
+    matches, stay as they were.  Rerunning on the merged ledger with the same
+    deliveries changes nothing.
     """
     d = _deliveries(feed).where(F.col("reason").isNull() & F.col("content_sha256").isNotNull())
     incoming = d.groupBy(*CONTENT_KEY).agg(F.collect_set("source_uri").alias("new_uris"))
     keyed = ledger.where(F.col("content_sha256").isNotNull())
     entries = keyed.groupBy(*CONTENT_KEY).agg(
         F.max(F.col("status") == "ok").alias("has_ok"),
-        F.max_by(F.struct("status", "source_uris", "attempts", "pipeline_version"),
+        F.max_by(F.struct("status", "source_uris", "attempts", "pipeline_version", "last_error"),
                  F.struct((F.col("status") == "ok").alias("ok"), F.col("updated_at"), F.col("entry_id")))
         .alias("e"))
     j = entries.join(incoming, CONTENT_KEY, "full_outer")
     known_ok = F.coalesce(F.col("has_ok"), F.lit(False))
     in_ledger = F.col("e").isNotNull()
     touched = F.col("new_uris").isNotNull()
-    retryable = in_ledger & ~known_ok & (F.col("e.attempts") < max_attempts)
+    becomes_ok = ~known_ok & touched & (~in_ledger | (F.col("e.attempts") < max_attempts))
     uris = F.array_sort(F.array_distinct(F.concat(F.coalesce(F.col("e.source_uris"), F.array()),
                                                   F.coalesce(F.col("new_uris"), F.array()))))
-    merged = j.select(
+    return j.select(
         *CONTENT_KEY,
-        F.when(known_ok, F.when(touched, uris).otherwise(F.col("e.source_uris")))
-        .when(touched & (~in_ledger | retryable), uris).alias("source_uris"),
-        F.when(known_ok | (touched & (~in_ledger | retryable)), F.lit("ok")).alias("status"),
-        F.when(known_ok, F.col("e.attempts")).otherwise(F.coalesce(F.col("e.attempts"), F.lit(0)) + 1)
+        F.when((known_ok & touched) | becomes_ok, uris).otherwise(F.col("e.source_uris")).alias("source_uris"),
+        F.when(known_ok | becomes_ok, F.lit("ok")).otherwise(F.col("e.status")).alias("status"),
+        F.when(becomes_ok, F.coalesce(F.col("e.attempts"), F.lit(0)) + 1).otherwise(F.col("e.attempts"))
         .cast("long").alias("attempts"),
-        F.when(known_ok, F.col("e.pipeline_version")).otherwise(F.lit(version)).cast("long")
-        .alias("pipeline_version"))
-    return merged.where(F.col("status") == "ok").select(*LEDGER_OUTPUT)
+        F.when(becomes_ok, F.lit(version)).otherwise(F.col("e.pipeline_version")).cast("long")
+        .alias("pipeline_version"),
+        F.when(known_ok | becomes_ok, F.lit(None).cast("string")).otherwise(F.col("e.last_error"))
+        .alias("last_error"),
+    )
+
+
+def incremental_ingest(ledger: DataFrame, feed: DataFrame, version: int = CURRENT_VERSION,
+                       max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """The ok part of the ledger after the merge (see :func:`merge_ledger`)."""
+    return merge_ledger(ledger, feed, version, max_attempts).where(F.col("status") == "ok").select(*LEDGER_OUTPUT)

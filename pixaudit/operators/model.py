@@ -25,6 +25,7 @@ from pixaudit.functions.pixels import scaled_pixels_udf
 from pixaudit.operators.duplicates import kept_rows
 
 C_GRID = (0.001, 0.01, 0.1, 1.0)
+DEFAULT_THRESHOLD = 0.5
 SPLITS = ("train", "val", "test")
 FIVE_STATS = ["mean_intensity", "std_intensity", "min_intensity", "max_intensity", "median_intensity"]
 
@@ -102,7 +103,7 @@ def with_weights(train: DataFrame, label: str = "label") -> DataFrame:
 
 
 def fit_logistic(train: DataFrame, c: float, features: str = "features", max_iter: int = 2000,
-                 tol: float = 1e-10) -> LogisticRegressionModel:
+                 tol: float = 1e-9) -> LogisticRegressionModel:
     """Fit the weighted L2 logistic regression on already standardised features."""
     weighted = with_weights(train).withColumn("_y", F.col("label").cast("double"))
     total_w = weighted.agg(F.sum("weight")).first()[0]
@@ -131,14 +132,38 @@ class PreparedPixels:
         return self.frame.where(F.col("split") == name)
 
 
+ROWS_PER_PARTITION = 50_000
+
+
+def sized_partitions(df: DataFrame, rows: int) -> DataFrame:
+    """Repartition to about ``ROWS_PER_PARTITION`` rows per partition (at most 4 per core).
+
+    Each optimiser iteration is one Spark job over the cached rows, so small
+    inputs should not pay for many near-empty tasks, while large ones keep
+    the whole cluster busy.
+    """
+    spark = df.sparkSession
+    cap = 4 * spark.sparkContext.defaultParallelism
+    return df.repartition(max(1, min(cap, -(-rows // ROWS_PER_PARTITION))))
+
+
 def prepare_pixels(meta: DataFrame, records: DataFrame, shape: tuple[int, int] = (28, 28)) -> PreparedPixels:
     """Scale every eligible image with train-only moments and persist the vectors."""
-    pixels = pixel_table(meta, records, shape).persist(StorageLevel.MEMORY_AND_DISK)
+    pixels = pixel_table(meta, records, shape)
+    pixels = sized_partitions(pixels, eligible_images(meta, shape).count()).persist(StorageLevel.MEMORY_AND_DISK)
     scaling = train_moments(pixel_features(pixels.where(F.col("split") == "train")))
     scaled = pixel_features(pixels, scaling).persist(StorageLevel.MEMORY_AND_DISK)
     return PreparedPixels(scaled, scaling)
 
 
+def fit_grid(train: DataFrame, grid, **kwargs) -> list[LogisticRegressionModel]:
+    """One fit per C, run as concurrent Spark jobs over the same cached rows."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(grid)) as pool:
+        return list(pool.map(lambda c: fit_logistic(train, c, **kwargs), grid))
+
+
 def leak_free(frame: DataFrame, split: str = "val") -> DataFrame:
     """Rows of ``split`` whose pixel hash occurs in no train row."""
     return kept_rows(frame, split, "train")
@@ -151,9 +176,9 @@ class Selection:
     c: float
     model: LogisticRegressionModel
     threshold: float
-    val_auc: float
-    val_sensitivity: float
-    val_specificity: float
+    val_auc: float | None
+    val_sensitivity: float | None
+    val_specificity: float | None
     n_val_used: int
     n_val_dropped: int
     search: DataFrame
@@ -174,8 +199,7 @@ def select_model(prepared: PreparedPixels, grid=C_GRID) -> Selection:
     n_used, n_all = val.count(), val_all.count()
     spark = train.sparkSession
     fits, rows = [], []
-    for i, c in enumerate(grid):
-        model = fit_logistic(train, c)
+    for i, (c, model) in enumerate(zip(grid, fit_grid(train, grid))):
         s = score(model, val, ["image_id", "split", "label"])
         auc = roc_auc(s).first()
         fits.append((c, model, s))
@@ -183,10 +207,12 @@ def select_model(prepared: PreparedPixels, grid=C_GRID) -> Selection:
     best_i = max(range(len(rows)), key=lambda i: (rows[i][2] if rows[i][2] is not None else -1.0, -i))
     c, model, s = fits[best_i]
     y = youden_threshold(s).first()
+    if y is None:  # validation lacks a class: no curve to choose from
+        y = {"threshold": DEFAULT_THRESHOLD, "sensitivity": None, "specificity": None}
     search = spark.createDataFrame(
         [(float(cv), auc, i == best_i, int(n_used), int(n_all - n_used)) for i, cv, auc in rows],
         "C double, val_auc double, chosen boolean, n_val_used long, n_val_dropped long")
     return Selection(c=c, model=model, threshold=float(y["threshold"]), val_auc=rows[best_i][2],
-                     val_sensitivity=float(y["sensitivity"]), val_specificity=float(y["specificity"]),
+                     val_sensitivity=y["sensitivity"], val_specificity=y["specificity"],
                      n_val_used=int(n_used), n_val_dropped=int(n_all - n_used), search=search,
                      scaling=prepared.scaling)

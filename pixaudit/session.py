@@ -32,7 +32,9 @@ def build_session(master: str = "local[*]", app_name: str = "pixaudit",
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    ship_package(spark)
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -81,3 +83,36 @@ def run_dir(spark: SparkSession, job: str) -> str:
         return f"{base}/run-{uuid.uuid4().hex}"
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix="run-", dir=base)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per SparkContext.
+
+    Pandas UDFs and Arrow functions defined here are pickled by reference, so
+    executors must import ``pixaudit``.  When workers cannot already import it
+    (no installed copy), a zip of the package is added with ``addPyFile``.
+    """
+    import importlib.util
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    _SHIPPED.add(key)
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    spec = importlib.util.find_spec("pixaudit")
+    site = spec is not None and "site-packages" in (spec.origin or "")
+    if site:
+        return
+    out = os.path.join(tempfile.mkdtemp(prefix="pixaudit-pkg-"), "pixaudit.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(out)

@@ -18,5 +18,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read a stored table, optionally only some of its columns (pruned at the scan)."""
+    from pixaudit.session import ship_package
+
+    ship_package(spark)
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df

@@ -70,8 +70,7 @@ def baseline_model_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_metrics(spark: SparkSession, data_dir: str, c: float = 0.01) -> DataFrame:
     """Heuristic-score test metrics and the constant baseline as CSV-ready text."""
     scored = metrics.heuristic_scores(metadata(spark, data_dir))
-    t = metrics.youden_threshold(scored.where(F.col("split") == "val")).first()["threshold"]
-    rows = metrics.compare_to_constant(scored, t).where(F.col("name") != "val")
+    rows = metrics.compare_to_constant(scored, _val_threshold(scored)).where(F.col("name") != "val")
     rows = rows.withColumn("C", F.when(F.col("name") == "test", F.lit(float(c))))
     return metrics.format_metrics(rows, None, name_col="name")
 
@@ -149,7 +148,9 @@ def confusion_matrix(spark: SparkSession, data_dir: str, threshold: float = 0.5)
 
 
 def _val_threshold(scored: DataFrame) -> float:
-    return metrics.youden_threshold(scored.where(F.col("split") == "val")).first()["threshold"]
+    """The validation split's Youden threshold; 0.5 when validation lacks a class."""
+    row = metrics.youden_threshold(scored.where(F.col("split") == "val")).first()
+    return model.DEFAULT_THRESHOLD if row is None else row["threshold"]
 
 
 def operating_point(spark: SparkSession, data_dir: str, threshold: float | None = None) -> DataFrame:

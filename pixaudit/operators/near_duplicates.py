@@ -7,14 +7,16 @@ there are no false pairs; recall is high but not guaranteed.
 
 * Work is done once per distinct content (pixel hash), so byte-identical
   copies never produce candidate pairs; pairs are expanded to records last.
-* Signature: the image is cut into a grid of blocks, and each block mean minus
-  the image mean is quantised with a random offset.  Subtracting the image
-  mean makes the signature blind to intensity shifts; noise averages out
-  inside blocks.  All quantised values of one table form one key (AND), and
-  several tables with other offsets are tried (OR).
+* Descriptor: the image is cut into a grid of blocks and each block mean has
+  the image mean subtracted, which makes the descriptor blind to intensity
+  shifts while pixel noise averages out inside blocks.
+* Hash (E2LSH): ``floor((a . v + b) / W)`` for Gaussian ``a``; ``K`` such
+  values form one key (AND) and ``L`` tables are tried (OR).  The defaults
+  keep every near pair of the test data while cutting candidates to a few
+  per image.
 * Band on brightness: a mean absolute difference of at most ``d`` bounds the
   difference of the image means by ``d``, so candidates must also share a
-  mean cell of width ``2d`` or sit in the neighbouring cell.
+  mean cell of width ``2d`` or sit in the neighbouring one.
 """
 
 from __future__ import annotations
@@ -25,28 +27,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-GRID = 4
-QUANTUM = 24.0
-TABLES = 6
+GRID = 7
+PROJECTIONS = 9
+TABLES = 80
+WIDTH = 45.0
 
 
-def _signature_udf(grid: int, quantum: float, tables: int, seed: int):
-    offsets = np.random.default_rng(seed).uniform(0, quantum, size=(tables, grid * grid))
+def block_descriptors(imgs: np.ndarray, grid: int) -> tuple[np.ndarray, np.ndarray]:
+    """Image means and mean-centred block means of a stack of (n, h, w) images."""
+    means = imgs.mean(axis=(1, 2))
+    rows = np.array_split(np.arange(imgs.shape[1]), min(grid, imgs.shape[1]))
+    cols = np.array_split(np.arange(imgs.shape[2]), min(grid, imgs.shape[2]))
+    blocks = np.stack([imgs[:, r][:, :, c].mean(axis=(1, 2)) for r in rows for c in cols], axis=1)
+    return means, blocks - means[:, None]
+
+
+def _signature_udf(grid: int, projections: int, tables: int, width: float, seed: int):
+    rng = np.random.default_rng(seed)
+    dims = grid * grid
+    planes = rng.normal(size=(dims, tables * projections))
+    offsets = rng.uniform(0, width, size=tables * projections)
+    mix = rng.integers(1, 2 ** 61, size=projections, dtype=np.int64).astype(np.uint64) | np.uint64(1)
 
     @F.pandas_udf(T.StructType([T.StructField("mean", T.DoubleType()),
                                 T.StructField("keys", T.ArrayType(T.LongType()))]))
-    def signature(raw: pd.Series, height: pd.Series, width: pd.Series) -> pd.DataFrame:
-        means, keys = [], []
-        for blob, h, w in zip(raw, height, width):
-            img = np.frombuffer(bytes(blob), dtype=np.uint8).astype(np.float64).reshape(int(h), int(w))
-            m = img.mean()
-            rows = np.array_split(np.arange(int(h)), grid)
-            cols = np.array_split(np.arange(int(w)), grid)
-            blocks = np.array([img[np.ix_(r, c)].mean() for r in rows for c in cols]) - m
-            cells = np.floor((blocks[None, :] + offsets) / quantum).astype(np.int64)
-            ks = [int(t) << 56 ^ (hash(tuple(row)) & ((1 << 56) - 1)) for t, row in enumerate(cells)]
-            means.append(m)
-            keys.append(ks)
+    def signature(raw: pd.Series, height: pd.Series, width_: pd.Series) -> pd.DataFrame:
+        raw, height, width_ = raw.reset_index(drop=True), height.reset_index(drop=True), width_.reset_index(drop=True)
+        means = np.zeros(len(raw))
+        keys: list = [None] * len(raw)
+        shapes = pd.DataFrame({"h": height, "w": width_})
+        for (h, w), idx in shapes.groupby(["h", "w"]).groups.items():
+            pos = np.asarray(idx)
+            imgs = np.frombuffer(b"".join(bytes(raw[p]) for p in pos), dtype=np.uint8)
+            imgs = imgs.reshape(len(pos), int(h), int(w)).astype(np.float64)
+            m, v = block_descriptors(imgs, grid)
+            if v.shape[1] < dims:
+                v = np.pad(v, ((0, 0), (0, dims - v.shape[1])))
+            cells = np.floor((v @ planes + offsets) / width).astype(np.int64)
+            cells = cells.reshape(len(pos), tables, projections).astype(np.uint64)
+            with np.errstate(over="ignore"):
+                folded = (cells * mix).sum(axis=2) ^ (np.arange(tables, dtype=np.uint64) << np.uint64(56))
+            means[pos] = m
+            for row, p in zip(folded.view(np.int64), pos):
+                keys[p] = row.tolist()
         return pd.DataFrame({"mean": means, "keys": keys})
 
     return signature
@@ -54,17 +77,23 @@ def _signature_udf(grid: int, quantum: float, tables: int, seed: int):
 
 @F.pandas_udf(T.DoubleType())
 def mean_abs_diff(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Mean absolute difference of two equally long uint8 blobs."""
-    out = []
-    for x, y in zip(a, b):
-        u = np.frombuffer(bytes(x), dtype=np.uint8).astype(np.int16)
-        v = np.frombuffer(bytes(y), dtype=np.uint8).astype(np.int16)
-        out.append(float(np.abs(u - v).mean()) if len(u) == len(v) and len(u) else None)
-    return pd.Series(out, dtype="float64")
+    """Mean absolute difference of two equally long uint8 blobs (NULL when lengths differ)."""
+    a, b = a.reset_index(drop=True), b.reset_index(drop=True)
+    out = np.full(len(a), np.nan)
+    lengths = pd.DataFrame({"la": a.map(len), "lb": b.map(len)})
+    for (la, lb), idx in lengths.groupby(["la", "lb"]).groups.items():
+        if la != lb or la == 0:
+            continue
+        pos = np.asarray(idx)
+        u = np.frombuffer(b"".join(bytes(a[p]) for p in pos), dtype=np.uint8).reshape(len(pos), la)
+        v = np.frombuffer(b"".join(bytes(b[p]) for p in pos), dtype=np.uint8).reshape(len(pos), la)
+        out[pos] = np.abs(u.astype(np.int16) - v.astype(np.int16)).mean(axis=1)
+    return pd.Series(out)
 
 
 def near_duplicate_pairs(meta: DataFrame, records: DataFrame, d: float = 4.0, grid: int = GRID,
-                         quantum: float = QUANTUM, tables: int = TABLES, seed: int = 7) -> DataFrame:
+                         projections: int = PROJECTIONS, tables: int = TABLES, width: float = WIDTH,
+                         seed: int = 7) -> DataFrame:
     """Pairs of records whose images differ by a mean absolute difference of at most ``d``."""
     elig = meta.where((F.col("dtype") == "uint8") & (F.col("channels") == 1)).select(
         "record_id", "pixel_sha1", "height", "width")
@@ -72,7 +101,7 @@ def near_duplicate_pairs(meta: DataFrame, records: DataFrame, d: float = 4.0, gr
     pixels = records.select(F.col("record_id").alias("rep"), "raw").join(contents, "rep") \
         .dropDuplicates(["pixel_sha1", "height", "width"])
     sig = pixels.select("pixel_sha1", "height", "width",
-                        _signature_udf(grid, quantum, tables, seed)("raw", "height", "width").alias("s"))
+                        _signature_udf(grid, projections, tables, width, seed)("raw", "height", "width").alias("s"))
     band = 2.0 * max(d, 0.5)
     keyed = sig.select("pixel_sha1", "height", "width", F.explode("s.keys").alias("key"),
                        F.floor(F.col("s.mean") / band).alias("cell"))

@@ -119,3 +119,14 @@ def near_duplicate_pairs(meta: DataFrame, records: DataFrame, d: float = 4.0, gr
     pairs = checked.join(mem_a, ["sha_a", "height", "width"]).join(mem_b, ["sha_b", "height", "width"])
     return pairs.select(F.least("ra", "rb").alias("record_id_a"), F.greatest("ra", "rb").alias("record_id_b"),
                         "mean_abs_diff")
+
+
+def near_duplicate_leakage(pairs: DataFrame, meta: DataFrame) -> DataFrame:
+    """Near-copy pairs whose images sit in different splits: leakage that exact hashing misses."""
+    side = meta.select("record_id", "image_id", "split", "label")
+    a = side.select(*[F.col(c).alias(f"{c}_a") for c in side.columns])
+    b = side.select(*[F.col(c).alias(f"{c}_b") for c in side.columns])
+    j = pairs.join(a, "record_id_a").join(b, "record_id_b")
+    return j.where(F.col("split_a") != F.col("split_b")).select(
+        "record_id_a", "image_id_a", "split_a", "label_a", "record_id_b", "image_id_b", "split_b", "label_b",
+        "mean_abs_diff")

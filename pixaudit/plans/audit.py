@@ -245,3 +245,12 @@ def near_duplicate_pairs(spark: SparkSession, data_dir: str, d: float = 4.0) ->
     from pixaudit.operators.near_duplicates import near_duplicate_pairs as pairs
 
     return pairs(metadata(spark, data_dir), records(spark, data_dir), d)
+
+
+def near_duplicate_leakage(spark: SparkSession, data_dir: str, d: float = 4.0) -> DataFrame:
+    """Near-copy pairs that cross splits, with both images' ids, splits and labels."""
+    from pixaudit.operators.near_duplicates import near_duplicate_leakage as leakage
+    from pixaudit.operators.near_duplicates import near_duplicate_pairs as pairs
+
+    meta = metadata(spark, data_dir)
+    return leakage(pairs(meta, records(spark, data_dir), d), meta)

@@ -12,7 +12,7 @@ import re
 from importlib import resources
 
 # Shared relations other queries may reference, in dependency order.
-SHARED = ["image_metadata", "checked_deliveries"]
+SHARED = ["image_metadata", "checked_deliveries", "valid_delivery_profile"]
 
 
 def _read(name: str) -> str:
@@ -28,7 +28,15 @@ def available() -> list[str]:
 def load(name: str) -> str:
     """The complete DuckDB query for report ``name``."""
     body = _read(name).strip().rstrip(";")
-    ctes = [_read(s).strip() for s in SHARED if re.search(rf"\b{s}\b", body)]
+    needed: set[str] = set()
+    texts = [body]
+    while texts:
+        text = texts.pop()
+        for s in SHARED:
+            if s not in needed and re.search(rf"\b{s}\b", text):
+                needed.add(s)
+                texts.append(_read(s))
+    ctes = [_read(s).strip() for s in SHARED if s in needed]
     if not ctes:
         return body
     if body.upper().startswith("WITH "):

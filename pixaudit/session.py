@@ -92,15 +92,16 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per SparkContext.
 
     Pandas UDFs and Arrow functions defined here are pickled by reference, so
-    executors must import ``pixaudit``.  When workers cannot already import it
-    (no installed copy), a zip of the package is added with ``addPyFile``.
+    executors must import ``pixaudit``.  In local mode, when no installed copy
+    exists, a zip of the package is added with ``addPyFile``.  On a cluster the
+    package must be installed on the workers or passed with ``--py-files``.
     """
     import importlib.util
     import zipfile
 
     sc = spark.sparkContext
     key = sc.applicationId
-    if key in _SHIPPED:
+    if key in _SHIPPED or not sc.master.startswith("local"):
         return
     _SHIPPED.add(key)
     pkg_dir = os.path.dirname(os.path.abspath(__file__))

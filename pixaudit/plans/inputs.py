@@ -9,6 +9,11 @@ from pixaudit.sources.stored import stored_table
 from pixaudit.sources.tables import read_table, table_path
 
 
+# Modules whose code decides the stored metadata's content.
+METADATA_CODE = ["pixaudit.operators.profile", "pixaudit.functions.pixels", "pixaudit.functions.positions",
+                 "pixaudit.functions.labels"]
+
+
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded labelled images, one row per decode (repeats included)."""
     return read_table(spark, data_dir, "image_records")
@@ -20,4 +25,5 @@ def metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     Built once per input and stored, since profiling decodes every pixel.
     """
     path = table_path(data_dir, "image_records")
-    return stored_table(spark, "image_metadata", [path], lambda: build_metadata(records(spark, data_dir)))
+    return stored_table(spark, "image_metadata", [path], lambda: build_metadata(records(spark, data_dir)),
+                        code=METADATA_CODE)

@@ -41,11 +41,29 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return h.hexdigest()[:20]
 
 
+def code_digest(modules: list[str]) -> str:
+    """Digest of the source of the modules that compute a derived table."""
+    import importlib
+
+    h = hashlib.sha1()
+    for m in modules:
+        mod = importlib.import_module(m)
+        with open(mod.__file__, "rb") as f:
+            h.update(f.read())
+    return h.hexdigest()[:12]
+
+
 def stored_table(spark: SparkSession, name: str, inputs: list[str],
-                 build: Callable[[], DataFrame]) -> DataFrame:
-    """Read table ``name`` derived from ``inputs``, building and storing it first if needed."""
+                 build: Callable[[], DataFrame], code: list[str] | None = None) -> DataFrame:
+    """Read table ``name`` derived from ``inputs``, building and storing it first if needed.
+
+    The key covers the input files and, through ``code``, the modules that
+    compute the table, so neither changed data nor changed code reads a stale
+    copy.
+    """
     root = checkpoint_root(spark)
-    final = os.path.join(root, "pixaudit", "tables", name, fingerprint(spark, inputs))
+    key = fingerprint(spark, inputs) + (f"-{code_digest(code)}" if code else "")
+    final = os.path.join(root, "pixaudit", "tables", name, key)
     fs, fpath, jvm = _hadoop_fs(spark, final)
     if not fs.exists(jvm.org.apache.hadoop.fs.Path(final + "/_SUCCESS")):
         staging = os.path.join(root, "pixaudit", "staging", f"{name}-{uuid.uuid4().hex}")

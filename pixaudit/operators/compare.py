@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixaudit.functions.labels import CLASS_ORDER, SPLIT_ORDER, category_ordinal
-from pixaudit.functions.numeric import is_missing, ratio, round_half_away
+from pixaudit.functions.numeric import is_missing, round_half_away
+from pixaudit.functions.quantiles import exact_quantiles
 
 # The five per-image statistics compared between classes, in report order.
 INTENSITY_STATISTICS = ["mean_intensity", "std_intensity", "median_intensity", "min_intensity",
@@ -59,12 +60,12 @@ def intensity_by_class(meta: DataFrame, statistics: list[str] | None = None, dig
     """Count, mean, sample SD and exact quartiles of each statistic per class."""
     statistics = statistics or INTENSITY_STATISTICS
     long = long_statistics(meta, statistics, ["label_name"]).withColumnRenamed("label_name", "class")
-    q = F.percentile("value", [0.25, 0.5, 0.75])
-    agg = long.groupBy("statistic", "class").agg(
-        F.count("*").alias("n_images"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"),
-        q.alias("_q"))
-    values = {"mean": F.col("mean"), "sd": F.col("sd"), "q1": F.col("_q")[0], "median": F.col("_q")[1],
-              "q3": F.col("_q")[2]}
+    moments = long.groupBy("statistic", "class").agg(
+        F.count("*").alias("n_images"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"))
+    quart = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["statistic", "class"]).drop("n")
+    agg = moments.join(quart, ["statistic", "class"])
+    values = {"mean": F.col("mean"), "sd": F.col("sd"), "q1": F.col("q0"), "median": F.col("q1"),
+              "q3": F.col("q2")}
     rnd = (lambda c: round_half_away(c, digits)) if digits is not None else (lambda c: c)
     return agg.select("statistic", "class", "n_images", *[rnd(v).alias(k) for k, v in values.items()]) \
         .orderBy(category_ordinal("statistic", statistics), category_ordinal("class", CLASS_ORDER), "class")
@@ -135,7 +136,7 @@ def class_histogram(meta: DataFrame, column: str = "std_intensity", bins: int =
         F.when(F.col("hi") > F.col("lo"),
                F.least(F.floor((F.col("x") - F.col("lo")) / F.col("width")) + 1, F.lit(bins)))
         .otherwise(F.lit(1)).cast("long").alias("bin"), "x")
-    per_class = values.groupBy("class").agg(F.count("*").alias("n"), F.median("x").alias("median"))
+    per_class = exact_quantiles(values, "x", [0.5], ["class"]).withColumnRenamed("q0", "median")
     counts = binned.groupBy("class", "bin").agg(F.count("*").alias("k"))
     grid = per_class.crossJoin(F.broadcast(bounds)).crossJoin(
         values.sparkSession.range(1, bins + 1).withColumnRenamed("id", "bin"))

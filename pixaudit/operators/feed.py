@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pixaudit.functions.numeric import ratio
 from pixaudit.functions.pixels import ITEM_SIZE
+from pixaudit.functions.quantiles import exact_quantiles
 
 KNOWN_DTYPES = list(ITEM_SIZE)
 UNKNOWN_SITE = "(unknown)"
@@ -115,6 +116,8 @@ def late_arrival_report(feed: DataFrame, late_seconds: int = DAY_SECONDS) -> Dat
                             ["site_code", "acquired_at", "received_at"])
     lag = (F.unix_micros("received_at") - F.unix_micros("acquired_at")) / F.lit(1e6)
     d = d.withColumn("lag", lag)
-    return d.groupBy("site_code").agg(
+    counts = d.groupBy("site_code").agg(
         F.count("*").alias("n"), F.count_if(F.col("lag") > late_seconds).alias("n_late"),
-        F.median("lag").alias("median_lag_s"), F.floor(F.max("lag")).cast("long").alias("max_lag_s"))
+        F.floor(F.max("lag")).cast("long").alias("max_lag_s"))
+    medians = exact_quantiles(d, "lag", [0.5], ["site_code"]).select("site_code", F.col("q0").alias("median_lag_s"))
+    return counts.join(medians, "site_code", "left").select("site_code", "n", "n_late", "median_lag_s", "max_lag_s")

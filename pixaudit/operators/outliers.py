@@ -1,7 +1,7 @@
 """Robust outlier scores, flags, ranks and exemplars.
 
-Global medians are one-row aggregates attached with a broadcast cross join
-(a proven single row).  Ranks within a reason use the range-partitioned
+Global medians are exact two-pass quantiles (:mod:`pixaudit.functions.quantiles`)
+attached as one row with a broadcast cross join (a proven single row).  Ranks within a reason use the range-partitioned
 numbering of :mod:`pixaudit.functions.positions`, so a reason that flags many
 images is still ranked by many tasks.
 """
@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixaudit.functions.numeric import is_missing, nan_to_null, round_half_away
+from pixaudit.functions.numeric import is_missing, nan_to_null, one_row, round_half_away
+from pixaudit.functions.quantiles import exact_quantiles
 from pixaudit.functions.positions import rank_within
 
 MAD_SCALE = 1.4826  # makes the median absolute deviation consistent with the SD of a normal law
@@ -29,13 +30,21 @@ def robust_zscores(meta: DataFrame, approx_accuracy: int | None = None) -> DataF
     is NULL or NaN.  With ``approx_accuracy`` the four medians come from
     ``percentile_approx`` (rank error at most n / accuracy).
     """
-    centre = meta.agg(_median_expr(nan_to_null("mean_intensity"), approx_accuracy).alias("med_mean"),
-                      _median_expr(nan_to_null("std_intensity"), approx_accuracy).alias("med_std"))
+    spark = meta.sparkSession
+    if approx_accuracy:
+        centre = meta.agg(_median_expr(nan_to_null("mean_intensity"), approx_accuracy).alias("med_mean"),
+                          _median_expr(nan_to_null("std_intensity"), approx_accuracy).alias("med_std"))
+    else:
+        centre = _medians(meta, {"med_mean": "mean_intensity", "med_std": "std_intensity"})
     with_centre = meta.crossJoin(F.broadcast(centre))
-    spread = with_centre.agg(
-        _median_expr(F.abs(nan_to_null("mean_intensity") - F.col("med_mean")), approx_accuracy).alias("mad_mean"),
-        _median_expr(F.abs(nan_to_null("std_intensity") - F.col("med_std")), approx_accuracy).alias("mad_std"))
-    scored = with_centre.crossJoin(F.broadcast(spread))
+    devs = with_centre.select(F.abs(nan_to_null("mean_intensity") - F.col("med_mean")).alias("dev_mean"),
+                              F.abs(nan_to_null("std_intensity") - F.col("med_std")).alias("dev_std"))
+    if approx_accuracy:
+        spread = devs.agg(_median_expr(F.col("dev_mean"), approx_accuracy).alias("mad_mean"),
+                          _median_expr(F.col("dev_std"), approx_accuracy).alias("mad_std"))
+    else:
+        spread = _medians(devs, {"mad_mean": "dev_mean", "mad_std": "dev_std"})
+    scored = with_centre.crossJoin(F.broadcast(one_row(spark, spread)))
 
     def z(x: str, med: str, mad: str):
         scale = F.lit(MAD_SCALE) * F.col(mad)
@@ -46,10 +55,19 @@ def robust_zscores(meta: DataFrame, approx_accuracy: int | None = None) -> DataF
         .drop("med_mean", "med_std", "mad_mean", "mad_std")
 
 
-def _median_expr(col, approx_accuracy: int | None):
-    if approx_accuracy:
-        return F.percentile_approx(col, 0.5, approx_accuracy)
-    return F.median(col)
+def _medians(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """One row of exact medians (NaN and NULL left out), one output column per input column."""
+    out = None
+    for alias, col in columns.items():
+        m = exact_quantiles(df, col, [0.5]).select(F.col("q0").alias(alias))
+        m = one_row(df.sparkSession, m)
+        out = m if out is None else out.crossJoin(m)
+    return out
+
+
+def _median_expr(col, approx_accuracy: int):
+    """A sketch median with rank error at most n / ``approx_accuracy``."""
+    return F.percentile_approx(col, 0.5, approx_accuracy)
 
 
 def flag_outliers(scored: DataFrame, limit: float = Z_LIMIT) -> DataFrame:
@@ -109,8 +127,7 @@ def outlier_exemplars(unusual: DataFrame, k: int = 4) -> DataFrame:
 
 def typical_images(meta: DataFrame, k: int = 4) -> DataFrame:
     """The ``k`` images nearest (L1) the median brightness and contrast."""
-    centre = meta.agg(F.median(nan_to_null("mean_intensity")).alias("mm"),
-                      F.median(nan_to_null("std_intensity")).alias("ms"))
+    centre = _medians(meta, {"mm": "mean_intensity", "ms": "std_intensity"})
     dist = F.abs(nan_to_null("mean_intensity") - F.col("mm")) + F.abs(nan_to_null("std_intensity") - F.col("ms"))
     near = meta.crossJoin(F.broadcast(centre)).withColumn("distance", dist).where(F.col("distance").isNotNull()) \
         .orderBy("distance", "image_id").limit(k)

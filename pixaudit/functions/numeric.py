@@ -43,8 +43,3 @@ def is_finite(col: Column | str) -> Column:
 def ratio(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` as a double, NULL when the denominator is 0."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
-
-
-def one_row(spark, df):
-    """``df`` (at most one row) as exactly one row, NULLs when it is empty."""
-    return spark.range(1).select().join(df, how="left")

@@ -74,3 +74,22 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], group: list[s
 def exact_median(df: DataFrame, value: str, group: list[str] | None = None) -> DataFrame:
     """One row per group: ``n`` and ``median``."""
     return exact_quantiles(df, value, [0.5], group).withColumnRenamed("q0", "median")
+
+
+def exact_quantile_values(df: DataFrame, value: str, probs: list[float]) -> list[float | None]:
+    """The exact quantiles of a whole column as Python floats (None without values).
+
+    Only the k numbers reach the driver; using them as literals keeps later
+    plans from re-running the quantile passes.
+    """
+    row = exact_quantiles(df, value, probs).first()
+    return [None if row is None else row[f"q{i}"] for i in range(len(probs))]
+
+
+def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
+    """Exact medians of several columns in one grouped pass set, as Python floats."""
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
+        [], columns, "_column", "_value")
+    rows = exact_quantiles(long, "_value", [0.5], ["_column"]).collect()
+    found = {r["_column"]: r["q0"] for r in rows}
+    return {c: found.get(c) for c in columns}

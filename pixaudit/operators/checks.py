@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixaudit.functions.numeric import is_finite, is_missing, one_row
-from pixaudit.functions.quantiles import exact_quantiles
+from pixaudit.functions.numeric import is_finite, is_missing
+from pixaudit.functions.quantiles import exact_quantile_values
 
 # Image counts per split published for the reference dataset, in report order.
 EXPECTED_SPLIT_COUNTS = {"train": 4708, "val": 524, "test": 624}
@@ -175,9 +175,9 @@ def check_missing_invalid(meta: DataFrame, dtype: str = "uint8", key: str = "ima
 
 def low_variance_threshold(meta: DataFrame, column: str = "std_intensity", k: float = 1.5) -> DataFrame:
     """One row: the lower Tukey fence ``Q1 - k * IQR`` of ``column`` (exact quartiles, NULL without values)."""
-    q = exact_quantiles(meta, column, [0.25, 0.75])
-    fence = q.select((F.col("q0") - F.lit(k) * (F.col("q1") - F.col("q0"))).alias("threshold"))
-    return one_row(meta.sparkSession, fence)
+    q1, q3 = exact_quantile_values(meta, column, [0.25, 0.75])
+    threshold = None if q1 is None else q1 - k * (q3 - q1)
+    return meta.sparkSession.createDataFrame([(threshold,)], "threshold double")
 
 
 def find_low_variance(meta: DataFrame, column: str = "std_intensity", k: float = 1.5) -> DataFrame:

@@ -1,7 +1,7 @@
 """Robust outlier scores, flags, ranks and exemplars.
 
 Global medians are exact two-pass quantiles (:mod:`pixaudit.functions.quantiles`)
-attached as one row with a broadcast cross join (a proven single row).  Ranks within a reason use the range-partitioned
+brought back as scalars and applied as literals.  Ranks within a reason use the range-partitioned
 numbering of :mod:`pixaudit.functions.positions`, so a reason that flags many
 images is still ranked by many tasks.
 """
@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixaudit.functions.numeric import is_missing, nan_to_null, one_row, round_half_away
-from pixaudit.functions.quantiles import exact_quantiles
+from pixaudit.functions.numeric import is_missing, nan_to_null, round_half_away
+from pixaudit.functions.quantiles import exact_medians
 from pixaudit.functions.positions import rank_within
 
 MAD_SCALE = 1.4826  # makes the median absolute deviation consistent with the SD of a normal law
@@ -27,47 +27,31 @@ def robust_zscores(meta: DataFrame, approx_accuracy: int | None = None) -> DataF
     """Metadata rows plus ``z_mean`` and ``z_std``: ``(x - median) / (1.4826 * MAD)``.
 
     NaN values are left out of the medians; z is NULL when the MAD is 0 or x
-    is NULL or NaN.  With ``approx_accuracy`` the four medians come from
-    ``percentile_approx`` (rank error at most n / accuracy).
+    is NULL or NaN.  The medians are exact two-pass quantiles, or with
+    ``approx_accuracy`` sketch medians (rank error at most n / accuracy).  The
+    four medians are scalars, applied as literals.
     """
-    spark = meta.sparkSession
-    if approx_accuracy:
-        centre = meta.agg(_median_expr(nan_to_null("mean_intensity"), approx_accuracy).alias("med_mean"),
-                          _median_expr(nan_to_null("std_intensity"), approx_accuracy).alias("med_std"))
-    else:
-        centre = _medians(meta, {"med_mean": "mean_intensity", "med_std": "std_intensity"})
-    with_centre = meta.crossJoin(F.broadcast(centre))
-    devs = with_centre.select(F.abs(nan_to_null("mean_intensity") - F.col("med_mean")).alias("dev_mean"),
-                              F.abs(nan_to_null("std_intensity") - F.col("med_std")).alias("dev_std"))
-    if approx_accuracy:
-        spread = devs.agg(_median_expr(F.col("dev_mean"), approx_accuracy).alias("mad_mean"),
-                          _median_expr(F.col("dev_std"), approx_accuracy).alias("mad_std"))
-    else:
-        spread = _medians(devs, {"mad_mean": "dev_mean", "mad_std": "dev_std"})
-    scored = with_centre.crossJoin(F.broadcast(one_row(spark, spread)))
-
-    def z(x: str, med: str, mad: str):
-        scale = F.lit(MAD_SCALE) * F.col(mad)
-        return F.when(~is_missing(x) & (scale != 0), (F.col(x) - F.col(med)) / scale)
+    med_mean, med_std = _median_values(meta, ["mean_intensity", "std_intensity"], approx_accuracy)
+    devs = meta.select(F.abs(nan_to_null("mean_intensity") - F.lit(med_mean).cast("double")).alias("dev_mean"),
+                       F.abs(nan_to_null("std_intensity") - F.lit(med_std).cast("double")).alias("dev_std"))
+    mad_mean, mad_std = _median_values(devs, ["dev_mean", "dev_std"], approx_accuracy)
 
-    return scored.withColumn("z_mean", z("mean_intensity", "med_mean", "mad_mean")) \
-        .withColumn("z_std", z("std_intensity", "med_std", "mad_std")) \
-        .drop("med_mean", "med_std", "mad_mean", "mad_std")
+    def z(x: str, med, mad):
+        if med is None or mad is None or mad == 0:
+            return F.lit(None).cast("double")
+        return F.when(~is_missing(x), (F.col(x) - F.lit(med)) / F.lit(MAD_SCALE * mad))
 
+    return meta.withColumn("z_mean", z("mean_intensity", med_mean, mad_mean)) \
+        .withColumn("z_std", z("std_intensity", med_std, mad_std))
 
-def _medians(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """One row of exact medians (NaN and NULL left out), one output column per input column."""
-    out = None
-    for alias, col in columns.items():
-        m = exact_quantiles(df, col, [0.5]).select(F.col("q0").alias(alias))
-        m = one_row(df.sparkSession, m)
-        out = m if out is None else out.crossJoin(m)
-    return out
 
-
-def _median_expr(col, approx_accuracy: int):
-    """A sketch median with rank error at most n / ``approx_accuracy``."""
-    return F.percentile_approx(col, 0.5, approx_accuracy)
+def _median_values(df: DataFrame, cols: list[str], approx_accuracy: int | None) -> list[float | None]:
+    """Medians of columns as Python floats, exact unless ``approx_accuracy`` is given."""
+    if approx_accuracy:
+        row = df.agg(*[F.percentile_approx(nan_to_null(c), 0.5, approx_accuracy) for c in cols]).first()
+        return list(row)
+    found = exact_medians(df, cols)
+    return [found[c] for c in cols]
 
 
 def flag_outliers(scored: DataFrame, limit: float = Z_LIMIT) -> DataFrame:
@@ -127,9 +111,10 @@ def outlier_exemplars(unusual: DataFrame, k: int = 4) -> DataFrame:
 
 def typical_images(meta: DataFrame, k: int = 4) -> DataFrame:
     """The ``k`` images nearest (L1) the median brightness and contrast."""
-    centre = _medians(meta, {"mm": "mean_intensity", "ms": "std_intensity"})
-    dist = F.abs(nan_to_null("mean_intensity") - F.col("mm")) + F.abs(nan_to_null("std_intensity") - F.col("ms"))
-    near = meta.crossJoin(F.broadcast(centre)).withColumn("distance", dist).where(F.col("distance").isNotNull()) \
+    mm, ms = _median_values(meta, ["mean_intensity", "std_intensity"], None)
+    dist = F.abs(nan_to_null("mean_intensity") - F.lit(mm).cast("double")) \
+        + F.abs(nan_to_null("std_intensity") - F.lit(ms).cast("double"))
+    near = meta.withColumn("distance", dist).where(F.col("distance").isNotNull()) \
         .orderBy("distance", "image_id").limit(k)
     w = Window.orderBy("distance", "image_id")
     return near.select(F.row_number().over(w).cast("long").alias("rank"), "image_id", "split", "split_index",

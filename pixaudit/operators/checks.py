@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pixaudit.functions.numeric import is_finite, is_missing
 from pixaudit.functions.quantiles import exact_quantile_values
 
-# Image counts per split published for the reference dataset, in report order.
+# Image counts per split published with the original chest X-ray dataset, in report order.
 EXPECTED_SPLIT_COUNTS = {"train": 4708, "val": 524, "test": 624}
 # Expected image geometry (height, width); a trailing channel of 1 is allowed.
 EXPECTED_SHAPE = (28, 28)

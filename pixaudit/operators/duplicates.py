@@ -90,24 +90,24 @@ def verify_duplicates(meta: DataFrame, records: DataFrame) -> DataFrame:
     return variants.select("pixel_sha1", (F.col("n_variants") == 1).alias("identical"), "n_variants")
 
 
-def drop_leaked_rows(meta: DataFrame, reference_split: str = "train") -> DataFrame:
-    """Non-reference images flagged ``leaked`` when their hash occurs in the reference split."""
-    ref = meta.where(F.col("split") == reference_split).select("pixel_sha1").distinct() \
+def drop_leaked_rows(meta: DataFrame, train_split: str = "train") -> DataFrame:
+    """Images outside ``train_split`` flagged ``leaked`` when their hash occurs in it."""
+    ref = meta.where(F.col("split") == train_split).select("pixel_sha1").distinct() \
         .withColumn("leaked", F.lit(True))
-    return meta.where(F.col("split") != reference_split).join(ref, "pixel_sha1", "left") \
+    return meta.where(F.col("split") != train_split).join(ref, "pixel_sha1", "left") \
         .withColumn("leaked", F.coalesce(F.col("leaked"), F.lit(False)))
 
 
-def leakage_counts(meta: DataFrame, reference_split: str = "train") -> DataFrame:
-    """Per non-reference split: images kept (hash not in the reference split) and dropped."""
-    flagged = drop_leaked_rows(meta, reference_split)
+def leakage_counts(meta: DataFrame, train_split: str = "train") -> DataFrame:
+    """Per split other than ``train_split``: images kept (hash not in it) and dropped."""
+    flagged = drop_leaked_rows(meta, train_split)
     return flagged.groupBy("split").agg(F.count_if(~F.col("leaked")).alias("n_kept"),
                                         F.count_if(F.col("leaked")).alias("n_dropped"))
 
 
-def kept_rows(meta: DataFrame, split: str = "val", reference_split: str = "train") -> DataFrame:
-    """Images of ``split`` whose hash never occurs in ``reference_split``."""
-    ref = meta.where(F.col("split") == reference_split).select("pixel_sha1")
+def kept_rows(meta: DataFrame, split: str = "val", train_split: str = "train") -> DataFrame:
+    """Images of ``split`` whose hash never occurs in ``train_split``."""
+    ref = meta.where(F.col("split") == train_split).select("pixel_sha1")
     return meta.where(F.col("split") == split).join(ref, "pixel_sha1", "left_anti")
 
 

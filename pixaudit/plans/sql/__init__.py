@@ -1,7 +1,7 @@
 """DuckDB SQL that states what a report returns, used to test the Spark jobs.
 
 Each ``<name>.sql`` file is one query over the stored tables, registered as
-views under their table names.  Queries over the image metadata reference the
+views under their table names.  Queries over the image metadata name the
 ``image_metadata`` relation; :func:`load` prefixes its independent DuckDB
 definition (``image_metadata.sql``) and any other shared relation they use.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-# Shared relations other queries may reference, in dependency order.
+# Shared relations other queries may use, in dependency order.
 SHARED = ["image_metadata", "checked_deliveries", "valid_delivery_profile"]
 
 

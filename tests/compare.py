@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 from pixaudit.plans import audit, build, feed, ingest, train
-from pixaudit.plans import sql as reference_sql
+from pixaudit.plans import sql as report_sql
 from pixaudit.sources.tables import IMAGE_TABLES
 
 JOB_MODULES = (audit, ingest, feed, train, build)
@@ -33,7 +33,7 @@ def duckdb_result(data_dir: str, name: str) -> tuple[list[str], list[tuple]]:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(reference_sql.load(name))
+    cur = con.execute(report_sql.load(name))
     return [d[0] for d in cur.description], cur.fetchall()
 
 

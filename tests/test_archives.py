@@ -20,6 +20,7 @@ def npz_bytes(**arrays) -> bytes:
 
 @pytest.fixture(scope="module")
 def archive_dir(tmp_path_factory):
+    # Archives made up for the test: random pixels, one well-formed file and one per kind of damage.
     rng = np.random.default_rng(0)
     d = tmp_path_factory.mktemp("archives")
     good = {"train_images": rng.integers(0, 256, (5, 28, 28), dtype=np.uint8),
@@ -104,6 +105,7 @@ def test_checksum_audit(spark, archives, archive_dir):
 
     blob = open(os.path.join(archive_dir[0], "a-good.npz"), "rb").read()
     md5 = hashlib.md5(blob).hexdigest()
+    # Published digests made up for the test: a repeat in upper case, a wrong one, a conflict, a missing file.
     digests = spark.createDataFrame(
         [("a-good.npz", md5.upper(), len(blob)), ("a-good.npz", md5, len(blob)), ("b-rgb.npz", "0" * 32, 1),
          ("c-unpaired.npz", "1" * 32, 1), ("c-unpaired.npz", "2" * 32, 1), ("zz-missing.npz", "3" * 32, 1)],

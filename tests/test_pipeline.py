@@ -13,6 +13,7 @@ from pixaudit.plans import build
 
 
 def write_inputs(folder, label_seven=False):
+    # An archive and its digest made up for the test, optionally with one invalid label.
     rng = np.random.default_rng(5)
     labels = np.array([0, 1] * 10, dtype=np.uint8)
     if label_seven:

@@ -130,3 +130,34 @@ def near_duplicate_leakage(pairs: DataFrame, meta: DataFrame) -> DataFrame:
     return j.where(F.col("split_a") != F.col("split_b")).select(
         "record_id_a", "image_id_a", "split_a", "label_a", "record_id_b", "image_id_b", "split_b", "label_b",
         "mean_abs_diff")
+
+
+def label_noise_candidates(pairs: DataFrame, meta: DataFrame) -> DataFrame:
+    """Images whose label disagrees with a strict majority of their exact and near copies.
+
+    Exact copies are counted per hash and label (map-side combined), so a large
+    group of identical images never turns into pairs; near copies come from
+    ``pairs``.  Only images with labels 0 or 1 and at least one such neighbour
+    are considered.
+    """
+    labelled = meta.where(F.col("label").isin(0, 1)).select("record_id", "image_id", "split", "label", "pixel_sha1")
+    per_hash = labelled.groupBy("pixel_sha1", "label").agg(F.count("*").alias("k"))
+    exact = labelled.select("record_id", "pixel_sha1", F.col("label").alias("own")) \
+        .join(per_hash, "pixel_sha1") \
+        .select("record_id", "label", (F.col("k") - F.when(F.col("label") == F.col("own"), 1).otherwise(0))
+                .alias("n"))
+    lab = labelled.select("record_id", "label")
+    both = pairs.select(F.col("record_id_a").alias("record_id"), F.col("record_id_b").alias("other")) \
+        .unionByName(pairs.select(F.col("record_id_b").alias("record_id"), F.col("record_id_a").alias("other")))
+    near = both.join(lab.withColumnRenamed("record_id", "other"), "other") \
+        .groupBy("record_id", "label").agg(F.count("*").alias("n"))
+    votes = exact.unionByName(near).groupBy("record_id", "label").agg(F.sum("n").alias("n")).where("n > 0")
+    tally = votes.groupBy("record_id").agg(
+        F.sum("n").alias("n_neighbors"), F.max_by("label", "n").alias("top_label"), F.max("n").alias("n_top"),
+        F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("by_label"))
+    j = labelled.join(tally, "record_id")
+    agree = F.coalesce(F.element_at("by_label", F.col("label")), F.lit(0)).cast("long")
+    return j.where((F.col("top_label") != F.col("label")) & (F.col("n_top") * 2 > F.col("n_neighbors"))).select(
+        "record_id", "image_id", "split", "label", F.col("top_label").alias("majority_label"),
+        F.col("n_neighbors").cast("long").alias("n_neighbors"), agree.alias("n_agree"),
+        F.col("n_top").cast("long").alias("n_majority"))

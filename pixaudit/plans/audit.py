@@ -254,3 +254,12 @@ def near_duplicate_leakage(spark: SparkSession, data_dir: str, d: float = 4.0) -
 
     meta = metadata(spark, data_dir)
     return leakage(pairs(meta, records(spark, data_dir), d), meta)
+
+
+def label_noise_candidates(spark: SparkSession, data_dir: str, d: float = 4.0) -> DataFrame:
+    """Images whose label disagrees with most of their exact and near copies: a relabelling review list."""
+    from pixaudit.operators.near_duplicates import label_noise_candidates as candidates
+    from pixaudit.operators.near_duplicates import near_duplicate_pairs as pairs
+
+    meta = metadata(spark, data_dir)
+    return candidates(pairs(meta, records(spark, data_dir), d), meta)

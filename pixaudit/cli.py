@@ -39,8 +39,15 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "build":
         results = build.build_validate_export(spark, args.data_dir, args.out_dir, _expected(args.expected))
     elif args.command == "validate":
-        results = audit.quality_check_suite(spark, args.data_dir, _expected(args.expected))
+        meta = audit.metadata(spark, args.data_dir)
+        results = checks.quality_check_suite(meta, _expected(args.expected))
         results.write.mode("overwrite").parquet(os.path.join(args.out_dir, "validation_results"))
+        checks.find_low_variance(meta).write.mode("overwrite").parquet(
+            os.path.join(args.out_dir, "low_variance_images"))
+        from pixaudit.operators.duplicates import find_duplicates
+
+        find_duplicates(meta).write.mode("overwrite").parquet(os.path.join(args.out_dir, "duplicate_images"))
+        results = spark.read.parquet(os.path.join(args.out_dir, "validation_results"))
     elif args.command == "export":
         build.export_reports(spark, args.data_dir, args.out_dir).show(truncate=False)
         return 0

@@ -100,3 +100,56 @@ def incremental_ingest(ledger: DataFrame, feed: DataFrame, version: int = CURREN
                        max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """The ok part of the ledger after the merge (see :func:`merge_ledger`)."""
     return merge_ledger(ledger, feed, version, max_attempts).where(F.col("status") == "ok").select(*LEDGER_OUTPUT)
+
+
+LEDGER_COLUMNS = ["entry_id", "content_sha256", "height", "width", "channels", "dtype", "source_uris", "status",
+                  "last_error", "attempts", "pipeline_version", "first_seen", "updated_at"]
+
+
+def next_ledger_version(ledger: DataFrame, feed: DataFrame, now=None, version: int = CURRENT_VERSION,
+                        max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """The complete next version of the ledger table after merging the deliveries.
+
+    Per content key the current entry (ok first, then latest) takes the merged
+    state; entries without content and further entries of the same key are
+    carried over unchanged.  New content gets entry ids after the current
+    maximum.  ``updated_at`` moves to ``now`` only for rows whose state
+    changed, so applying the same deliveries twice yields the same table.
+    """
+    from pixaudit.functions.positions import rank_within
+
+    now = now if now is not None else F.current_timestamp()
+    state = ["source_uris", "status", "attempts", "pipeline_version", "last_error"]
+    keyed = ledger.where(F.col("content_sha256").isNotNull())
+    chosen = keyed.groupBy(*CONTENT_KEY).agg(F.max_by(
+        F.struct(*LEDGER_COLUMNS), F.struct((F.col("status") == "ok").alias("ok"), F.col("updated_at"),
+                                             F.col("entry_id"))).alias("o"))
+    merged = merge_ledger(ledger, feed, version, max_attempts).where(F.col("status").isNotNull())
+    j = merged.join(chosen, CONTENT_KEY, "left")
+    changed = F.col("o").isNull() | ~F.coalesce(
+        F.struct(*[F.col(c) for c in state]).eqNullSafe(F.struct(*[F.col(f"o.{c}") for c in state])), F.lit(False))
+    updated = j.select(
+        F.col("o.entry_id").alias("entry_id"), *CONTENT_KEY, *state,
+        F.coalesce(F.col("o.first_seen"), now).alias("first_seen"),
+        F.when(changed, now).otherwise(F.col("o.updated_at")).alias("updated_at"))
+    known = updated.where(F.col("entry_id").isNotNull())
+    fresh = updated.where(F.col("entry_id").isNull()).drop("entry_id")
+    top = ledger.agg(F.coalesce(F.max("entry_id"), F.lit(-1)).alias("top")).first()["top"]
+    fresh = rank_within(fresh.withColumn("_all", F.lit(0)), "_all", CONTENT_KEY, "_k") \
+        .withColumn("entry_id", (F.lit(top) + 1 + F.col("_k")).cast("long")).drop("_all", "_k")
+    untouched = ledger.join(known.select("entry_id"), "entry_id", "left_anti")
+    return known.select(*LEDGER_COLUMNS).unionByName(fresh.select(*LEDGER_COLUMNS)) \
+        .unionByName(untouched.select(*LEDGER_COLUMNS))
+
+
+def mark_recomputed(ledger: DataFrame, recomputed: DataFrame, current: int = CURRENT_VERSION,
+                    now=None) -> DataFrame:
+    """The ledger with ``pipeline_version`` set to ``current`` for the recomputed entries only."""
+    now = now if now is not None else F.current_timestamp()
+    done = recomputed.select("entry_id").distinct().withColumn("_done", F.lit(True))
+    j = ledger.join(done, "entry_id", "left")
+    flag = F.coalesce(F.col("_done"), F.lit(False))
+    return j.select(*[F.when(flag, F.lit(current).cast("long")).otherwise(F.col(c)).alias(c)
+                      if c == "pipeline_version" else
+                      F.when(flag, now).otherwise(F.col(c)).alias(c) if c == "updated_at" else F.col(c)
+                      for c in ledger.columns])

@@ -84,3 +84,14 @@ def site_standardised_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_balanced_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Train images sampled to balance classes within each site."""
     return S.class_balanced_sample(metadata(spark, data_dir), seed)
+
+
+def store_ledger_version(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the next version of the ledger (after merging the feed) to ``out_dir`` and return it.
+
+    A new version is written beside the current table, since a Parquet table
+    cannot be overwritten while it is being read; readers switch by location.
+    """
+    nxt = L.next_ledger_version(read_table(spark, data_dir, "image_ledger"), _feed(spark, data_dir))
+    nxt.write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)

@@ -34,3 +34,37 @@ def test_capped_failures_are_left_alone(spark, medium):
 def test_recompute_list_skips_current_and_unknown_content(spark, medium):
     rows = L.version_recompute(read_table(spark, medium, "image_ledger")).collect()
     assert all(r["pipeline_version"] < 3 and r["content_sha256"] for r in rows)
+
+
+def test_next_version_keeps_every_entry_and_is_stable(spark, medium):
+    ledger, feed = read_table(spark, medium, "image_ledger"), read_table(spark, medium, "scan_feed")
+    now = F.lit("2026-08-01 00:00:00").cast("timestamp")
+    first = L.next_ledger_version(ledger, feed, now).cache()
+    assert first.select("entry_id").distinct().count() == first.count()
+    old_ids = {r["entry_id"] for r in ledger.select("entry_id").collect()}
+    assert old_ids <= {r["entry_id"] for r in first.select("entry_id").collect()}
+    ok_view = {hashable(r) for r in L.incremental_ingest(ledger, feed).collect()}
+    stored_ok = {hashable(r) for r in first.where("status = 'ok' AND content_sha256 IS NOT NULL")
+                 .select(*L.LEDGER_OUTPUT).collect()}
+    assert ok_view <= stored_ok
+    later = F.lit("2026-09-01 00:00:00").cast("timestamp")
+    second = L.next_ledger_version(first, feed, later)
+    a = sorted((hashable(r) for r in first.select(*L.LEDGER_COLUMNS).collect()), key=str)
+    b = sorted((hashable(r) for r in second.select(*L.LEDGER_COLUMNS).collect()), key=str)
+    assert a == b
+
+
+def hashable(row):
+    return tuple(tuple(v) if isinstance(v, list) else v for v in row)
+
+
+def test_mark_recomputed_touches_only_listed_entries(spark, medium):
+    ledger = read_table(spark, medium, "image_ledger")
+    todo = L.version_recompute(ledger)
+    after = L.mark_recomputed(ledger, todo)
+    assert L.version_recompute(after).count() == 0
+    ids = {r["entry_id"] for r in todo.collect()}
+    before = {r["entry_id"]: hashable(r) for r in ledger.collect()}
+    for r in after.collect():
+        if r["entry_id"] not in ids:
+            assert hashable(r) == before[r["entry_id"]]

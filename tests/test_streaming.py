@@ -50,3 +50,19 @@ def test_ingest_partitions_by_site_and_day(spark, medium):
     paths = stream.run_feed_ingest(spark, medium)
     names = os.listdir(paths["valid"].replace("file:", ""))
     assert any(n.startswith("site_code=") for n in names)
+
+
+def test_weekly_drift_same_whether_fed_at_once_or_in_two_parts(spark, feed_in_two_parts, medium, tmp_path_factory):
+    location, second = feed_in_two_parts
+    stream.site_drift_weekly(spark, location).count()
+    shutil.move(second, os.path.join(location, "scan_feed.parquet.2"))
+    split_run = {(r["site_code"], r["week_start"]): r for r in stream.site_drift_weekly(spark, location).collect()}
+    whole = tmp_path_factory.mktemp("whole")
+    shutil.copy(os.path.join(medium, "scan_feed.parquet"), whole / "scan_feed.parquet")
+    one_run = {(r["site_code"], r["week_start"]): r for r in stream.site_drift_weekly(spark, str(whole)).collect()}
+    assert set(split_run) == set(one_run)
+    for k, r in one_run.items():
+        s = split_run[k]
+        assert (s["n"], s["n_other_size"]) == (r["n"], r["n_other_size"])
+        for c in ("avg_mean_intensity", "avg_std_intensity", "pos_rate"):
+            assert (s[c] is None and r[c] is None) or s[c] == pytest.approx(r[c], rel=1e-12)

@@ -4,6 +4,7 @@
     python -m pixaudit.cli validate DATA_DIR OUT_DIR
     python -m pixaudit.cli export   DATA_DIR OUT_DIR
     python -m pixaudit.cli train    DATA_DIR OUT_DIR
+    python -m pixaudit.cli ledger   DATA_DIR OUT_DIR   (next ledger version after merging the feed)
 
 ``build`` and ``validate`` exit with status 1 when a check FAILs (their tables
 are written first); ``export`` has no gate of its own.
@@ -26,7 +27,7 @@ def _expected(text: str | None) -> dict[str, int] | None:
 
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="pixaudit")
-    p.add_argument("command", choices=["build", "validate", "export", "train"])
+    p.add_argument("command", choices=["build", "validate", "export", "train", "ledger"])
     p.add_argument("data_dir")
     p.add_argument("out_dir")
     p.add_argument("--expected", help="expected images per split, e.g. train=4708,val=524,test=624")
@@ -34,7 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     args = p.parse_args(argv)
     spark = build_session(args.master)
     from pixaudit.operators import checks
-    from pixaudit.plans import audit, build, train
+    from pixaudit.plans import audit, build, feed, train
 
     if args.command == "build":
         results = build.build_validate_export(spark, args.data_dir, args.out_dir, _expected(args.expected))
@@ -48,6 +49,10 @@ def main(argv: list[str] | None = None) -> int:
 
         find_duplicates(meta).write.mode("overwrite").parquet(os.path.join(args.out_dir, "duplicate_images"))
         results = spark.read.parquet(os.path.join(args.out_dir, "validation_results"))
+    elif args.command == "ledger":
+        nxt = feed.store_ledger_version(spark, args.data_dir, os.path.join(args.out_dir, "image_ledger"))
+        nxt.groupBy("status").count().show()
+        return 0
     elif args.command == "export":
         build.export_reports(spark, args.data_dir, args.out_dir).show(truncate=False)
         return 0

@@ -16,6 +16,7 @@ NULL and empty texts have no ids and decode to the empty string.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,13 +26,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pixaudit.llm.frames import free_name, read_file
+from pixaudit.llm.frames import free_name, read_file, text_batches
 
 # The split pattern of byte-level BPE vocabularies, with white space as Unicode defines it.
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
                 r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+")
 # Characters of the words a task remembers before it starts its table anew; this bounds memory, not results.
-WORD_TABLE_CHARS = 4_000_000
+WORD_TABLE_CHARS = 500_000
 
 
 def load_vocabulary(path: str) -> str:
@@ -75,6 +76,7 @@ def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 def _encoder(vocabulary: str, words_col: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(vocabulary)
@@ -91,8 +93,8 @@ def _encoder(vocabulary: str, words_col: str):
                 table_chars = 0
             new = [w for w in distinct if w not in table]
             table_chars += sum(map(len, new))
-            for at in range(0, len(new), 20_000):
-                part = new[at:at + 20_000]
+            for at in range(0, len(new), 4_000):
+                part = new[at:at + 4_000]
                 table.update(zip(part, (e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False))))
             by_word = pa.array([table[w] for w in distinct], pa.list_(pa.uint32()))
             by_position = by_word.take(coded.indices)
@@ -115,7 +117,7 @@ def encode(df: DataFrame, vocabulary_path: str, text_col: str = "text") -> DataF
     """
     vocabulary = load_vocabulary(vocabulary_path)
     special = [t["content"] for t in json.loads(vocabulary).get("added_tokens", [])]
-    df = df.drop("ids", "n_tokens")
+    df = text_batches(df).drop("ids", "n_tokens")
     words_col = free_name(df, "words")
     schema = T.StructType([*df.schema.fields, T.StructField("ids", T.BinaryType()), T.StructField("n_tokens", T.LongType())])
     return (df.withColumn(words_col, split_words(F.col(text_col), special))
@@ -164,6 +166,6 @@ def _decoder(vocabulary: str, ids_col: str, out_col: str):
 
 def decode(df: DataFrame, vocabulary_path: str, ids_col: str = "ids", out_col: str = "decoded") -> DataFrame:
     """Add ``out_col``: the text of the packed ids; ids outside the vocabulary stand for nothing."""
-    df = df.drop(out_col)
+    df = text_batches(df).drop(out_col)
     schema = T.StructType([*df.schema.fields, T.StructField(out_col, T.StringType())])
     return df.mapInArrow(_decoder(load_vocabulary(vocabulary_path), ids_col, out_col), schema)

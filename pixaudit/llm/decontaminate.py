@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixaudit.llm.frames import text_batches
+
 SEED = 5
 WORD = re.compile(r"\w+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -103,7 +105,7 @@ def add_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.5
     for block in range(blocks):
         part = [(r.id, r.text) for r in items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()]
         found.append(_leaks(part, threshold)(F.coalesce(text_col, F.lit(""))))
-    return documents.withColumn(out_col, F.concat(*found))
+    return text_batches(documents).withColumn(out_col, F.concat(*found))
 
 
 def _leaks(part: list[tuple[int, str]], threshold: float):

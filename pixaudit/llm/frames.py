@@ -19,6 +19,18 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def text_batches(df: DataFrame, rows: int = 1_000) -> DataFrame:
+    """``df``, with its session set to hand Python at most ``rows`` rows at once.
+
+    A row here is a whole document; Spark's usual 10,000 of them take hundreds
+    of megabytes in every worker.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(key)) <= rows:
+        conf.set(key, str(rows))
+    return df
+
+
 def read_file(path: str) -> bytes:
     """The bytes of a small model file of the machine that plans the job; tasks get them with their code."""
     with open(path, "rb") as f:

@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixaudit.llm.frames import stored
+from pixaudit.llm.frames import stored, text_batches
 from pixaudit.llm.url_filter import LOWER, UPPER
 
 END = np.uint64(1) << np.uint64(63)  # the end token's key; words have this bit set as well
@@ -59,17 +59,24 @@ def _blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     from pyspark import TaskContext
 
     number = TaskContext.get().partitionId() << 32
+
+    def block(rows: pd.DataFrame) -> pd.DataFrame:
+        tokens = np.concatenate([x for w in rows["words"] for x in (w.astype(np.int64).view(np.uint64) | END, [END])])
+        keys, codes = np.unique(tokens, return_inverse=True)
+        return pd.DataFrame({"block": [number], "ids": [rows["id"].to_numpy()], "train": [rows["train"].to_numpy()],
+                             "lengths": [rows["words"].map(len).to_numpy() + 1], "keys": [pack(np.diff(keys, prepend=np.uint64(0)))],
+                             "codes": [codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()]})
+
+    waiting: list[pd.DataFrame] = []
+    size = 0
     for frame in frames:
-        lengths = frame["words"].map(len).to_numpy() + 1
-        cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // BLOCK_TOKENS)) + 1
-        for part in np.split(np.arange(len(frame)), cuts):
-            rows = frame.iloc[part]
-            tokens = np.concatenate([x for w in rows["words"] for x in (w.astype(np.int64).view(np.uint64) | END, [END])])
-            keys, codes = np.unique(tokens, return_inverse=True)
-            yield pd.DataFrame({"block": [number], "ids": [rows["id"].to_numpy()], "train": [rows["train"].to_numpy()],
-                                "lengths": [lengths[part]], "keys": [pack(np.diff(keys, prepend=np.uint64(0)))],
-                                "codes": [codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()]})
-            number += 1
+        waiting.append(frame)
+        size += int(frame["words"].map(len).sum()) + len(frame)
+        if size >= BLOCK_TOKENS:
+            yield block(pd.concat(waiting, ignore_index=True))
+            waiting, size, number = [], 0, number + 1
+    if size:
+        yield block(pd.concat(waiting, ignore_index=True))
 
 
 class Block:
@@ -210,7 +217,7 @@ def score(documents: DataFrame, is_training: Column, id_col: str = "doc_id", tex
     its log10 probability of the text; ``base_score`` is that of a unigram
     model with 0.1 added to every count.  Ids must be whole numbers.
     """
-    rows = documents.select(F.col(id_col).cast("long").alias("id"), F.coalesce(is_training, F.lit(False)).alias("train"),
+    rows = text_batches(documents).select(F.col(id_col).cast("long").alias("id"), F.coalesce(is_training, F.lit(False)).alias("train"),
                             word_keys(F.col(text_col)).alias("words"))
     blocks = stored(rows.mapInPandas(_blocks, "block long, ids array<long>, train array<boolean>, lengths array<long>, "
                                               "keys binary, codes binary"), "blocks")

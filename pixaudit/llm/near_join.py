@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixaudit.llm.components import smallest_reachable
-from pixaudit.llm.frames import stored
+from pixaudit.llm.frames import stored, text_batches
 
 WORDS = 5
 HASHES = 100
@@ -148,7 +148,7 @@ def join(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", t
     linked to it directly, exact copies included.  Ids must be whole numbers.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col(id_col).cast("long").alias("id"), word_hashes(F.col(text_col)).alias("words"))
+    texts = text_batches(documents).select(F.col(id_col).cast("long").alias("id"), word_hashes(F.col(text_col)).alias("words"))
     bands, rows = bands_for(threshold, recall)
     signed = stored(texts.mapInPandas(_signatures(bands, rows), "id long, class string, bands array<long>"), "signatures")
     classes = stored(signed.where("class is not null").groupBy("class")

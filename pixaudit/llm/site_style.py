@@ -30,6 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixaudit.llm.frames import text_batches
 from pixaudit.llm.url_filter import url_host
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)""", re.S)
@@ -190,7 +191,7 @@ def template_branches(pages: DataFrame) -> DataFrame:
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: ``id_col``, ``url_col``, ``text`` and ``n_chars`` (code points)."""
-    rows = pages.select(F.col(id_col), F.col(url_col), url_host(F.col(url_col)).alias("host"),
+    rows = text_batches(pages).select(F.col(id_col), F.col(url_col), url_host(F.col(url_col)).alias("host"),
                         F.coalesce(html_col, F.lit("")).alias("page"))
     template = template_branches(rows.select("host", "page"))
 

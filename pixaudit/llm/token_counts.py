@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixaudit.llm.frames import read_file, slices
+from pixaudit.llm.frames import read_file, slices, text_batches
 
 SPACE = "▁"  # how pieces write a space
 
@@ -76,7 +76,7 @@ def count_tokens(df: DataFrame, model_path: str, id_col: str = "doc_id", text_co
     """One row per input row: ``id_col``, ``n_bytes`` (UTF-8) and ``n_tokens``."""
     model = read_file(model_path)
     id_type = df.schema[id_col].dataType.simpleString()
-    rows = df.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    rows = text_batches(df).select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     rows = rows.withColumn("n_bytes", F.octet_length("text").cast("long"))
     is_long = F.length("text") > chunk_chars
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixaudit.llm import logistic
+from pixaudit.llm.frames import text_batches
 
 WORD = re.compile(r"\w+")
 STEMS = (4, 5, 6)  # lengths of word beginnings
@@ -128,7 +129,7 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     """
     chosen = (labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).alias("_label"))
               .orderBy(F.xxhash64(id_col), id_col).limit(max_rows))
-    rows = (documents.select(id_col, F.coalesce(text_col, F.lit("")).alias("_text"))
+    rows = (text_batches(documents).select(id_col, F.coalesce(text_col, F.lit("")).alias("_text"))
             .join(F.broadcast(chosen), id_col))
     vocabulary = {form: i for i, form in enumerate(telling_words(rows, vocabulary_size))}
 

@@ -33,9 +33,9 @@ from pixaudit.llm.url_filter import LOWER, UPPER
 
 END = np.uint64(1) << np.uint64(63)  # the end token's key; words have this bit set as well
 MIX = np.uint64(0x9E3779B97F4A7C15)
-BLOCK_TOKENS = 1_000_000
-BUCKET_KEYS = 1_000_000  # keys that one counting task gets from all blocks together
-FITTING_BLOCKS = 32  # the mixture weights are fitted on about this many blocks, chosen by a hash
+BLOCK_TOKENS = 400_000
+BUCKET_KEYS = 500_000  # keys that one counting task gets from all blocks together
+FITTING_BLOCKS = 80  # the mixture weights are fitted on about this many blocks, chosen by a hash
 STEPS = 20  # steps per decade in which probabilities are tallied for the fit
 CONTEXTS = 32  # context-frequency buckets, one per power of two
 

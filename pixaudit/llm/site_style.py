@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixaudit.llm.frames import text_batches
+from pixaudit.llm.frames import stored, text_batches
 from pixaudit.llm.url_filter import url_host
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)""", re.S)
@@ -181,7 +181,7 @@ def template_branches(pages: DataFrame) -> DataFrame:
     n, pages_of = F.col("n"), F.sum("n")
     entropy = (F.log(pages_of) - F.sum(n * F.log(n)) / pages_of) / F.log(pages_of)
     by_kind = seen.groupBy(*node, "kind").agg(pages_of.alias("pages"), F.when(pages_of > 1, entropy).otherwise(1.0).alias("entropy"))
-    importance = by_kind.groupBy(*node).agg(F.max("pages").alias("pages"), F.max("entropy").alias("importance"))
+    importance = stored(by_kind.groupBy(*node).agg(F.max("pages").alias("pages"), F.max("entropy").alias("importance")), "branches")
     article = importance.where("main and path rlike '/(article|main)[.][^/]*$'").groupBy("host").agg(F.max("importance").alias("around"))
     low = (importance.join(article, "host", "left")
            .where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < LOW) & (F.coalesce("around", F.lit(1.0)) >= 2 * LOW))

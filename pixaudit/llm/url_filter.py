@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pixaudit.llm.frames import stored
+
 LONGEST_WORD = 20
 # Words in host names that mark sites without text worth keeping.
 UNWANTED = ("adult", "ads", "bet", "betting", "bingo", "casino", "cheap", "clickbait", "coupon", "crack", "dating", "escort",
@@ -120,7 +122,7 @@ def judge(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_
     given = F.coalesce(*(F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()), F.lit(None).cast("string"))
 
     shapes = urls.groupBy("host", "shape").agg(F.count("*").alias("pages"))
-    words = host_words(shapes.select("host").distinct(), word_counts(F.col(text_col), pages))
+    words = host_words(shapes.select("host").distinct(), stored(word_counts(F.col(text_col), pages), "words"))
     marked = F.arrays_overlap("host_words", F.array(*map(F.lit, unwanted)))
     path_words = F.filter(F.split("shape", r"[^\p{L}\p{N}]+"), lambda w: w != "")
     named = lambda prefix: lambda w: F.concat(F.lit(prefix), w)

@@ -49,6 +49,7 @@ def main(argv: list[str] | None = None) -> int:
 
         find_duplicates(meta).write.mode("overwrite").parquet(os.path.join(args.out_dir, "duplicate_images"))
         results = spark.read.parquet(os.path.join(args.out_dir, "validation_results"))
+        checks.enforce_key(meta, "record_id")
     elif args.command == "ledger":
         nxt = feed.store_ledger_version(spark, args.data_dir, os.path.join(args.out_dir, "image_ledger"))
         nxt.groupBy("status").count().show()
@@ -57,8 +58,7 @@ def main(argv: list[str] | None = None) -> int:
         build.export_reports(spark, args.data_dir, args.out_dir).show(truncate=False)
         return 0
     else:
-        metrics = train.baseline_model_protocol(spark, args.data_dir)
-        metrics.write.mode("overwrite").option("header", True).csv(os.path.join(args.out_dir, "model_metrics"))
+        metrics = train.baseline_model_protocol(spark, args.data_dir, args.out_dir)
         metrics.show(truncate=False)
         return 0
     results.show(truncate=False)

@@ -28,7 +28,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], group: list[s
     """One row per group: ``n`` and ``q0 … q{k-1}``, the exact linearly interpolated quantiles.
 
     NULL and NaN values are left out; a group without values gets no row.
-    Group columns must not be NULL.
+    Group columns must not be NULL and must be few (classes, splits or
+    statistics): the brackets, a row per group and quantile, go to every task,
+    so that the table itself is never shuffled on them.
     """
     group = list(group or [])
     base = df.select(*group, F.col(value).cast("double").alias("_v")).where(~is_missing("_v"))
@@ -43,13 +45,13 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], group: list[s
     probes = probes.select(*gcols, "_n", "_i", "_p", F.col("_e")[F.col("_i") * 2].alias("_lo"),
                            F.col("_e")[F.col("_i") * 2 + 1].alias("_hi"),
                            (F.col("_p") * (F.col("_n") - 1)).alias("_r"))
-    outer = keyed.join(probes, gcols).groupBy(*gcols, "_i").agg(
+    outer = keyed.join(F.broadcast(probes), gcols).groupBy(*gcols, "_i").agg(
         F.max(F.when(F.col("_v") < F.col("_lo"), F.col("_v"))).alias("_pred"),
         F.min(F.when(F.col("_v") > F.col("_hi"), F.col("_v"))).alias("_succ"))
     probes = probes.join(outer, [*gcols, "_i"]).select(
         *gcols, "_n", "_i", "_p", "_r", F.coalesce("_pred", "_lo").alias("_lo"),
         F.coalesce("_succ", "_hi").alias("_hi"))
-    joined = keyed.join(probes, gcols)
+    joined = keyed.join(F.broadcast(probes), gcols)
     below = joined.groupBy(*gcols, "_i").agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
     inside = joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))) \
         .groupBy(*gcols, "_i", "_v").agg(F.count("*").alias("_c"))

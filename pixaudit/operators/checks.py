@@ -194,7 +194,7 @@ def check_low_variance(meta: DataFrame, column: str = "std_intensity", k: float
     agg = meta.crossJoin(F.broadcast(fence)).agg(
         F.first("threshold").alias("t"), F.count_if(F.col(column) < F.col("threshold")).alias("n"),
         F.min(F.when(~is_missing(column), F.col(column))).alias("lowest"))
-    detail = F.format_string("%d images with std_intensity < %.2f (Q1 - 1.5 x IQR); lowest std %.2f",
+    detail = F.format_string("contrast below %2$.2f, the lower Tukey fence: %1$d images, down to %3$.2f",
                              F.col("n"), F.col("t"), F.col("lowest"))
     return _row(agg, "low_variance", F.col("n") == 0, detail, warn_only=True)
 
@@ -204,8 +204,8 @@ def check_exact_duplicates(meta: DataFrame) -> DataFrame:
     from pixaudit.operators.duplicates import duplicate_summary
 
     s = duplicate_summary(meta)
-    detail = F.format_string("%d groups of identical images covering %d images (SHA-1 of pixels); "
-                             "%d groups span splits; %d groups have conflicting labels",
+    detail = F.format_string("byte-identical pixels: %d groups with %d images in all, of which %d groups "
+                             "reach over several splits and %d disagree on the label",
                              "n_groups", "n_images", "n_cross_split", "n_label_conflicts")
     return _row(s, "exact_duplicates", F.col("n_groups") == 0, detail, warn_only=True)
 

@@ -51,10 +51,11 @@ def roc_auc(scored: DataFrame, group: list[str] | None = None) -> DataFrame:
     """Exact area under the ROC curve per group; tied pairs count one half."""
     group = group or GROUP
     cum = _cumulative(scored, group)
-    wins = F.col("neg") * (F.col("cum_pos") - F.col("pos") + F.col("pos") * F.lit(0.5))
+    # Products of counts exceed a long from some billions of rows per class on.
+    wins = F.col("neg").cast("double") * (F.col("cum_pos") - F.col("pos") + F.col("pos") * F.lit(0.5))
     return cum.groupBy(*group).agg(F.first("P").alias("n_pos"), F.first("N").alias("n_neg"),
                                    F.sum(wins).alias("_w")) \
-        .select(*group, "n_pos", "n_neg", (F.col("_w") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"))
+        .select(*group, "n_pos", "n_neg", (F.col("_w") / F.col("n_pos") / F.col("n_neg")).alias("auc"))
 
 
 def roc_curve(scored: DataFrame, group: list[str] | None = None, drop_intermediate: bool = True) -> DataFrame:
@@ -91,7 +92,8 @@ def youden_threshold(scored: DataFrame, group: list[str] | None = None) -> DataF
     """
     group = group or GROUP
     cum = _cumulative(scored, group)
-    j = F.col("cum_pos") * F.col("N") - F.col("cum_neg") * F.col("P")
+    whole = lambda c: F.col(c).cast("decimal(18,0)")
+    j = whole("cum_pos") * whole("N") - whole("cum_neg") * whole("P")
     best = cum.groupBy(*group).agg(F.max_by(F.struct("score", "cum_pos", "cum_neg", "P", "N"),
                                             F.struct(j, F.col("score"))).alias("b"))
     return best.select(*group, F.col("b.score").alias("threshold"),
@@ -171,7 +173,7 @@ def format_metrics(metrics: DataFrame, c_value: float | None, digits: int = 4,
                    name_col: str = "split") -> DataFrame:
     """Metric rows as CSV-ready text: 4 decimals half away from zero, NULL as empty, counts as integers."""
     def fixed(col: str):
-        return F.coalesce(F.format_string(f"%.{digits}f", round_half_away(col, digits)), F.lit(""))
+        return F.when(F.col(col).isNotNull(), F.format_string(f"%.{digits}f", round_half_away(col, digits))).otherwise("")
 
     def count(col: str):
         return F.coalesce(F.col(col).cast("string"), F.lit(""))

@@ -14,10 +14,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -136,15 +137,13 @@ ROWS_PER_PARTITION = 50_000
 
 
 def sized_partitions(df: DataFrame, rows: int) -> DataFrame:
-    """Repartition to about ``ROWS_PER_PARTITION`` rows per partition (at most 4 per core).
+    """Repartition to about ``ROWS_PER_PARTITION`` rows per partition.
 
     Each optimiser iteration is one Spark job over the cached rows, so small
     inputs should not pay for many near-empty tasks, while large ones keep
     the whole cluster busy.
     """
-    spark = df.sparkSession
-    cap = 4 * spark.sparkContext.defaultParallelism
-    return df.repartition(max(1, min(cap, -(-rows // ROWS_PER_PARTITION))))
+    return df.repartition(max(1, -(-rows // ROWS_PER_PARTITION)))
 
 
 def prepare_pixels(meta: DataFrame, records: DataFrame, shape: tuple[int, int] = (28, 28)) -> PreparedPixels:
@@ -153,9 +152,40 @@ def prepare_pixels(meta: DataFrame, records: DataFrame, shape: tuple[int, int] =
     pixels = sized_partitions(pixels, eligible_images(meta, shape).count()).persist(StorageLevel.MEMORY_AND_DISK)
     scaling = train_moments(pixel_features(pixels.where(F.col("split") == "train")))
     scaled = pixel_features(pixels, scaling).persist(StorageLevel.MEMORY_AND_DISK)
+    scaled.count()
+    pixels.unpersist()
     return PreparedPixels(scaled, scaling)
 
 
+MODEL_SCHEMA = ("feature long, mean double, scale double, coefficient double, C double, threshold double, "
+                "val_auc double, val_sensitivity double, val_specificity double, n_val_used long, n_val_dropped long")
+
+
+def model_rows(spark: SparkSession, sel: Selection) -> DataFrame:
+    """The chosen model as a table: a row per feature, one for the intercept (-1), and the figures of the choice."""
+    chosen = (float(sel.c), sel.threshold, sel.val_auc, sel.val_sensitivity, sel.val_specificity, sel.n_val_used,
+              sel.n_val_dropped)
+    varies = sel.scaling.sd > 0
+    rows = [(-1, None, None, float(sel.model.intercept), *chosen)]
+    rows += [(j, float(m), float(s), float(b) if v else 0.0, *chosen)
+             for j, (m, s, b, v) in enumerate(zip(sel.scaling.mean, sel.scaling.scale, sel.model.coefficients.toArray(), varies))]
+    return spark.createDataFrame(rows, MODEL_SCHEMA)
+
+
+def stored_score(model_table: DataFrame, raw: Column) -> tuple[Column, float]:
+    """P(label = 1) of uint8 pixels under a stored model, and the model's threshold."""
+    rows = model_table.orderBy("feature").collect()
+    weights = np.array([r.coefficient / r.scale for r in rows[1:]])
+    intercept = rows[0].coefficient - float(weights @ np.array([r.mean for r in rows[1:]]))
+
+    @F.pandas_udf("double")
+    def scored(pixels: pd.Series) -> pd.Series:
+        values = np.frombuffer(b"".join(map(bytes, pixels)), np.uint8).reshape(len(pixels), len(weights)) / 255.0
+        return pd.Series(1 / (1 + np.exp(-(values @ weights + intercept))))
+
+    return scored(raw), rows[0].threshold
+
+
 def fit_grid(train: DataFrame, grid, **kwargs) -> list[LogisticRegressionModel]:
     """One fit per C, run as concurrent Spark jobs over the same cached rows."""
     from concurrent.futures import ThreadPoolExecutor

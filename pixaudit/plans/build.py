@@ -20,8 +20,10 @@ from pixaudit.operators import checks, compare, duplicates, outliers
 from pixaudit.operators.profile import build_metadata
 from pixaudit.plans.inputs import metadata
 from pixaudit.session import run_dir
+from pixaudit.plans.ingest import archive_table
 from pixaudit.sources.archives import archive_manifest, decode_archives
-from pixaudit.sources.tables import read_table
+from pixaudit.sources.stored import path_exists
+from pixaudit.sources.tables import read_table, table_path
 
 REPORTS = ["validation_results", "duplicate_images", "split_summary", "intensity_by_class",
            "intensity_effect_size", "unusual_images"]
@@ -33,9 +35,9 @@ def report_frames(meta: DataFrame, results: DataFrame) -> dict[str, DataFrame]:
         "pixel_sha1", "n_images", F.array_join("image_ids", ",").alias("image_ids"),
         F.array_join("splits", ",").alias("splits"), "n_labels", F.col("image_ids").alias("_ids"))
     return {
-        "validation_results": results.orderBy("ordinal").select("check", "status", "detail"),
+        "validation_results": results.orderBy("ordinal"),
         "duplicate_images": dups.orderBy(F.col("n_images").desc(), "_ids").drop("_ids"),
-        "split_summary": compare.split_summary(meta).drop("ordinal"),
+        "split_summary": compare.split_summary(meta),
         "intensity_by_class": compare.intensity_by_class(meta),
         "intensity_effect_size": compare.intensity_effect_size(meta),
         "unusual_images": outliers.unusual_images(meta),
@@ -66,26 +68,33 @@ def build_validate_export(spark: SparkSession, data_dir: str, out_dir: str | Non
                           shape: tuple[int, int] = checks.EXPECTED_SHAPE) -> DataFrame:
     """Decode, profile, store, check, gate and export; returns the six check rows.
 
-    Archives whose MD5 contradicts their published digest are left out, and
-    malformed archives are stored with their reason.  The check tables are
+    ``data_dir`` holds ``.npz`` files or a stored listing of them; published
+    digests are optional.  Malformed archives and those that contradict their
+    digest are left out and stored with the reason.  The check tables are
     stored whatever the outcome; the reports are exported only without FAIL.
     """
     out_dir = out_dir or run_dir(spark, "build_validate_export")
-    archives = A.trusted_archives(read_table(spark, data_dir, "array_archives"),
-                                  read_table(spark, data_dir, "archive_digests"))
+    archives = archive_table(spark, data_dir)
+    excluded_path = os.path.join(out_dir, "_excluded")
+    excluded = spark.createDataFrame([], "path string, source_file string, reason string")
+    if path_exists(spark, table_path(data_dir, "archive_digests")):
+        excluded = A.corrupt_archives(archives, read_table(spark, data_dir, "archive_digests"))
+    excluded.write.mode("overwrite").parquet(excluded_path)
+    excluded = spark.read.parquet(excluded_path)
+    archives = archives.join(excluded.select("path"), "path", "left_anti")
     decoded_path = os.path.join(out_dir, "_decoded")
     # Record ids are unique per decoded row and fixed by this single write.
     decode_archives(archives).withColumn("record_id", F.monotonically_increasing_id()) \
         .write.mode("overwrite").parquet(decoded_path)
     decoded = spark.read.parquet(decoded_path)
-    A.rejected_archives(decoded).write.mode("overwrite").parquet(os.path.join(out_dir, "rejected_archives"))
+    A.rejected_archives(decoded).unionByName(excluded).write.mode("overwrite").parquet(os.path.join(out_dir, "rejected_archives"))
 
     images = A.ingest_images(decoded, extra=["record_id"])
     meta_path = os.path.join(out_dir, "image_metadata")
     build_metadata(images, keep=[]).write.mode("overwrite").partitionBy("split").parquet(meta_path)
     meta = spark.read.parquet(meta_path)
 
-    dims = A.check_dimensions(archive_manifest(archives), shape)
+    dims = A.check_dimensions(archive_manifest(archives).where(F.col("archive_problem").isNull()), shape)
     results = checks.quality_check_suite(meta, expected, shape, dimensions=dims)
     results_path = os.path.join(out_dir, "validation_results")
     results.write.mode("overwrite").parquet(results_path)

@@ -14,7 +14,9 @@ from pixaudit.operators import metrics, model
 from pixaudit.operators.feed import valid_deliveries
 from pixaudit.operators.sites import site_key
 from pixaudit.plans.inputs import metadata, records
-from pixaudit.sources.tables import read_table
+from pixaudit.session import run_dir
+from pixaudit.sources.stored import stored_table
+from pixaudit.sources.tables import read_table, table_path
 
 ROUNDED = ["threshold", "accuracy", "sensitivity", "specificity", "balanced_accuracy", "roc_auc"]
 
@@ -54,8 +56,15 @@ def _protocol(spark: SparkSession, data_dir: str):
     return prepared, sel, test
 
 
-def baseline_model_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test metrics of the chosen model and of an always-positive predictor, 4 decimals."""
+def _as_csv(rows: DataFrame, out_dir: str) -> DataFrame:
+    """Write a few rows as one CSV file with a header, and return them."""
+    found = rows.sparkSession.createDataFrame(rows.collect(), rows.schema)
+    found.coalesce(1).write.mode("overwrite").option("header", True).option("emptyValue", "").csv(f"{out_dir}/model_metrics")
+    return found
+
+
+def baseline_model_protocol(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Test metrics of the chosen model and of an always-positive predictor, 4 decimals, also written as CSV."""
     _, sel, test = _protocol(spark, data_dir)
     rows = metrics.compare_to_constant(test, sel.threshold).where(F.col("name") != "val")
     out = rows.select(
@@ -63,16 +72,17 @@ def baseline_model_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("name") == "test", F.lit(float(sel.c))).cast("double").alias("C"),
         *[round_half_away(c, 4).alias(c) if c in ROUNDED else F.col(c) for c in ["threshold", "n", *metrics.METRIC_COLUMNS[1:6]]],
         "tn", "fp", "fn", "tp")
-    return out.select("split", "C", "threshold", "n", "accuracy", "sensitivity", "specificity",
-                      "balanced_accuracy", "roc_auc", "tn", "fp", "fn", "tp")
+    return _as_csv(out.select("split", "C", "threshold", "n", "accuracy", "sensitivity", "specificity",
+                              "balanced_accuracy", "roc_auc", "tn", "fp", "fn", "tp"),
+                   out_dir or run_dir(spark, "baseline_model_protocol"))
 
 
-def export_metrics(spark: SparkSession, data_dir: str, c: float = 0.01) -> DataFrame:
-    """Heuristic-score test metrics and the constant baseline as CSV-ready text."""
+def export_metrics(spark: SparkSession, data_dir: str, c: float = 0.01, out_dir: str | None = None) -> DataFrame:
+    """Heuristic-score test metrics and the constant baseline as text, also written as one CSV file."""
     scored = metrics.heuristic_scores(metadata(spark, data_dir))
     rows = metrics.compare_to_constant(scored, _val_threshold(scored)).where(F.col("name") != "val")
     rows = rows.withColumn("C", F.when(F.col("name") == "test", F.lit(float(c))))
-    return metrics.format_metrics(rows, None, name_col="name")
+    return _as_csv(metrics.format_metrics(rows, None, name_col="name"), out_dir or run_dir(spark, "export_metrics"))
 
 
 def feature_ablation(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
@@ -103,17 +113,28 @@ def feature_ablation(spark: SparkSession, data_dir: str, c: float = 1.0) -> Data
     return result
 
 
+MODEL_CODE = ["pixaudit.operators.model", "pixaudit.functions.pixels"]
+
+
+def _stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline of these images, trained on the first call and loaded afterwards."""
+    return stored_table(spark, "baseline_model", [table_path(data_dir, "image_records")],
+                        lambda: model.model_rows(spark, model.select_model(_prepared(spark, data_dir))), code=MODEL_CODE)
+
+
+def save_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, choose and store the baseline; its scaling, coefficients, C and threshold."""
+    return _stored_model(spark, data_dir).select("feature", "mean", "scale", "coefficient", "C", "threshold")
+
+
 def score_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability of pneumonia for valid incoming 28x28 uint8 deliveries, with the chosen threshold."""
-    prepared = _prepared(spark, data_dir)
-    sel = model.select_model(prepared)
+    """Probability of pneumonia for valid incoming 28x28 uint8 deliveries, by the stored model."""
     feed = valid_deliveries(read_table(spark, data_dir, "scan_feed"))
-    d = feed.where((F.col("dtype") == "uint8") & (F.col("height") == 28) & (F.col("width") == 28)
-                   & (F.col("channels") == 1)).select("delivery_id", F.col("pixels").alias("raw")) \
-        .dropDuplicates(["delivery_id"])
-    frame = model.pixel_features(d, sel.scaling)
-    s = model.score(sel.model, frame, ["delivery_id"])
-    return s.select("delivery_id", "score", (F.col("score") >= F.lit(sel.threshold)).alias("predicted"))
+    score, threshold = model.stored_score(_stored_model(spark, data_dir), F.col("pixels"))
+    # Pixels are scored where they lie; only ids and scores are shuffled to drop repeats.
+    return (feed.where((F.col("dtype") == "uint8") & (F.col("height") == 28) & (F.col("width") == 28) & (F.col("channels") == 1))
+            .select("delivery_id", score.alias("score")).dropDuplicates(["delivery_id"])
+            .withColumn("predicted", F.col("score") >= threshold))
 
 
 # Metric reports on the model-free heuristic score ----------------------------------------------------------------

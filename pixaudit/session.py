@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -75,14 +76,7 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job (outputs that a run replaces)."""
-    base = os.path.join(checkpoint_root(spark), "pixaudit", job)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        import uuid
-        return f"{base}/run-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix="run-", dir=base)
+    return os.path.join(checkpoint_root(spark), "pixaudit", job, f"run-{uuid.uuid4().hex}")
 
 
 _SHIPPED: set[str] = set()

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pixaudit.sources.stored import path_exists
 from pixaudit.sources.tables import IMAGE_TABLES, read_table, table_path
 
 
@@ -19,7 +20,7 @@ def register_tables(spark: SparkSession, data_dir: str, with_metadata: bool = Tr
     """Create temporary views for the tables present under ``data_dir``; return their names."""
     names = []
     for name in IMAGE_TABLES:
-        if os.path.exists(table_path(data_dir, name)) or "://" in data_dir:
+        if path_exists(spark, table_path(data_dir, name)):
             read_table(spark, data_dir, name).createOrReplaceTempView(name)
             names.append(name)
     if with_metadata and "image_records" in names:

@@ -26,6 +26,23 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever file system ``path`` names."""
+    fs, hpath, _ = _hadoop_fs(spark, path)
+    return fs.exists(hpath)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _hadoop_fs(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and working folder, the same from wherever a job is started."""
+    fs, hpath, _ = _hadoop_fs(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Digest of the files under ``paths``: names, sizes and modification times."""
     h = hashlib.sha1()

@@ -20,8 +20,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pixaudit.functions.pixels import pixel_profile, restore_nan
+from pixaudit.functions.times import utc_date, utc_week_start
 from pixaudit.operators.feed import with_delivery_checks
 from pixaudit.session import job_dir
+from pixaudit.sources.stored import full_path, is_folder, path_exists
+from pixaudit.sources.tables import table_path
 
 INGEST_COLUMNS = ["delivery_id", "source_uri", "site_code", "patient_ref", "acquired_at", "received_at",
                   "ingest_date", "label", "height", "width", "channels", "dtype", "pixel_sha1",
@@ -32,13 +35,15 @@ QUARANTINE_COLUMNS = ["delivery_id", "source_uri", "site_code", "received_at", "
 
 def read_feed_stream(spark: SparkSession, location: str, table: str = "scan_feed",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The delivery table under ``location`` as a stream of its Parquet files."""
-    sample = os.path.join(location, f"{table}.parquet")
-    schema = spark.read.parquet(sample).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet*")
+    """The delivery table under ``location``, one file or a folder of files, as a stream."""
+    path = table_path(location, table)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(location)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    # A stream watches folders; of this one it takes the table's file alone.
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(location)
 
 
 def _profiled(valid: DataFrame) -> DataFrame:
@@ -63,11 +68,12 @@ def run_feed_ingest(spark: SparkSession, location: str) -> dict[str, str]:
     quarantine with their first broken rule.  Invalid rows never stop the run.
     Returns the table locations.
     """
-    base = job_dir(spark, "feed_ingest", os.path.abspath(location))
+    base = job_dir(spark, "feed_ingest", full_path(spark, location))
     paths = {"valid": f"{base}/valid", "quarantine": f"{base}/quarantine"}
     checked = with_delivery_checks(read_feed_stream(spark, location))
-    valid = _profiled(checked.where(F.col("reason").isNull()).dropDuplicates(["delivery_id"])) \
-        .withColumn("ingest_date", F.to_date("received_at")).select(*INGEST_COLUMNS)
+    # Repeats are dropped after profiling, so that state and shuffle never hold pixels.
+    valid = _profiled(checked.where(F.col("reason").isNull())).withColumn("ingest_date", utc_date("received_at")) \
+        .select(*INGEST_COLUMNS).dropDuplicates(["delivery_id"])
     q1 = (valid.writeStream.format("parquet").partitionBy("site_code", "ingest_date")
           .option("checkpointLocation", f"{base}/_checkpoints/valid").option("path", paths["valid"])
           .trigger(availableNow=True).start())
@@ -115,7 +121,7 @@ def _upsert_sink(out: str):
 def _latest(spark: SparkSession, out: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """The last emitted row per key across the per-batch folders."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    if not os.path.exists(out.replace("file:", "")) and "://" not in out:
+    if not path_exists(spark, out):
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(full).parquet(out)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
@@ -124,7 +130,7 @@ def _latest(spark: SparkSession, out: str, keys: list[str], schema: T.StructType
 
 def _run_rollup(spark: SparkSession, name: str, location: str, frame: DataFrame, out_schema: T.StructType,
                 state_schema: T.StructType, func, keys: list[str]) -> DataFrame:
-    base = job_dir(spark, name, os.path.abspath(location))
+    base = job_dir(spark, name, full_path(spark, location))
     out = f"{base}/rows"
     q = (frame.groupBy(*keys).applyInPandasWithState(func, out_schema, state_schema, "update",
                                                      GroupStateTimeout.NoTimeout)
@@ -171,7 +177,7 @@ def feed_daily_volume(spark: SparkSession, location: str) -> DataFrame:
     and restarts, and late rows update their own day.
     """
     s = with_delivery_checks(read_feed_stream(spark, location)).select(
-        "site_code", F.to_date("received_at").alias("day"), "delivery_id", "patient_ref",
+        "site_code", utc_date("received_at").alias("day"), "delivery_id", "patient_ref",
         F.col("reason").isNull().alias("valid"), F.length("pixels").cast("long").alias("nbytes"))
     return _run_rollup(spark, "feed_daily_volume", location, s, DAILY_SCHEMA, DAILY_STATE, _daily_update,
                        ["site_code", "day"])
@@ -226,7 +232,7 @@ def site_drift_weekly(spark: SparkSession, location: str, height: int = 28, widt
     checked = with_delivery_checks(read_feed_stream(spark, location))
     valid = _profiled(checked.where(F.col("reason").isNull() & F.col("acquired_at").isNotNull()))
     s = valid.select(
-        "site_code", F.date_trunc("week", "acquired_at").alias("week_start"), "delivery_id", "label",
+        "site_code", utc_week_start("acquired_at").alias("week_start"), "delivery_id", "label",
         F.when(~F.isnan("mean_intensity"), F.col("mean_intensity")).alias("mean_intensity"),
         F.when(~F.isnan("std_intensity"), F.col("std_intensity")).alias("std_intensity"),
         ((F.col("height") == height) & (F.col("width") == width) & (F.col("channels") == channels))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pixaudit.plans import build, ingest
 from pixaudit.operators import archives as A
 from pixaudit.sources.archives import archive_manifest, decode_archives, read_archive_files
 
@@ -116,8 +117,36 @@ def test_checksum_audit(spark, archives, archive_dir):
     assert audit["c-unpaired.npz"]["status"] == "conflicting_digest" and audit["c-unpaired.npz"]["expected_md5"] is None
     assert audit["zz-missing.npz"]["status"] == "no_file" and audit["zz-missing.npz"]["actual_md5"] is None
     assert audit["d-short-labels.npz"]["status"] == "no_digest"
-    kept = {r["path"].rsplit("/", 1)[-1] for r in A.trusted_archives(archives, digests).collect()}
-    assert "b-rgb.npz" not in kept and "c-unpaired.npz" not in kept and "a-good.npz" in kept
+    assert [r["source_file"] for r in A.corrupt_archives(archives, digests).collect()] == ["b-rgb.npz"]
+
+
+def test_damaged_member_rejects_its_archive_only(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    for name in ("good", "damaged"):
+        np.savez(tmp_path / f"{name}.npz", train_images=rng.integers(0, 255, (4, 28, 28), np.uint8),
+                 train_labels=np.array([0, 1, 0, 1], np.uint8))
+    blob = bytearray((tmp_path / "damaged.npz").read_bytes())
+    blob[1500] ^= 0xFF  # one byte of pixel data, changed for the test
+    (tmp_path / "damaged.npz").write_bytes(blob)
+    out = str(tmp_path / "out")
+    images = ingest.archive_ingest(spark, str(tmp_path), out)
+    assert {(r["source_file"], r["split_index"]) for r in images.collect()} == {("good.npz", i) for i in range(4)}
+    rejected = spark.read.parquet(os.path.join(out, "rejected_archives")).collect()
+    assert [r["source_file"] for r in rejected] == ["damaged.npz"] and "unreadable" in rejected[0]["reason"]
+    assert os.path.isdir(os.path.join(out, "images", "split=train"))
+
+
+def test_build_from_a_folder_of_archives_ignores_shapes_of_rejected_ones(spark, tmp_path):
+    rng = np.random.default_rng(2)
+    arrays = {f"{s}_images": rng.integers(0, 255, (6, 28, 28), np.uint8) for s in ("train", "val", "test")}
+    arrays |= {f"{s}_labels": np.arange(6, dtype=np.uint8) % 2 for s in ("train", "val", "test")}
+    np.savez(tmp_path / "good.npz", **arrays)
+    np.savez(tmp_path / "flat.npz", train_images=np.zeros((3, 28), np.uint8), train_labels=np.zeros(3, np.uint8))
+    out = str(tmp_path / "out")
+    status = {r["check"]: r["status"] for r in build.build_validate_export(
+        spark, str(tmp_path), out, expected={"train": 6, "val": 6, "test": 6}).collect()}
+    assert status["image_dimensions"] == "PASS"
+    assert [r["source_file"] for r in spark.read.parquet(os.path.join(out, "rejected_archives")).collect()] == ["flat.npz"]
 
 
 def test_manifest_of_table_archives(spark, small):

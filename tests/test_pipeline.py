@@ -41,7 +41,7 @@ def test_export_runs_when_nothing_fails(spark, tmp_path):
     meta = spark.read.parquet(os.path.join(out, "image_metadata"))
     assert meta.count() == 26 and {r["split"] for r in meta.select("split").distinct().collect()} == {"train", "val"}
     summary = spark.read.option("header", True).csv(os.path.join(out, "reports", "split_summary"))
-    assert summary.columns == ["split", "total_images", "normal_images", "pneumonia_images", "pct_pneumonia"]
+    assert summary.columns == ["ordinal", "split", "total_images", "normal_images", "pneumonia_images", "pct_pneumonia"]
 
 
 def test_fail_blocks_export_but_tables_are_stored(spark, tmp_path):

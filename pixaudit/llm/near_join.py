@@ -148,9 +148,10 @@ def join(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", t
     linked to it directly, exact copies included.  Ids must be whole numbers.
     """
     spark = documents.sparkSession
-    texts = text_batches(documents).select(F.col(id_col).cast("long").alias("id"), word_hashes(F.col(text_col)).alias("words"))
+    texts = text_batches(documents).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    hashed = texts.select("id", word_hashes(F.col("text")).alias("words"))
     bands, rows = bands_for(threshold, recall)
-    signed = stored(texts.mapInPandas(_signatures(bands, rows), "id long, class string, bands array<long>"), "signatures")
+    signed = stored(hashed.mapInPandas(_signatures(bands, rows), "id long, class string, bands array<long>"), "signatures")
     classes = stored(signed.where("class is not null").groupBy("class")
                      .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min("bands").alias("bands")), "classes")
 
@@ -170,7 +171,8 @@ def join(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", t
     tasks = 1 + members.count() // (2 * BLOCK)
     # A document of block x meets every block: once as the smaller and once as the larger of the two.
     others = F.explode(F.sequence(F.lit(0), n_blocks - 1))
-    dealt = (texts.join(members, "id").withColumn("grams", grams("words")).drop("words")
+    # The texts are joined, not their hashes: text is smaller once compressed.
+    dealt = (texts.join(members, "id").withColumn("grams", grams(word_hashes(F.col("text")))).drop("text")
              .withColumn("x", block).withColumn("y", others)
              .select("component", "id", "copies", "grams", F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"),
                      (F.col("x") <= F.col("y")).alias("side"),

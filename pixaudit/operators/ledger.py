@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixaudit.operators.feed import distinct_deliveries, with_delivery_checks
+from pixaudit.operators.profile import profile_records
 
 CONTENT_KEY = ["content_sha256", "height", "width", "channels", "dtype"]
 CURRENT_VERSION = 3
@@ -34,6 +35,23 @@ def _deliveries(feed: DataFrame) -> DataFrame:
     return distinct_deliveries(d, ["source_uri", "received_at", "reason", *CONTENT_KEY])
 
 
+def _retries(ledger: DataFrame, deliveries: DataFrame, max_attempts: int) -> DataFrame:
+    """Failed entries below the cap that a delivery matches: new state and the latest valid match's content key."""
+    failed = ledger.where((F.col("status") == "failed") & (F.col("attempts") < max_attempts))
+    d = deliveries.withColumn("found", F.struct(*CONTENT_KEY))
+    cols = ["entry_id", "delivery_id", "received_at", "reason", "found"]
+    by_content = failed.select("entry_id", *CONTENT_KEY).where(F.col("content_sha256").isNotNull()).join(d, CONTENT_KEY)
+    by_uri = failed.select("entry_id", F.explode("source_uris").alias("source_uri")).join(d, "source_uri")
+    matches = by_content.select(*cols).unionByName(by_uri.select(*cols)).dropDuplicates(["entry_id", "delivery_id"])
+    latest, valid = F.struct("received_at", "delivery_id"), F.col("reason").isNull()
+    per = matches.groupBy("entry_id").agg(F.max_by("reason", latest).alias("last_reason"), F.max(valid).alias("ok"),
+                                          F.max_by("found", F.when(valid, latest)).alias("new_key"))
+    return per.join(failed.select("entry_id", "attempts"), "entry_id").select(
+        "entry_id", F.when(F.col("ok"), F.lit("ok")).otherwise(F.lit("failed")).alias("new_status"),
+        F.when(~F.col("ok"), F.col("last_reason")).alias("new_error"),
+        (F.col("attempts") + 1).cast("long").alias("new_attempts"), "new_key")
+
+
 def retry_failed(ledger: DataFrame, feed: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Failed entries below the attempt cap that a delivery matches, with their new state.
 
@@ -41,21 +59,71 @@ def retry_failed(ledger: DataFrame, feed: DataFrame, max_attempts: int = MAX_ATT
     valid match makes the entry ok; otherwise it stays failed with the reason
     of its latest matching delivery (by arrival, then delivery id).
     """
-    failed = ledger.where((F.col("status") == "failed") & (F.col("attempts") < max_attempts))
+    return _retries(ledger, _deliveries(feed), max_attempts).drop("new_key")
+
+
+RUN_COLUMNS = ["entry_id", *CONTENT_KEY, "source_uris", "status", "last_error", "attempts", "pipeline_version"]
+
+
+def _complete_key() -> F.Column:
+    return F.forall(F.array(*[F.col(c).isNotNull() for c in CONTENT_KEY]), lambda known: known)
+
+
+def full_run(ledger: DataFrame, feed: DataFrame, version: int = CURRENT_VERSION, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """The whole ledger after one run over the deliveries.
+
+    Failed entries are retried by content and by address and take the content
+    of their latest valid match.  Valid content that no entry holds gets an
+    entry without id.  Ok entries of equal content become one, the entry that
+    was ok before first, and gain the addresses of its valid deliveries.  Ok
+    entries of known content end at ``version``.  Everything else stays.
+    """
     d = _deliveries(feed)
-    by_content = failed.select("entry_id", *CONTENT_KEY).where(F.col("content_sha256").isNotNull()) \
-        .join(d.select("delivery_id", "received_at", "reason", *CONTENT_KEY), CONTENT_KEY)
-    by_uri = failed.select("entry_id", F.explode("source_uris").alias("source_uri")) \
-        .join(d.select("delivery_id", "received_at", "reason", "source_uri"), "source_uri")
-    cols = ["entry_id", "delivery_id", "received_at", "reason"]
-    matches = by_content.select(*cols).unionByName(by_uri.select(*cols)).dropDuplicates(["entry_id", "delivery_id"])
-    per = matches.groupBy("entry_id").agg(
-        F.count_if(F.col("reason").isNull()).alias("n_valid"),
-        F.max_by("reason", F.struct("received_at", "delivery_id")).alias("last_reason"))
-    return per.join(failed.select("entry_id", "attempts"), "entry_id").select(
-        "entry_id", F.when(F.col("n_valid") > 0, F.lit("ok")).otherwise(F.lit("failed")).alias("new_status"),
-        F.when(F.col("n_valid") > 0, F.lit(None).cast("string")).otherwise(F.col("last_reason")).alias("new_error"),
-        (F.col("attempts") + 1).cast("long").alias("new_attempts"))
+    retried = F.col("new_status").isNotNull()
+    tried = ledger.join(_retries(ledger, d, max_attempts), "entry_id", "left").select(
+        "entry_id", (F.col("status") == "ok").alias("was_ok"),
+        *[F.when(F.col("new_status") == "ok", F.col(f"new_key.{c}")).otherwise(F.col(c)).alias(c) for c in CONTENT_KEY],
+        "source_uris", F.coalesce("new_status", "status").alias("status"),
+        F.when(retried, F.col("new_error")).otherwise(F.col("last_error")).alias("last_error"),
+        F.coalesce("new_attempts", "attempts").alias("attempts"), "pipeline_version")
+    incoming = d.where("reason IS NULL").groupBy(*CONTENT_KEY).agg(F.collect_set("source_uri").alias("new_uris"))
+    fresh = incoming.join(tried.select(*CONTENT_KEY), CONTENT_KEY, "left_anti").select(
+        F.lit(None).cast("long").alias("entry_id"), F.lit(False).alias("was_ok"), *CONTENT_KEY,
+        F.array().cast("array<string>").alias("source_uris"), F.lit("ok").alias("status"),
+        F.lit(None).cast("string").alias("last_error"), F.lit(1).cast("long").alias("attempts"),
+        F.lit(0).cast("long").alias("pipeline_version"))
+    entries = tried.unionByName(fresh)
+
+    by_content = (F.col("status") == "ok") & _complete_key()
+    kept = ["entry_id", "status", "last_error", "attempts", "pipeline_version"]
+    merged = (entries.where(by_content).groupBy(*CONTENT_KEY)
+              .agg(F.min_by(F.struct(*kept), F.struct(~F.col("was_ok"), F.col("entry_id"))).alias("e"),
+                   F.flatten(F.collect_list("source_uris")).alias("uris"))
+              .join(incoming, CONTENT_KEY, "left")
+              .select(*[f"e.{c}" for c in kept], *CONTENT_KEY,
+                      F.concat("uris", F.coalesce("new_uris", F.array())).alias("source_uris")))
+    rows = merged.unionByName(entries.where(~F.coalesce(by_content, F.lit(False))).drop("was_ok"))
+    ok = F.col("status") == "ok"
+    return rows.withColumn("source_uris", F.array_sort(F.array_distinct("source_uris"))) \
+        .withColumn("last_error", F.when(~ok, F.col("last_error"))) \
+        .withColumn("pipeline_version", F.when(ok & F.col("content_sha256").isNotNull(), F.greatest("pipeline_version", F.lit(version)))
+                    .otherwise(F.col("pipeline_version")).cast("long")).select(*RUN_COLUMNS)
+
+
+def new_content_metadata(ledger: DataFrame, feed: DataFrame) -> DataFrame:
+    """Image statistics of the content that a run over the deliveries makes ok, and of no other.
+
+    One delivery stands for each content; the others' pixels are never decoded.
+    """
+    is_ok = (F.col("status") == "ok") & _complete_key()
+    fresh = full_run(ledger, feed).where(is_ok).select(*CONTENT_KEY) \
+        .join(ledger.where(is_ok).select(*CONTENT_KEY), CONTENT_KEY, "left_anti")
+    chosen = _deliveries(feed).where("reason IS NULL").join(fresh, CONTENT_KEY) \
+        .groupBy(*CONTENT_KEY).agg(F.min("delivery_id").alias("delivery_id")).select("delivery_id", "content_sha256")
+    images = feed.select("delivery_id", "height", "width", "channels", "dtype", "pixels").join(chosen, "delivery_id")
+    return profile_records(images, "pixels").dropDuplicates(["delivery_id"]).select(
+        *CONTENT_KEY, "mean_intensity", "std_intensity", "min_intensity", "max_intensity", "median_intensity", "frac_black",
+        "frac_white", "pixel_sha1")
 
 
 def merge_ledger(ledger: DataFrame, feed: DataFrame, version: int = CURRENT_VERSION,

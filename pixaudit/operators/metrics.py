@@ -127,6 +127,23 @@ def evaluate_predictions(scored: DataFrame, threshold=0.5, group: list[str] | No
     return out
 
 
+def calibration_by_group(scored: DataFrame, group: str, bins: int = 10) -> DataFrame:
+    """Predicted and observed rate per group and score bin; the bins hold equal shares of all rows.
+
+    A row's bin follows from how many rows score strictly lower, so equal
+    scores share a bin.
+    """
+    counts = scored.groupBy(group, "score").agg(F.count("*").alias("n"), F.sum("label").alias("pos"))
+    per_score = counts.groupBy("score").agg(F.sum("n").alias("all")).withColumn("_one", F.lit(0))
+    ranked = running_totals(per_score, "_one", "score", ["all"], descending=False)
+    total = F.broadcast(counts.agg(F.sum("n").alias("total")))
+    low = (F.col("cum_all") - F.col("all")) * bins
+    binned = ranked.crossJoin(total).select("score", (1 + (low - low % F.col("total")) / F.col("total")).cast("long").alias("decile"))
+    return counts.join(binned, "score").groupBy(group, "decile").agg(
+        F.sum("n").alias("n"), (F.sum(F.col("score") * F.col("n")) / F.sum("n")).alias("predicted_rate"),
+        (F.sum("pos") / F.sum("n")).alias("observed_rate"))
+
+
 def confusion_matrix(scored: DataFrame, threshold=0.5, group: list[str] | None = None) -> DataFrame:
     """Four rows per group (actual x predicted), zero cells included, with the share of the actual class."""
     group = group or GROUP

@@ -186,6 +186,24 @@ def stored_score(model_table: DataFrame, raw: Column) -> tuple[Column, float]:
     return scored(raw), rows[0].threshold
 
 
+def border_share(model_table: DataFrame, raw: Column, border: int = 3, shape: tuple[int, int] = (28, 28)) -> Column:
+    """Share of the model's evidence, |coefficient * standardised value|, in the outermost ``border`` rows and columns."""
+    rows = model_table.where("feature >= 0").orderBy("feature").collect()
+    coefficient, mean, scale = (np.array([r[c] for r in rows]) for c in ("coefficient", "mean", "scale"))
+    outside = np.ones(shape, bool)
+    outside[border:shape[0] - border, border:shape[1] - border] = False
+    outside = outside.ravel()
+
+    @F.pandas_udf("double")
+    def share(pixels: pd.Series) -> pd.Series:
+        values = np.frombuffer(b"".join(map(bytes, pixels)), np.uint8).reshape(len(pixels), len(mean)) / 255.0
+        evidence = np.abs(coefficient * (values - mean) / scale)
+        total = evidence.sum(axis=1)
+        return pd.Series(np.divide(evidence[:, outside].sum(axis=1), total, out=np.full(len(total), np.nan), where=total > 0))
+
+    return share(raw)
+
+
 def fit_grid(train: DataFrame, grid, **kwargs) -> list[LogisticRegressionModel]:
     """One fit per C, run as concurrent Spark jobs over the same cached rows."""
     from concurrent.futures import ThreadPoolExecutor

@@ -14,6 +14,11 @@ there are no false pairs; recall is high but not guaranteed.
   values form one key (AND) and ``L`` tables are tried (OR).  The defaults
   keep every near pair of the test data while cutting candidates to a few
   per image.
+* Local edits (a marker painted over, a patch changed) move the descriptor too
+  far.  Nine overlapping windows of half the image's side are therefore left
+  out in turn and the exact pixels around each are hashed: images that differ
+  inside one window only share that key.  Flat images do not pile up on it
+  unless they are equal around the window.
 * Band on brightness: a mean absolute difference of at most ``d`` bounds the
   difference of the image means by ``d``, so candidates must also share a
   mean cell of width ``2d`` or sit in the neighbouring one.
@@ -21,6 +26,8 @@ there are no false pairs; recall is high but not guaranteed.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -42,6 +49,18 @@ def block_descriptors(imgs: np.ndarray, grid: int) -> tuple[np.ndarray, np.ndarr
     return means, blocks - means[:, None]
 
 
+def surroundings(imgs: np.ndarray) -> np.ndarray:
+    """Per (n, h, w) image, hashes of the pixels around each of nine overlapping windows."""
+    ys, xs = ([side * i // 4 for i in range(5)] for side in imgs.shape[1:])
+    out = np.empty((len(imgs), 9), np.int64)
+    for k in range(9):
+        rest, (i, j) = imgs.copy(), divmod(k, 3)
+        rest[:, ys[i]:ys[i + 2], xs[j]:xs[j + 2]] = 0
+        out[:, k] = [int.from_bytes(hashlib.blake2b(r.tobytes(), digest_size=8, salt=bytes([k])).digest(), "little", signed=True)
+                     for r in rest]
+    return out
+
+
 def _signature_udf(grid: int, projections: int, tables: int, width: float, seed: int):
     rng = np.random.default_rng(seed)
     dims = grid * grid
@@ -59,7 +78,9 @@ def _signature_udf(grid: int, projections: int, tables: int, width: float, seed:
         for (h, w), idx in shapes.groupby(["h", "w"]).groups.items():
             pos = np.asarray(idx)
             imgs = np.frombuffer(b"".join(bytes(raw[p]) for p in pos), dtype=np.uint8)
-            imgs = imgs.reshape(len(pos), int(h), int(w)).astype(np.float64)
+            imgs = imgs.reshape(len(pos), int(h), int(w))
+            around = surroundings(imgs)
+            imgs = imgs.astype(np.float64)
             m, v = block_descriptors(imgs, grid)
             if v.shape[1] < dims:
                 v = np.pad(v, ((0, 0), (0, dims - v.shape[1])))
@@ -68,7 +89,7 @@ def _signature_udf(grid: int, projections: int, tables: int, width: float, seed:
             with np.errstate(over="ignore"):
                 folded = (cells * mix).sum(axis=2) ^ (np.arange(tables, dtype=np.uint64) << np.uint64(56))
             means[pos] = m
-            for row, p in zip(folded.view(np.int64), pos):
+            for row, p in zip(np.hstack([folded.view(np.int64), around]), pos):
                 keys[p] = row.tolist()
         return pd.DataFrame({"mean": means, "keys": keys})
 

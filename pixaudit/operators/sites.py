@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixaudit.functions.components import smallest_reachable
 from pixaudit.functions.numeric import is_missing, nan_to_null
 from pixaudit.operators.feed import UNKNOWN_SITE
 
@@ -17,6 +18,15 @@ def unit_hash(*cols, seed: int = 0) -> F.Column:
     return h / F.lit(2.0 ** 64) + F.lit(0.5)
 
 
+def split_by_share(u: F.Column, shares=SPLIT_SHARES) -> F.Column:
+    """The split whose share of [0, 1) holds ``u``."""
+    expr, edge = F, 0.0
+    for name, share in shares[:-1]:
+        edge += share
+        expr = expr.when(u < edge, F.lit(name))
+    return expr.otherwise(F.lit(shares[-1][0]))
+
+
 def patient_grouped_split(meta: DataFrame, shares=SPLIT_SHARES, seed: int = 0) -> DataFrame:
     """A new split per image that keeps each patient in one split.
 
@@ -25,13 +35,26 @@ def patient_grouped_split(meta: DataFrame, shares=SPLIT_SHARES, seed: int = 0) -
     a group, and no shuffle is needed.
     """
     key = F.coalesce(F.concat(F.lit("p:"), F.col("patient_ref")), F.concat(F.lit("r:"), F.col("record_id")))
-    u = unit_hash(key, seed=seed)
-    expr, edge = None, 0.0
-    for name, share in shares[:-1]:
-        edge += share
-        expr = F.when(u < edge, F.lit(name)) if expr is None else expr.when(u < edge, F.lit(name))
-    expr = expr.otherwise(F.lit(shares[-1][0]))
-    return meta.select("record_id", "patient_ref", expr.alias("new_split"))
+    return meta.select("record_id", "patient_ref", split_by_share(unit_hash(key, seed=seed), shares).alias("new_split"))
+
+
+def leakage_safe_split(meta: DataFrame, shares=SPLIT_SHARES, seed: int = 0) -> DataFrame:
+    """A new split per image that keeps patients, identical images and any chain of the two together.
+
+    Every image is linked to the first image of its patient and to the first
+    with its pixels; what hangs together over these links is a group, named by
+    its smallest ``record_id``, and the split is a function of that name.
+    """
+    links = None
+    for key in ("patient_ref", "pixel_sha1"):
+        first = meta.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("record_id").alias("b"), F.count("*").alias("n"))
+        found = meta.join(first.where("n > 1"), key).select(F.col("record_id").alias("a"), "b")
+        links = found if links is None else links.unionByName(found)
+    grouped = meta.select("record_id").join(smallest_reachable(links).withColumnRenamed("node", "record_id"), "record_id", "left") \
+        .select("record_id", F.coalesce("root", "record_id").alias("group_id"))
+    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return grouped.join(sizes, "group_id").select(
+        "record_id", "group_id", "group_size", split_by_share(unit_hash(F.col("group_id"), seed=seed), shares).alias("new_split"))
 
 
 def site_key(col: str = "site_code") -> F.Column:

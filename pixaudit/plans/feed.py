@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pixaudit.operators import drift, harmonise
 from pixaudit.operators import feed as Fd
 from pixaudit.operators import ledger as L
 from pixaudit.operators import sites as S
@@ -71,6 +72,38 @@ def ledger_version_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.version_recompute(read_table(spark, data_dir, "image_ledger"))
 
 
+def ledger_full_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole ledger after one run over the deliveries, also written to ``out_dir`` if given."""
+    rows = L.full_run(read_table(spark, data_dir, "image_ledger"), _feed(spark, data_dir))
+    if out_dir is None:
+        return rows
+    rows.write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def new_content_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Statistics of the images that a ledger run adds, also appended to the table in ``out_dir`` if given."""
+    rows = L.new_content_metadata(read_table(spark, data_dir, "image_ledger"), _feed(spark, data_dir))
+    if out_dir is not None:
+        rows.write.mode("append").parquet(out_dir)
+    return rows
+
+
+def drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which a site's deliveries leave the limits learned from its earlier weeks."""
+    return drift.drift_alerts(_feed(spark, data_dir))
+
+
+def harmonise_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid deliveries in the form of the labelled images."""
+    return harmonise.harmonise_deliveries(_feed(spark, data_dir))
+
+
+def leakage_safe_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A train/val/test assignment that keeps patients and identical images together."""
+    return S.leakage_safe_split(metadata(spark, data_dir))
+
+
 def patient_grouped_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A patient-grouped train/val/test assignment."""
     return S.patient_grouped_split(metadata(spark, data_dir))

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixaudit.functions.numeric import round_half_away
+from pixaudit.functions.positions import rank_within
+from pixaudit.functions.times import utc_date
 from pixaudit.operators import metrics, model
-from pixaudit.operators.feed import valid_deliveries
+from pixaudit.operators.feed import UNKNOWN_SITE, valid_deliveries
 from pixaudit.operators.sites import site_key
 from pixaudit.plans.inputs import metadata, records
 from pixaudit.session import run_dir
@@ -137,6 +139,49 @@ def score_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("predicted", F.col("score") >= threshold))
 
 
+def _scored_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float]:
+    """The stored baseline's score of every eligible test image, with its site, scanner and time, and the threshold.
+
+    Pixels are scored where they lie.  Scores are rounded to 12 decimals, so
+    that identical images score alike in whatever batch they come.
+    """
+    table = _stored_model(spark, data_dir)
+    score, threshold = model.stored_score(table, F.col("raw"))
+    images = model.eligible_images(records(spark, data_dir)).where(F.col("split") == "test")
+    return images.select("record_id", "label", "site_code", "device_id", "acquired_at", F.round(score, 12).alias("score"),
+                         model.border_share(table, F.col("raw")).alias("border_share")) \
+        .dropDuplicates(["record_id"]), round(threshold, 12)
+
+
+def subgroup_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline's test metrics over all images and per site, scanner and quarter of acquisition."""
+    scored, threshold = _scored_test(spark, data_dir)
+    day = utc_date("acquired_at")
+    values = {"all": F.lit("all"), "site": F.col("site_code"), "scanner": F.col("device_id"),
+              "period": F.when(day.isNotNull(), F.format_string("%d-Q%d", F.year(day), F.quarter(day)))}
+    groups = F.array(*[F.struct(F.lit(d).alias("dimension"), F.coalesce(v, F.lit(UNKNOWN_SITE)).alias("value"))
+                       for d, v in values.items()])
+    rows = scored.select("label", "score", F.inline(groups))
+    return metrics.evaluate_predictions(rows, threshold, ["dimension", "value"]).select(
+        "dimension", "value", "n", "tn", "fp", "fn", "tp", "accuracy", "sensitivity", "specificity", "balanced_accuracy", "roc_auc")
+
+
+def per_site_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted and observed pneumonia rate per site and decile of the baseline's test scores."""
+    scored, _ = _scored_test(spark, data_dir)
+    return metrics.calibration_by_group(scored.withColumn("site_code", site_key()), "site_code")
+
+
+def misclassified_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test images the baseline gets wrong, worst first, with the share of the evidence at the image border."""
+    scored, threshold = _scored_test(spark, data_dir)
+    wrong = scored.where((F.col("score") >= threshold).cast("long") != F.col("label")) \
+        .join(metadata(spark, data_dir).select("record_id", "image_id"), "record_id")
+    ranked = rank_within(wrong.withColumn("_one", F.lit(0)).withColumn("_right", -F.abs(F.col("label") - F.col("score"))),
+                         "_one", ["_right", "image_id"], "_rank")
+    return ranked.select((F.col("_rank") + 1).alias("rank"), "image_id", "label", "score", "border_share", "site_code", "device_id")
+
+
 # Metric reports on the model-free heuristic score ----------------------------------------------------------------
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ from pixaudit.llm.frames import stored, text_batches
 WORDS = 5
 HASHES = 100
 BLOCK = 400  # documents of one group that a task compares with as many others
+FILTER_BITS = 2 ** 26  # size limit of the id filter, 8 MB
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -139,6 +140,22 @@ def _verified(threshold: float):
     return run
 
 
+def possible_members(rows: DataFrame, members: DataFrame, n_members: int) -> DataFrame:
+    """The rows of ``rows`` whose ``id`` may be in ``members``: all that are, and few that are not.
+
+    The ids set bits of a bitmap that every task gets, so rows are dropped
+    where they lie.  The bitmap has a size limit; beyond it more rows pass.
+    """
+    bits = min(FILTER_BITS, 32 * (n_members + 1))
+    slot = F.pmod(F.xxhash64("id"), F.lit(bits))
+    maps = (members.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bitmap")))
+    at = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.join(F.broadcast(maps), F.bitmap_bucket_number(slot) == F.col("bucket"))
+            .where(F.getbit(byte, (at % 8).cast("int")) == 1).select(rows.columns))
+
+
 def join(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8,
          recall: float = 0.999) -> DataFrame:
     """One row per document: ``id_col``, ``class_id`` and ``n_links``.
@@ -168,11 +185,12 @@ def join(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", t
 
     n_blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("id"), n_blocks).cast("int")
-    tasks = 1 + members.count() // (2 * BLOCK)
+    n_members = members.count()
+    tasks = 1 + n_members // (2 * BLOCK)
     # A document of block x meets every block: once as the smaller and once as the larger of the two.
     others = F.explode(F.sequence(F.lit(0), n_blocks - 1))
     # The texts are joined, not their hashes: text is smaller once compressed.
-    dealt = (texts.join(members, "id").withColumn("grams", grams(word_hashes(F.col("text")))).drop("text")
+    dealt = (possible_members(texts, members, n_members).join(members, "id").withColumn("grams", grams(word_hashes(F.col("text")))).drop("text")
              .withColumn("x", block).withColumn("y", others)
              .select("component", "id", "copies", "grams", F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"),
                      (F.col("x") <= F.col("y")).alias("side"),

@@ -214,6 +214,16 @@ def test_near_copies_match_brute_force(spark, monkeypatch):
     assert near_join.join(table(spark, texts).where("false")).count() == 0
 
 
+def test_id_filter_keeps_all_members_and_few_others(spark, monkeypatch):
+    rows = spark.range(-5_000, 15_000).withColumn("text", F.lit("x"))
+    members = rows.where("id % 20 = 0").select("id")
+    kept = {r.id for r in near_join.possible_members(rows, members, 1_000).collect()}
+    assert set(range(-5_000, 15_000, 20)) <= kept and len(kept) < 2_000
+    monkeypatch.setattr(near_join, "FILTER_BITS", 64)  # far too small: nothing may be lost
+    assert {r.id for r in near_join.possible_members(rows, members, 1_000).collect()} >= set(range(-5_000, 15_000, 20))
+    assert near_join.possible_members(rows, members.where("false"), 0).count() == 0
+
+
 def test_bands_reach_the_wanted_recall():
     for threshold in (0.5, 0.8, 0.9):
         bands, rows = near_join.bands_for(threshold, 0.99)

@@ -48,3 +48,19 @@ def test_lookup_by_id_with_leading_zeros_and_unknown_ids(spark, small):
     assert {r["image_id"] for r in got} == {some["image_id"], padded}
     raw = records(spark, small).where(F.col("record_id") == some["record_id"]).first()["raw"]
     assert all(r["raw"] == raw for r in got)
+
+
+def test_near_pairs_with_a_changed_patch_are_found(spark):
+    rng = np.random.default_rng(3)  # images made up for the test
+    rows = []
+    for i in range(60):
+        image = rng.integers(90, 160, (28, 28)).astype(np.uint8)
+        edited = image.copy()
+        y, x = rng.integers(0, 23, 2)
+        edited[y:y + 6, x:x + 6] -= 80
+        rows += [(2 * i, bytearray(image.tobytes())), (2 * i + 1, bytearray(edited.tobytes()))]
+    images = spark.createDataFrame(rows, "record_id long, raw binary")
+    meta = images.select("record_id", F.lit("uint8").alias("dtype"), F.lit(1).alias("channels"), F.lit(28).alias("height"),
+                         F.lit(28).alias("width"), F.sha1("raw").alias("pixel_sha1"))
+    found = {(r.record_id_a, r.record_id_b) for r in near_duplicate_pairs(meta, images).collect()}
+    assert found == {(2 * i, 2 * i + 1) for i in range(60)}

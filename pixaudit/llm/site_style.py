@@ -4,14 +4,18 @@ The pages of a host are merged into one tree: elements on the same path of tag
 names, classes and ids are one node.  A node whose look (the order of its
 child elements) and content hardly vary over the host's pages is template and
 carries little importance; a node that differs from page to page is content.
-Importance is the larger of the two normalised entropies.
+Importance is the larger of the two normalised entropies.  Pages of a host
+with the same text in the same places are one page here, however often they
+are stored, and a branch is template only where the text around it varies: on
+pages without an article that is the body.  Pages without a host have no site
+that they could share a template with.
 
 Entropy cannot tell a menu with changing links from an article, so the markup
 weighs in: elements that HTML or their class names mark as navigation, header,
 footer, sidebar, notice, advert, form or comments have no importance, and
 ``article`` or ``main`` elements, where a page has them, hold all of it.
 Inside them a branch goes only if it has a class or id of its own and repeats
-while the article around it varies.
+while the text of the article varies.
 
 Text is returned as blocks in page order, one line each, with character
 references decoded and white space within a block reduced to one space.  Pages
@@ -20,6 +24,7 @@ without content, empty and NULL pages give the empty string.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 import zlib
@@ -66,8 +71,9 @@ class Element:
     noise: bool
     main: bool
     named: bool
+    around: str  # path of the article, or else the body, that the element belongs to
     children: list[str] = field(default_factory=list)
-    text: list[int] = field(default_factory=list)  # hashes of the blocks inside
+    text: list[int] = field(default_factory=list)  # hashes of the blocks inside, without furniture
 
 
 def _is_noise(tag: str, names: str, in_article: bool) -> bool:
@@ -77,9 +83,12 @@ def _is_noise(tag: str, names: str, in_article: bool) -> bool:
 
 
 def parse(page: str) -> tuple[list[tuple[str, list[Element]]], list[Element]]:
-    """The text blocks of a page, each with the elements around it, and all elements in page order."""
-    root = Element("", "", False, False, False)
-    stack, elements, blocks = [root], [], []
+    """The text blocks of a page, each with the elements around it, and all elements in page order.
+
+    The first element is the page itself.
+    """
+    root = Element("", "", False, False, False, "")
+    stack, elements, blocks = [root], [root], []
     parts: list[str] = []
 
     def flush() -> None:
@@ -87,8 +96,9 @@ def parse(page: str) -> tuple[list[tuple[str, list[Element]]], list[Element]]:
         parts.clear()
         if text:
             blocks.append((text, stack[:]))
-            for e in stack:
-                e.text.append(zlib.crc32(text.encode()))
+            if not stack[-1].noise:
+                for e in stack:
+                    e.text.append(zlib.crc32(text.encode()))
 
     at, size = 0, len(page)
     while at < size:
@@ -127,7 +137,9 @@ def parse(page: str) -> tuple[list[tuple[str, list[Element]]], list[Element]]:
         names = " ".join(sorted((a[2] or a[3] or a[4] or "") for a in ATTRIBUTE.finditer(m[3]))) if m[3].strip() else ""
         parent = stack[-1]
         main = parent.main or tag in ("article", "main") or names == "main"
-        element = Element(tag, f"{parent.path}/{tag}.{names}", parent.noise or _is_noise(tag, names, parent.main), main, bool(names))
+        path = f"{parent.path}/{tag}.{names}"
+        around = path if tag in ("html", "body") and not main or main and not parent.main else parent.around
+        element = Element(tag, path, parent.noise or _is_noise(tag, names, parent.main), main, bool(names), around)
         elements.append(element)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
@@ -142,29 +154,35 @@ def main_text(page: str, template: frozenset[str] | set[str] = frozenset()) -> s
     """The text of ``page`` outside furniture and outside the branches in ``template``."""
     blocks, _ = parse(page)
     kept = [(text, around) for text, around in blocks
-            if not around[-1].noise and not any(e.path in template for e in around)]
+            if not around[-1].noise and not any(e.path in template and e.main == around[-1].main for e in around)]
     if any(around[-1].main for _, around in kept):
         kept = [(text, around) for text, around in kept if around[-1].main]
     return "\n".join(text for text, _ in kept)
 
 
 def _nodes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For every page and style tree node: its look and its content."""
+    """For every page and style tree node: its look and its content.
+
+    ``copy`` is the same for pages with the same text in the same places.
+    """
     for frame in frames:
         rows = []
         for host, page in zip(frame["host"], frame["page"]):
             looks: dict[str, list] = {}
             contents: dict[str, list] = {}
             branches: dict[str, Element] = {}
-            for e in parse(page)[1]:
+            blocks, elements = parse(page)
+            seen = repr([(around[-1].path, text) for text, around in blocks if not around[-1].noise]).encode()
+            copy = int.from_bytes(hashlib.blake2b(seen, digest_size=8).digest(), "little", signed=True)
+            for e in elements:
                 # Plain elements inside an article are its text and never template.
                 if not e.noise and (e.named or e.tag in ("article", "main") or not e.main):
                     looks.setdefault(e.path, []).append(tuple(e.children))
                     contents.setdefault(e.path, []).append(tuple(e.text))
                     branches[e.path] = e
-            rows += [(host, path, e.main, e.named, zlib.crc32(repr(looks[path]).encode()), zlib.crc32(repr(contents[path]).encode()))
-                     for path, e in branches.items()]
-        yield pd.DataFrame(rows, columns=["host", "path", "main", "named", "look", "content"])
+            rows += [(host, copy, path, e.around, e.main, e.named, zlib.crc32(repr(looks[path]).encode()),
+                      zlib.crc32(repr(contents[path]).encode())) for path, e in branches.items()]
+        yield pd.DataFrame(rows, columns=["host", "copy", "path", "around", "main", "named", "look", "content"])
 
 
 def template_branches(pages: DataFrame) -> DataFrame:
@@ -172,8 +190,10 @@ def template_branches(pages: DataFrame) -> DataFrame:
 
     ``pages`` has the columns ``host`` and ``page``.
     """
-    nodes = pages.mapInPandas(_nodes, "host string, path string, main boolean, named boolean, look long, content long")
-    node = ["host", "path", "main", "named"]
+    node = ["host", "path", "around", "main", "named"]
+    nodes = (pages.where("host <> ''")
+             .mapInPandas(_nodes, "host string, copy long, path string, around string, main boolean, named boolean, look long, content long")
+             .groupBy(*node, "copy").agg(F.min("look").alias("look"), F.min("content").alias("content")))
     # One row per node, kind and value, so that a host with many pages is counted where its pages lie.
     seen = (nodes.select(*node, F.explode(F.array(F.struct(F.lit("look").alias("kind"), F.col("look").alias("value")),
                                                   F.struct(F.lit("content").alias("kind"), F.col("content").alias("value")))).alias("x"))
@@ -181,11 +201,11 @@ def template_branches(pages: DataFrame) -> DataFrame:
     n, pages_of = F.col("n"), F.sum("n")
     entropy = (F.log(pages_of) - F.sum(n * F.log(n)) / pages_of) / F.log(pages_of)
     by_kind = seen.groupBy(*node, "kind").agg(pages_of.alias("pages"), F.when(pages_of > 1, entropy).otherwise(1.0).alias("entropy"))
-    importance = stored(by_kind.groupBy(*node).agg(F.max("pages").alias("pages"), F.max("entropy").alias("importance")), "branches")
-    article = importance.where("main and path rlike '/(article|main)[.][^/]*$'").groupBy("host").agg(F.max("importance").alias("around"))
-    low = (importance.join(article, "host", "left")
-           .where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < LOW) & (F.coalesce("around", F.lit(1.0)) >= 2 * LOW))
-           .where("named or not main"))
+    importance = stored(by_kind.groupBy(*node).agg(F.max("pages").alias("pages"), F.max("entropy").alias("importance"),
+                                                   F.max(F.when(F.col("kind") == "content", F.col("entropy"))).alias("variety")), "branches")
+    varied = importance.where((F.col("path") == F.col("around")) & (F.col("variety") >= 2 * LOW)).select("host", "around")
+    low = (importance.where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < LOW)).where("named or not main")
+           .join(varied, ["host", "around"], "left_semi"))
     return low.groupBy("host").agg(F.collect_set("path").alias("template"))
 
 

@@ -186,6 +186,17 @@ def test_main_text_without_furniture(spark):
     assert [got[10 + i][0] for i in range(8)] == [f"Story {i}" for i in range(8)]  # the repeated site name is template
 
 
+def test_copies_of_a_page_do_not_make_articles_template(spark):
+    page = '<html><body><div class="top">Site name</div><div class="text"><p>{}</p></div></body></html>'
+    urls = ["http://copies/{}", "http://mostly/{}", None, "no-host/{}"]  # sites made up for the test
+    rows = [(100 * k + i, url and url.format(i), page.format("Same story" if k == 0 or i < 90 else f"Story {i}"))
+            for k, url in enumerate(urls) for i in range(100)]
+    got = {r.page_id: r.text for r in site_style.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {got[i] for i in range(100)} == {"Site name\nSame story"}
+    assert [got[100 + i] for i in range(88, 100)] == ["Same story"] * 2 + [f"Story {i}" for i in range(90, 100)]
+    assert all(got[100 * k + 95] == "Site name\nStory 95" for k in (2, 3))
+
+
 def jaccard_links(texts):
     grams = []
     for t in texts:

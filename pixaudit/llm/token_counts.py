@@ -62,13 +62,16 @@ def chunks(text: str, chunk_chars: int, overlap: int, pairs: set[str], plain) ->
 
 
 def own_tokens(processor, chunk: str, first: int, last: int) -> int:
-    """Tokens of ``chunk`` between the bytes ``first`` and ``last``, both token boundaries."""
+    """Tokens of ``chunk`` that begin between the bytes ``first`` and ``last``, both token boundaries.
+
+    A character outside the vocabulary is several tokens, of which all but the
+    last have no width and stand at its first byte.
+    """
     pieces = processor.encode(chunk, return_type="proto").pieces
     total = len(chunk.encode())
-    inside = [(p.begin, p.end) for p in pieces if p.end > first and p.begin < last or first == 0 == p.end]
-    if inside and (inside[0][0] < first or inside[-1][1] > last and last < total):
+    if any(p.begin < cut < p.end for p in pieces for cut in (first, last)):
         raise ValueError("neighbouring chunks share no token boundary where one was proven")
-    return len(inside)
+    return sum(first <= p.begin and (p.begin < last or last == total) for p in pieces)
 
 
 def count_tokens(df: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text",

@@ -67,6 +67,17 @@ def test_token_counts_match_the_library_however_long_texts_are_cut(spark, chunk,
     assert got == {i: (len((t or "").encode()), len(library.encode(t or ""))) for i, t in enumerate(ODD_TEXTS)}
 
 
+@pytest.mark.parametrize("chunk,overlap", [(50_000, 256), (100, 4)])
+def test_token_counts_of_long_texts_outside_the_vocabulary(spark, chunk, overlap):
+    import sentencepiece
+
+    path = tokenizer_file("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = ["ሀለሐመሠ" * 12_000, "ሀለ ሐመሠ " * 9_000, "日𠮷龘語" * 15_000, "\U0001f9ff\U0001fae0 a" * 15_000]
+    got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(table(spark, texts), path, chunk_chars=chunk, overlap_chars=overlap).collect()}
+    assert got == {i: len(library.encode(t)) for i, t in enumerate(texts)}
+
+
 def test_quality_separates_held_out_documents(spark):
     good = [prose(40 + i, i) + "." for i in range(60)]
     bad = [t.replace(" ", " ### ") for t in good[:20]]

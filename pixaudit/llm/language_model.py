@@ -35,7 +35,6 @@ END = np.uint64(1) << np.uint64(63)  # the end token's key; words have this bit
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BLOCK_TOKENS = 400_000
 BUCKET_KEYS = 500_000  # keys that one counting task gets from all blocks together
-FITTING_BLOCKS = 80  # the mixture weights are fitted on about this many blocks, chosen by a hash
 STEPS = 20  # steps per decade in which probabilities are tallied for the fit
 CONTEXTS = 32  # context-frequency buckets, one per power of two
 
@@ -221,16 +220,15 @@ def score(documents: DataFrame, is_training: Column, id_col: str = "doc_id", tex
                             word_keys(F.col(text_col)).alias("words"))
     blocks = stored(rows.mapInPandas(_blocks, "block long, ids array<long>, train array<boolean>, lengths array<long>, "
                                               "keys binary, codes binary"), "blocks")
-    n_blocks, asked = blocks.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("codes") / 4), F.lit(0))).first()
+    asked = blocks.agg(F.coalesce(F.sum(F.octet_length("codes") / 4), F.lit(0))).first()[0]
     buckets = 1 + int(asked) // BUCKET_KEYS
     questions = blocks.mapInPandas(_questions(buckets), "bucket long, block long, keys binary, counts binary")
     answers = stored(questions.groupBy("bucket").applyInPandas(
         _answers(buckets), "block long, bucket long, totals binary, types long, tokens long"), "totals")
     types, tokens = answers.agg(F.coalesce(F.sum("types"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
 
-    chosen = F.pmod(F.xxhash64("block"), F.lit(1 + n_blocks // FITTING_BLOCKS)) == 0
-    tally = (blocks.where(chosen).withColumn("all_tokens", F.lit(tokens)).groupBy("block")
-             .cogroup(answers.where(chosen).select("block", "bucket", "totals").groupBy("block"))
+    tally = (blocks.withColumn("all_tokens", F.lit(tokens)).groupBy("block")
+             .cogroup(answers.select("block", "bucket", "totals").groupBy("block"))
              .applyInPandas(_tally(buckets), "context long, bigram long, unigram long, n long")
              .groupBy("context", "bigram", "unigram").agg(F.sum("n").alias("n")).toPandas())
     weights = mixture_weights(tally, 1 / (types + 1))

@@ -155,6 +155,14 @@ def test_likelihood_base_counts_and_held_out_gain(spark):
     assert language_model.score(docs.where("false"), train).count() == 0
 
 
+def test_mixture_weights_are_fitted_on_all_training_words(spark, monkeypatch):
+    tallied = []
+    fit = language_model.mixture_weights
+    monkeypatch.setattr(language_model, "mixture_weights", lambda tally, *args: tallied.append(tally["n"].sum()) or fit(tally, *args))
+    docs = spark.range(0, 170, 1, 170).select(F.col("id").alias("doc_id"), F.lit("ba ko mi").alias("text"))  # a block each
+    assert language_model.score(docs, F.lit(True)).first().train_tokens == tallied[0] == 4 * 170
+
+
 def test_mixture_weights_are_shares():
     import pandas as pd
 

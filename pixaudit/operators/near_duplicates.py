@@ -19,6 +19,11 @@ there are no false pairs; recall is high but not guaranteed.
   out in turn and the exact pixels around each are hashed: images that differ
   inside one window only share that key.  Flat images do not pile up on it
   unless they are equal around the window.
+* Larger edits, up to about three quarters of the image's side, leave one
+  horizontal and one vertical edge of the image as they were.  The exact pixels
+  of each such pair of edges are hashed too.  Scans often share dark edges, so
+  these keys are split by how much brighter one half of the image is than the
+  other: like the mean, that differs by at most ``d`` within a near pair.
 * Band on brightness: a mean absolute difference of at most ``d`` bounds the
   difference of the image means by ``d``, so candidates must also share a
   mean cell of width ``2d`` or sit in the neighbouring one.
@@ -61,7 +66,32 @@ def surroundings(imgs: np.ndarray) -> np.ndarray:
     return out
 
 
-def _signature_udf(grid: int, projections: int, tables: int, width: float, seed: int):
+def edge_keys(imgs: np.ndarray, band: float) -> tuple[np.ndarray, np.ndarray]:
+    """Per (n, h, w) image, a key for each corner's two edges, and the keys that its near copies may have there.
+
+    ``band`` is at least twice the largest mean absolute difference of a near pair.
+    """
+    n, h, w = imgs.shape
+    total = lambda x: x.sum(axis=(1, 2), dtype=np.int64)
+    halves = np.stack([total(imgs[:, :h // 2]) - total(imgs[:, h // 2:]), total(imgs[:, :, :w // 2]) - total(imgs[:, :, w // 2:])], axis=1)
+    place = halves / (h * w) / band
+    cells = np.floor(place).astype(np.int64)
+    nearer = np.where(place - cells < 0.5, -1, 1)  # the neighbouring cell that a near copy can be in
+    high, wide = max(1, h // 9), max(1, w // 9)
+    own, near = [], []
+    for k in range(4):
+        turned = imgs[:, ::1 - 2 * (k // 2), ::1 - 2 * (k % 2)]
+        edges = np.hstack([turned[:, :high].reshape(n, -1), turned[:, high:, :wide].reshape(n, -1)])
+        hashes = np.array([int.from_bytes(hashlib.blake2b(e.tobytes(), digest_size=8, salt=bytes([16 + k])).digest(), "little")
+                           for e in edges], np.uint64)
+        for i, j in ((0, 0), (0, 1), (1, 0), (1, 1)):
+            cell = (cells + nearer * [i, j]).astype(np.uint64)
+            near.append(hashes + cell[:, 0] * np.uint64(0x9E3779B97F4A7C15) + cell[:, 1] * np.uint64(0xC2B2AE3D27D4EB4F))
+        own.append(near[-4])
+    return np.stack(own, axis=1).view(np.int64), np.stack(near, axis=1).view(np.int64)
+
+
+def _signature_udf(grid: int, projections: int, tables: int, width: float, seed: int, band: float):
     rng = np.random.default_rng(seed)
     dims = grid * grid
     planes = rng.normal(size=(dims, tables * projections))
@@ -69,17 +99,19 @@ def _signature_udf(grid: int, projections: int, tables: int, width: float, seed:
     mix = rng.integers(1, 2 ** 61, size=projections, dtype=np.int64).astype(np.uint64) | np.uint64(1)
 
     @F.pandas_udf(T.StructType([T.StructField("mean", T.DoubleType()),
-                                T.StructField("keys", T.ArrayType(T.LongType()))]))
+                                T.StructField("keys", T.ArrayType(T.LongType())),
+                                T.StructField("near_keys", T.ArrayType(T.LongType()))]))
     def signature(raw: pd.Series, height: pd.Series, width_: pd.Series) -> pd.DataFrame:
         raw, height, width_ = raw.reset_index(drop=True), height.reset_index(drop=True), width_.reset_index(drop=True)
         means = np.zeros(len(raw))
         keys: list = [None] * len(raw)
+        near_keys: list = [None] * len(raw)
         shapes = pd.DataFrame({"h": height, "w": width_})
         for (h, w), idx in shapes.groupby(["h", "w"]).groups.items():
             pos = np.asarray(idx)
             imgs = np.frombuffer(b"".join(bytes(raw[p]) for p in pos), dtype=np.uint8)
             imgs = imgs.reshape(len(pos), int(h), int(w))
-            around = surroundings(imgs)
+            around, (own, near) = surroundings(imgs), edge_keys(imgs, band)
             imgs = imgs.astype(np.float64)
             m, v = block_descriptors(imgs, grid)
             if v.shape[1] < dims:
@@ -89,9 +121,10 @@ def _signature_udf(grid: int, projections: int, tables: int, width: float, seed:
             with np.errstate(over="ignore"):
                 folded = (cells * mix).sum(axis=2) ^ (np.arange(tables, dtype=np.uint64) << np.uint64(56))
             means[pos] = m
-            for row, p in zip(np.hstack([folded.view(np.int64), around]), pos):
-                keys[p] = row.tolist()
-        return pd.DataFrame({"mean": means, "keys": keys})
+            shared = np.hstack([folded.view(np.int64), around])
+            for p, row, row_near in zip(pos, np.hstack([shared, own]), np.hstack([shared, near])):
+                keys[p], near_keys[p] = row.tolist(), row_near.tolist()
+        return pd.DataFrame({"mean": means, "keys": keys, "near_keys": near_keys})
 
     return signature
 
@@ -121,13 +154,13 @@ def near_duplicate_pairs(meta: DataFrame, records: DataFrame, d: float = 4.0, gr
     contents = elig.groupBy("pixel_sha1", "height", "width").agg(F.min("record_id").alias("rep"))
     pixels = records.select(F.col("record_id").alias("rep"), "raw").join(contents, "rep") \
         .dropDuplicates(["pixel_sha1", "height", "width"])
-    sig = pixels.select("pixel_sha1", "height", "width",
-                        _signature_udf(grid, projections, tables, width, seed)("raw", "height", "width").alias("s"))
     band = 2.0 * max(d, 0.5)
-    keyed = sig.select("pixel_sha1", "height", "width", F.explode("s.keys").alias("key"),
-                       F.floor(F.col("s.mean") / band).alias("cell"))
-    right = keyed.select(F.col("pixel_sha1").alias("sha_b"), "height", "width", "key",
-                         F.explode(F.array((F.col("cell") - 1), F.col("cell"), F.col("cell") + 1)).alias("cell"))
+    sig = pixels.select("pixel_sha1", "height", "width",
+                        _signature_udf(grid, projections, tables, width, seed, band)("raw", "height", "width").alias("s"))
+    cell = F.floor(F.col("s.mean") / band)
+    keyed = sig.select("pixel_sha1", "height", "width", F.explode("s.keys").alias("key"), cell.alias("cell"))
+    right = sig.select(F.col("pixel_sha1").alias("sha_b"), "height", "width", F.explode("s.near_keys").alias("key"), cell.alias("cell")) \
+        .withColumn("cell", F.explode(F.array((F.col("cell") - 1), F.col("cell"), F.col("cell") + 1)))
     cand = keyed.join(right, ["height", "width", "key", "cell"]).where(F.col("pixel_sha1") < F.col("sha_b")) \
         .select(F.col("pixel_sha1").alias("sha_a"), "sha_b", "height", "width").distinct()
     raw_a = pixels.select(F.col("pixel_sha1").alias("sha_a"), "height", "width", F.col("raw").alias("raw_a"))

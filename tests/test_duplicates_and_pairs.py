@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from pixaudit.operators.duplicates import lookup_pixels, verify_duplicates
-from pixaudit.operators.near_duplicates import near_duplicate_pairs
+from pixaudit.operators.near_duplicates import edge_keys, near_duplicate_pairs
 from pixaudit.plans.inputs import metadata, records
 
 
@@ -64,3 +64,33 @@ def test_near_pairs_with_a_changed_patch_are_found(spark):
                          F.lit(28).alias("width"), F.sha1("raw").alias("pixel_sha1"))
     found = {(r.record_id_a, r.record_id_b) for r in near_duplicate_pairs(meta, images).collect()}
     assert found == {(2 * i, 2 * i + 1) for i in range(60)}
+
+
+def brightened(image, size, y, x):
+    """``image`` with a brighter patch, 3.6 grey levels away from it on average."""
+    edited = image.copy()
+    edited[y:y + size, x:x + size] += round(3.6 * image.size / size ** 2)
+    return edited
+
+
+def test_near_pairs_with_a_large_changed_patch_are_found(spark):
+    rng = np.random.default_rng(4)  # images made up for the test
+    rows = []
+    for size in (10, 12, 14, 16):
+        for y in range(29 - size):
+            image = rng.integers(90, 160, (28, 28)).astype(np.uint8)
+            edited = brightened(image, size, y, 5 * y % (29 - size))
+            rows += [(len(rows), bytearray(image.tobytes())), (len(rows) + 1, bytearray(edited.tobytes()))]
+    images = spark.createDataFrame(rows, "record_id long, raw binary")
+    meta = images.select("record_id", F.lit("uint8").alias("dtype"), F.lit(1).alias("channels"), F.lit(28).alias("height"),
+                         F.lit(28).alias("width"), F.sha1("raw").alias("pixel_sha1"))
+    found = {(r.record_id_a, r.record_id_b) for r in near_duplicate_pairs(meta, images).collect()}
+    assert found == {(i, i + 1) for i in range(0, len(rows), 2)}
+
+
+def test_large_patches_at_all_places_leave_a_shared_key():
+    image = np.random.default_rng(5).integers(90, 160, (28, 28)).astype(np.uint8)
+    for size in (10, 12, 14, 16, 22):
+        edited = np.stack([brightened(image, size, y, x) for y in range(29 - size) for x in range(29 - size)])
+        own, near = edge_keys(image[None], 8.0)[0][0], edge_keys(edited, 8.0)[1]
+        assert np.isin(near, own).any(axis=1).all()

@@ -260,6 +260,15 @@ def test_bands_reach_the_wanted_recall():
         assert bands * rows <= near_join.HASHES and 1 - (1 - threshold ** rows) ** bands >= 0.99
 
 
+def test_repeated_rows_stay_once_among_near_copies(spark):
+    import corpus_pipeline
+
+    a, b, c = (prose(60, 50 + i) for i in range(3))
+    docs = spark.createDataFrame([(0, a), (0, a), (1, a), (2, b), (2, b), (3, c)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(0, a), (2, b), (3, c)]
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, small):
     import corpus_pipeline
 

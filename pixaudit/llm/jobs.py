@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixaudit.llm import (bpe, decontaminate, language_model, maxscore, near_join, quality, site_style, token_counts,
-                          toxicity, url_filter)
+from pixaudit.llm import (best_position, bpe, decontaminate, language_model, maxscore, near_join, quality, setsketch,
+                          site_style, token_counts, toxicity, url_filter)
 from pixaudit.llm.frames import tokenizer_file
 from pixaudit.sources.tables import read_table
 
@@ -88,3 +88,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group and number of near copies of every document."""
     return near_join.join(_documents(spark, data_dir))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hang together over shared word 4-grams, and which one of each component to keep."""
+    return setsketch.components(_documents(spark, data_dir))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that lexically match each benchmark item best."""
+    return best_position.search(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))

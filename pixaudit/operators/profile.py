@@ -56,8 +56,13 @@ def build_metadata(records: DataFrame, keep: list[str] | None = None) -> DataFra
     source file, position in the archive and record id, so ids stay unique
     across archives.  ``keep`` names extra record columns to carry along.
     """
-    extra = [c for c in (keep if keep is not None else RECORD_CONTEXT) if c in records.columns]
-    profiled = profile_records(records).dropDuplicates(["record_id"])
+    return number_images(profile_records(records), keep)
+
+
+def number_images(profiled: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The image metadata table from profiled records (:func:`profile_records`)."""
+    extra = [c for c in (keep if keep is not None else RECORD_CONTEXT) if c in profiled.columns]
+    profiled = profiled.dropDuplicates(["record_id"])
     ranked = rank_within(profiled.withColumnRenamed("split_index", "archive_index"), "split",
                          ["source_file", "archive_index", "record_id"], "split_index")
     return ranked.select(

@@ -94,7 +94,7 @@ def build_validate_export(spark: SparkSession, data_dir: str, out_dir: str | Non
     build_metadata(images, keep=[]).write.mode("overwrite").partitionBy("split").parquet(meta_path)
     meta = spark.read.parquet(meta_path)
 
-    dims = A.check_dimensions(archive_manifest(archives).where(F.col("archive_problem").isNull()), shape)
+    dims = A.check_dimensions(archive_manifest(archives, values=False).where(F.col("archive_problem").isNull()), shape)
     results = checks.quality_check_suite(meta, expected, shape, dimensions=dims)
     results_path = os.path.join(out_dir, "validation_results")
     results.write.mode("overwrite").parquet(results_path)

@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from pixaudit.session import checkpoint_root
 
@@ -71,12 +72,12 @@ def code_digest(modules: list[str]) -> str:
 
 
 def stored_table(spark: SparkSession, name: str, inputs: list[str],
-                 build: Callable[[], DataFrame], code: list[str] | None = None) -> DataFrame:
+                 build: Callable[[], DataFrame], code: list[str] | None = None, partition: str | None = None) -> DataFrame:
     """Read table ``name`` derived from ``inputs``, building and storing it first if needed.
 
     The key covers the input files and, through ``code``, the modules that
     compute the table, so neither changed data nor changed code reads a stale
-    copy.
+    copy.  ``partition`` names a text column that the files are laid out by.
     """
     root = checkpoint_root(spark)
     key = fingerprint(spark, inputs) + (f"-{code_digest(code)}" if code else "")
@@ -84,9 +85,13 @@ def stored_table(spark: SparkSession, name: str, inputs: list[str],
     fs, fpath, jvm = _hadoop_fs(spark, final)
     if not fs.exists(jvm.org.apache.hadoop.fs.Path(final + "/_SUCCESS")):
         staging = os.path.join(root, "pixaudit", "staging", f"{name}-{uuid.uuid4().hex}")
-        build().write.mode("overwrite").parquet(staging)
+        build().write.mode("overwrite").partitionBy(*([partition] if partition else [])).parquet(staging)
         fs.mkdirs(fpath.getParent())
         if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), fpath):
             if not fs.exists(jvm.org.apache.hadoop.fs.Path(final + "/_SUCCESS")):
                 raise RuntimeError(f"could not store derived table {name} at {final}")
-    return spark.read.parquet(final)
+    found = spark.read.parquet(final)
+    if partition:  # folder names like 01 are text, not numbers
+        types = T.StructType([T.StructField(f.name, T.StringType()) if f.name == partition else f for f in found.schema])
+        found = spark.read.schema(types).parquet(final)
+    return found

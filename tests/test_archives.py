@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pixaudit.plans import build, ingest
 from pixaudit.operators import archives as A
-from pixaudit.sources.archives import archive_manifest, decode_archives, read_archive_files
+from pixaudit.sources.archives import archive_manifest, decode_archives, list_archive_files, read_archive_files
 
 
 def npz_bytes(**arrays) -> bytes:
@@ -164,3 +164,41 @@ def test_zip_member_without_npy_header_is_reported(spark, tmp_path):
     (tmp_path / "x.npz").write_bytes(buf.getvalue())
     man = archive_manifest(read_archive_files(spark, str(tmp_path))).collect()
     assert all(r["error"] for r in man) and all(r["archive_problem"] for r in man)
+
+
+@pytest.mark.parametrize("save", [np.savez, np.savez_compressed])
+def test_archives_read_in_place_give_the_same_images_in_small_pieces(spark, tmp_path, save):
+    rng = np.random.default_rng(3)
+    arrays = {"train_images": rng.integers(0, 255, (50, 28, 28), np.uint8), "train_labels": np.arange(50) % 2,
+              "val_images": np.asfortranarray(rng.normal(size=(7, 8, 9, 2)).astype(np.float32)), "val_labels": np.arange(7)[:, None],
+              "test_images": np.zeros((0, 28, 28), np.uint8), "test_labels": np.zeros(0, np.int64)}
+    save(tmp_path / "a b%20c.npz", **arrays)
+    (tmp_path / "cut.npz").write_bytes((tmp_path / "a b%20c.npz").read_bytes()[:-30])
+    whole = decode_archives(read_archive_files(spark, str(tmp_path)))
+    pieces = decode_archives(list_archive_files(spark, str(tmp_path)), piece_bytes=10 * 784)
+    assert pieces.rdd.getNumPartitions() > 4
+    kept = ["path", "source_file", "split", "split_index", "label", "height", "width", "channels", "dtype", "raw", "reject_reason"]
+    key = lambda r: (r["path"], r["split"] or "", r["split_index"] or 0)
+    assert sorted(whole.select(kept).collect(), key=key) == sorted(pieces.select(kept).collect(), key=key)
+    assert pieces.where("split = 'train'").count() == 50
+
+
+def test_manifest_of_files_reads_headers_only(spark, tmp_path):
+    """An archive whose pixel data is missing from the disk still lists its arrays."""
+    np.savez(tmp_path / "big.npz", train_images=np.ones((40, 28, 28), np.uint8), train_labels=np.zeros(40, np.uint8))
+    blob = bytearray((tmp_path / "big.npz").read_bytes())
+    blob[1_000:20_000] = bytes(19_000)  # pixels wiped out for the test; headers and directory stay
+    (tmp_path / "big.npz").write_bytes(blob)
+    files = list_archive_files(spark, str(tmp_path))
+    assert {(r["key"], tuple(r["shape"]), r["error"]) for r in archive_manifest(files, values=False).collect()} == {
+        ("train_images", (40, 28, 28), None), ("train_labels", (40,), None)}
+    decoded = decode_archives(files, piece_bytes=784).cache()
+    assert A.ingest_images(decoded).count() == 0
+    assert [r["source_file"] for r in A.rejected_archives(decoded).collect()] == ["big.npz"]
+
+
+def test_checksums_of_files_read_in_place(spark, archive_dir, archives):
+    from pixaudit.sources.archives import content_md5
+
+    files = list_archive_files(spark, archive_dir[0])
+    assert dict(files.select("path", content_md5(files)).collect()) == dict(archives.select("path", content_md5(archives)).collect())

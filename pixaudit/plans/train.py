@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pixaudit.functions.numeric import round_half_away
 from pixaudit.functions.positions import rank_within
 from pixaudit.functions.times import utc_date
-from pixaudit.operators import metrics, model
+from pixaudit.operators import metrics, model, unseen_sites
 from pixaudit.operators.feed import UNKNOWN_SITE, valid_deliveries
+from pixaudit.operators.intervals import METRICS, metric_intervals
 from pixaudit.operators.sites import site_key
 from pixaudit.plans.inputs import metadata, records
 from pixaudit.session import run_dir
@@ -148,11 +149,35 @@ def _scored_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float]:
     table = _stored_model(spark, data_dir)
     score, threshold = model.stored_score(table, F.col("raw"))
     images = model.eligible_images(records(spark, data_dir)).where(F.col("split") == "test")
-    return images.select("record_id", "label", "site_code", "device_id", "acquired_at", F.round(score, 12).alias("score"),
+    return images.select("record_id", "label", "site_code", "device_id", "patient_ref", "acquired_at", F.round(score, 12).alias("score"),
                          model.border_share(table, F.col("raw")).alias("border_share")) \
         .dropDuplicates(["record_id"]), round(threshold, 12)
 
 
+def test_metric_intervals(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """The baseline's test metrics with 95 % confidence intervals over patients.
+
+    Images of one patient are drawn together; an image without a patient is a
+    unit of its own.
+    """
+    scored, threshold = _scored_test(spark, data_dir)
+    unit = F.when(F.col("patient_ref").isNotNull(), F.struct(F.col("patient_ref"), F.lit(None).cast("long").alias("record"))) \
+        .otherwise(F.struct(F.lit(None).cast("string").alias("patient_ref"), F.col("record_id").alias("record")))
+    path = run_dir(spark, "scored_test_images")
+    scored.select("label", "score", F.to_json(unit).alias("unit"), F.lit("test").alias("split")).write.parquet(path)
+    scored = spark.read.parquet(path)
+    found = metrics.evaluate_predictions(scored, threshold).first()
+    n_units = scored.select("unit").distinct().count()
+    intervals = metric_intervals(scored, threshold, seed)
+    rows = [(m, found and found[m], *(intervals[m] if found and found[m] is not None else (None, None)), n_units) for m in METRICS]
+    return spark.createDataFrame(rows, "metric string, value double, ci_low double, ci_high double, n_units long")
+
+
+def unseen_site_evaluation(spark: SparkSession, data_dir: str, c: float = 0.01) -> DataFrame:
+    """Each site's test AUC of the baseline fitted without that site, beside that of one fitted on all sites."""
+    return unseen_sites.evaluate_unseen_sites(records(spark, data_dir), c)
+
+
 def subgroup_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's test metrics over all images and per site, scanner and quarter of acquisition."""
     scored, threshold = _scored_test(spark, data_dir)

@@ -22,11 +22,14 @@ word.  NULL counts as the empty text.  Bigrams are told apart by 48-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pixaudit.llm.frames import stored, text_batches
 from pixaudit.llm.url_filter import LOWER, UPPER
@@ -36,6 +39,8 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 BLOCK_TOKENS = 400_000
 BUCKET_KEYS = 500_000  # keys that one counting task gets from all blocks together
 STEPS = 20  # steps per decade in which probabilities are tallied for the fit
+BUCKETS_PER_TASK, BLOCKS_PER_TASK = 4, 6
+TALLY = ["context", "bigram", "unigram", "n"]
 CONTEXTS = 32  # context-frequency buckets, one per power of two
 
 
@@ -144,12 +149,12 @@ def _totals(answers: pd.DataFrame) -> np.ndarray:
     return np.concatenate([unpack(t) for t in answers.sort_values("bucket")["totals"]]).astype(np.int64)
 
 
-def _tally(buckets: int):
-    """Held-out probabilities of the training documents of a block, each without its own counts."""
+def _joined(buckets: int, all_tokens: int):
+    """The block with the totals it asked for, and a tally of held-out probabilities.
+
+    The tally covers the words of the block's training documents, each without its own counts.
+    """
     def run(own: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        columns = ["context", "bigram", "unigram", "n"]
-        if not len(own) or not len(answers):
-            return pd.DataFrame({c: pd.Series(dtype="int64") for c in columns})
         row = next(own.itertuples(index=False))
         block, totals = Block(row, buckets), _totals(answers)
         document = np.repeat(np.arange(len(block.lengths)), block.lengths)
@@ -165,9 +170,10 @@ def _tally(buckets: int):
         steps = lambda p: np.where(p > 0, np.round(STEPS * np.log10(np.maximum(p, 1e-300))), 1).astype(np.int64)
         # The context's occurrences before the word's own document are as many as its continuations there.
         bigram = steps(np.minimum(1, np.maximum(pair, 0) / np.maximum(context, 1)))
-        unigram = steps(np.maximum(word, 0) / max(1, int(row.all_tokens)))
+        unigram = steps(np.maximum(word, 0) / max(1, all_tokens))
         tallied = pd.DataFrame({"context": _context(np.maximum(context, 0)), "bigram": bigram, "unigram": unigram})[train]
-        return tallied.groupby(columns[:3]).size().reset_index(name="n")[columns].astype("int64")
+        tallied = tallied.groupby(TALLY[:3]).size().reset_index(name="n")
+        return own.assign(totals=[pack(totals)], **{c: [tallied[c].to_numpy(np.int64)] for c in TALLY})
 
     return run
 
@@ -194,17 +200,20 @@ def mixture_weights(tally: pd.DataFrame, uniform: float, rounds: int = 100) -> n
 
 
 def _score(buckets: int, weights: np.ndarray, tokens: int, types: int):
-    def run(own: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        row = next(own.itertuples(index=False))
-        block, totals = Block(row, buckets), _totals(answers)
-        word, context, pair = totals[block.word], totals[block.context], totals[block.pair]
-        w = weights[_context(context)]
-        p = w[:, 0] * pair / np.maximum(context, 1) + w[:, 1] * word / max(1, tokens) + w[:, 2] / (types + 1)
-        base = np.log10((word + 0.1) / (tokens + 0.1 * (types + 1)))
-        per_text = lambda x: np.add.reduceat(x, block.starts)
-        return pd.DataFrame({"id": row.ids, "held_out": ~np.asarray(row.train, bool), "n_tokens": block.lengths,
-                             "n_known": per_text((word > 0).astype(np.int64)), "train_tokens": tokens,
-                             "base_score": per_text(base), "score": per_text(np.log10(p))})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):  # one block at a time, since a batch may hold many
+                row = SimpleNamespace(**{name: batch.column(name)[i].as_py() for name in batch.schema.names})
+                block, totals = Block(row, buckets), unpack(row.totals).astype(np.int64)
+                word, context, pair = totals[block.word], totals[block.context], totals[block.pair]
+                w = weights[_context(context)]
+                p = w[:, 0] * pair / np.maximum(context, 1) + w[:, 1] * word / max(1, tokens) + w[:, 2] / (types + 1)
+                base = np.log10((word + 0.1) / (tokens + 0.1 * (types + 1)))
+                per_text = lambda x: np.add.reduceat(x, block.starts)
+                yield pa.RecordBatch.from_pydict({
+                    "id": pa.array(row.ids, pa.int64()), "held_out": ~np.asarray(row.train, bool), "n_tokens": block.lengths,
+                    "n_known": per_text((word > 0).astype(np.int64)), "train_tokens": np.full(len(block.lengths), tokens),
+                    "base_score": per_text(base), "score": per_text(np.log10(p))})
 
     return run
 
@@ -220,18 +229,21 @@ def score(documents: DataFrame, is_training: Column, id_col: str = "doc_id", tex
                             word_keys(F.col(text_col)).alias("words"))
     blocks = stored(rows.mapInPandas(_blocks, "block long, ids array<long>, train array<boolean>, lengths array<long>, "
                                               "keys binary, codes binary"), "blocks")
-    asked = blocks.agg(F.coalesce(F.sum(F.octet_length("codes") / 4), F.lit(0))).first()[0]
+    asked, n_blocks = blocks.agg(F.coalesce(F.sum(F.octet_length("codes") / 4), F.lit(0)), F.count("*")).first()
     buckets = 1 + int(asked) // BUCKET_KEYS
     questions = blocks.mapInPandas(_questions(buckets), "bucket long, block long, keys binary, counts binary")
-    answers = stored(questions.groupBy("bucket").applyInPandas(
+    answers = stored(questions.repartition(1 + buckets // BUCKETS_PER_TASK, "bucket").groupBy("bucket").applyInPandas(
         _answers(buckets), "block long, bucket long, totals binary, types long, tokens long"), "totals")
     types, tokens = answers.agg(F.coalesce(F.sum("types"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
 
-    tally = (blocks.withColumn("all_tokens", F.lit(tokens)).groupBy("block")
-             .cogroup(answers.select("block", "bucket", "totals").groupBy("block"))
-             .applyInPandas(_tally(buckets), "context long, bigram long, unigram long, n long")
-             .groupBy("context", "bigram", "unigram").agg(F.sum("n").alias("n")).toPandas())
+    # Blocks and totals meet once; both the fit and the scores read what is written here.
+    by_block = lambda df: df.repartition(1 + n_blocks // BLOCKS_PER_TASK, "block").groupBy("block")
+    schema = T.StructType([*blocks.schema, T.StructField("totals", T.BinaryType()),
+                           *(T.StructField(c, T.ArrayType(T.LongType())) for c in TALLY)])
+    joined = stored(by_block(blocks).cogroup(by_block(answers.select("block", "bucket", "totals")))
+                    .applyInPandas(_joined(buckets, tokens), schema), "counted-blocks")
+    tally = (joined.select(F.inline(F.arrays_zip(*TALLY))).groupBy(*TALLY[:3]).agg(F.sum("n").alias("n")).toPandas())
     weights = mixture_weights(tally, 1 / (types + 1))
     kind = ("id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
-    return (blocks.groupBy("block").cogroup(answers.select("block", "bucket", "totals").groupBy("block"))
-            .applyInPandas(_score(buckets, weights, tokens, types), kind).withColumnRenamed("id", id_col))
+    return (joined.select("ids", "train", "lengths", "keys", "codes", "totals")
+            .mapInArrow(_score(buckets, weights, tokens, types), kind).withColumnRenamed("id", id_col))

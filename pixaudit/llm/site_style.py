@@ -4,7 +4,8 @@ The pages of a host are merged into one tree: elements on the same path of tag
 names, classes and ids are one node.  A node whose look (the order of its
 child elements) and content hardly vary over the host's pages is template and
 carries little importance; a node that differs from page to page is content.
-Importance is the larger of the two normalised entropies.  Pages of a host
+Importance is the larger of the two normalised entropies, which one imagined
+page of its own kind keeps high where a host has few pages.  Pages of a host
 with the same text in the same places are one page here, however often they
 are stored, and a branch is template only where the text around it varies: on
 pages without an article that is the body.  Pages without a host have no site
@@ -38,8 +39,9 @@ from pyspark.sql import functions as F
 from pixaudit.llm.frames import stored, text_batches
 from pixaudit.llm.url_filter import url_host
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)""", re.S)
-ATTRIBUTE = re.compile(r"""(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# A quote opens a value only after an equals sign; anywhere else it is a character like others.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*)|[^>])*+)(?:>|\Z)""", re.S)
+ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not markup.
@@ -59,8 +61,8 @@ NOISE_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrum
                         "contentinfo cookie cookies disqus footer form header menu nav navbar navigation newsletter notice "
                         "popup promo related search share sharing sidebar social sponsor sponsored subscribe toolbar "
                         "widget".split())
-MIN_PAGES = 5  # pages of a host from which on repetition means template
-LOW = 0.2  # importance under which a branch is template
+IN_ARTICLE = NOISE_WORDS - {"header"}  # an article has a header of its own
+LOW = 0.26  # importance under which a branch is template
 SPACE = re.compile(r"\s+")
 
 
@@ -79,14 +81,26 @@ class Element:
 def _is_noise(tag: str, names: str, in_article: bool) -> bool:
     if tag in NOISE_TAGS or tag == "header" and not in_article:
         return True
-    return tag not in ("html", "body", "article", "main") and not NOISE_WORDS.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+    words = IN_ARTICLE if in_article else NOISE_WORDS
+    return tag not in ("html", "body", "article", "main") and not words.isdisjoint(re.split(r"[^a-z]+", names.lower()))
 
 
 def parse(page: str) -> tuple[list[tuple[str, list[Element]]], list[Element]]:
     """The text blocks of a page, each with the elements around it, and all elements in page order.
 
-    The first element is the page itself.
+    The first element is the page itself.  Class names make furniture of no
+    element that holds the page's only articles.
     """
+    blocks, elements = _parse(page)
+    articles = [e for e in elements if e.tag in ("article", "main")]
+    if articles and all(e.noise for e in articles):
+        holders = frozenset(e.path for e in elements if e.noise and any(a.path.startswith(e.path + "/") for a in articles))
+        blocks, elements = _parse(page, holders)
+    return blocks, elements
+
+
+def _parse(page: str, holders: frozenset[str] = frozenset()) -> tuple[list[tuple[str, list[Element]]], list[Element]]:
+    """As :func:`parse`; the elements on the paths ``holders`` are furniture only by their tag."""
     root = Element("", "", False, False, False, "")
     stack, elements, blocks = [root], [root], []
     parts: list[str] = []
@@ -139,7 +153,8 @@ def parse(page: str) -> tuple[list[tuple[str, list[Element]]], list[Element]]:
         main = parent.main or tag in ("article", "main") or names == "main"
         path = f"{parent.path}/{tag}.{names}"
         around = path if tag in ("html", "body") and not main or main and not parent.main else parent.around
-        element = Element(tag, path, parent.noise or _is_noise(tag, names, parent.main), main, bool(names), around)
+        noise = parent.noise or _is_noise(tag, "" if path in holders else names, parent.main)
+        element = Element(tag, path, noise, main, bool(names), around)
         elements.append(element)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
@@ -198,13 +213,14 @@ def template_branches(pages: DataFrame) -> DataFrame:
     seen = (nodes.select(*node, F.explode(F.array(F.struct(F.lit("look").alias("kind"), F.col("look").alias("value")),
                                                   F.struct(F.lit("content").alias("kind"), F.col("content").alias("value")))).alias("x"))
             .groupBy(*node, "x.kind", "x.value").agg(F.count("*").alias("n")))
-    n, pages_of = F.col("n"), F.sum("n")
+    # One imagined page unlike all others stands for what was not seen, so that few pages are weak evidence.
+    n, pages_of = F.col("n"), F.sum("n") + 1
     entropy = (F.log(pages_of) - F.sum(n * F.log(n)) / pages_of) / F.log(pages_of)
-    by_kind = seen.groupBy(*node, "kind").agg(pages_of.alias("pages"), F.when(pages_of > 1, entropy).otherwise(1.0).alias("entropy"))
-    importance = stored(by_kind.groupBy(*node).agg(F.max("pages").alias("pages"), F.max("entropy").alias("importance"),
+    by_kind = seen.groupBy(*node, "kind").agg(entropy.alias("entropy"))
+    importance = stored(by_kind.groupBy(*node).agg(F.max("entropy").alias("importance"),
                                                    F.max(F.when(F.col("kind") == "content", F.col("entropy"))).alias("variety")), "branches")
     varied = importance.where((F.col("path") == F.col("around")) & (F.col("variety") >= 2 * LOW)).select("host", "around")
-    low = (importance.where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < LOW)).where("named or not main")
+    low = (importance.where(F.col("importance") < LOW).where("named or not main")
            .join(varied, ["host", "around"], "left_semi"))
     return low.groupBy("host").agg(F.collect_set("path").alias("template"))
 

@@ -205,6 +205,23 @@ def test_main_text_without_furniture(spark):
     assert [got[10 + i][0] for i in range(8)] == [f"Story {i}" for i in range(8)]  # the repeated site name is template
 
 
+@pytest.mark.parametrize("page,text", [
+    ('<div class="page no-sidebar"><article><p>One</p></article></div>', "One"),
+    ('<article><div class="entry-header"><h1>Head</h1></div><p>One</p></article>', "Head\nOne"),
+    ("<p title=it's>One</p><p>Two don't</p><p>Three</p>", "One\nTwo don't\nThree"),
+    ('<p class="a"">One</p>', "One"),
+    ('<article><p>One</p></article><div class="comments"><article><p>Reader</p></article></div>', "One"),
+    ('<p title="a > b" id=x>One</p><a href=/x?a="b>Two</a><p id="y">Three</p>', "One\nTwo\nThree"),
+])
+def test_main_text_of_unusual_markup(page, text):
+    assert site_style.main_text(page) == text
+
+
+def test_long_words_in_host_names():
+    long = "donaudampfschifffahrtsgesellschaft"
+    assert url_filter.segment("die" + long, {long: 50, "die": 90}, 1_000) == ["die", long]
+
+
 def test_copies_of_a_page_do_not_make_articles_template(spark):
     page = '<html><body><div class="top">Site name</div><div class="text"><p>{}</p></div></body></html>'
     urls = ["http://copies/{}", "http://mostly/{}", None, "no-host/{}"]  # sites made up for the test

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pixaudit.llm.frames import stored
 
-LONGEST_WORD = 20
+LONGEST_WORD = 63  # letters that a label of a host name can have
 # Words in host names that mark sites without text worth keeping.
 UNWANTED = ("adult", "ads", "bet", "betting", "bingo", "casino", "cheap", "clickbait", "coupon", "crack", "dating", "escort",
             "gambling", "hack", "jackpot", "keygen", "loan", "loans", "lottery", "nude", "payday", "pharma", "pills", "poker",

@@ -106,8 +106,7 @@ def telling_words(rows: DataFrame, size: int) -> list[str]:
     words = F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(r"[\p{L}\p{N}_]+"), F.lit(0)))
     forms = lambda w: F.array(w, *(F.when(F.length(w) > n, F.concat(F.substring(w, 1, n), F.lit("*"))) for n in STEMS))
     each = rows.select("_label", F.explode(F.array_distinct(F.flatten(F.transform(words, forms)))).alias("form"))
-    counts = (each.where("form is not null").groupBy("form").agg(F.count("*").alias("n"), F.sum("_label").alias("hits"))
-              .where("n >= 3"))
+    counts = each.where("form is not null").groupBy("form").agg(F.count("*").alias("n"), F.sum("_label").alias("hits"))
 
     def part(seen: Column, expected: Column) -> Column:
         return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
@@ -122,10 +121,11 @@ def telling_words(rows: DataFrame, size: int) -> list[str]:
 
 def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "toxic", max_rows: int = 20_000, vocabulary_size: int = 300) -> ChainModel:
-    """Fit the chain ``toxic``, ``severe_toxic`` on at most ``max_rows`` labelled documents, chosen by a hash.
+    """Fit the chain ``severe_toxic``, ``toxic`` on at most ``max_rows`` labelled documents, chosen by a hash.
 
     A document labelled toxic counts as severely toxic when it holds at least
-    as many telling toxic forms as the median toxic document.
+    as many telling toxic forms as the median toxic document.  The overall
+    category comes last, so that it sees what the other says.
     """
     chosen = (labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).alias("_label"))
               .orderBy(F.xxhash64(id_col), id_col).limit(max_rows))
@@ -141,10 +141,10 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     x = _matrix(sample["hits"].tolist(), len(vocabulary))
     toxic = sample["_label"].to_numpy() == 1
     if not toxic.any():
-        return fit_chain(x, {"toxic": toxic, "severe_toxic": toxic}, vocabulary)
+        return fit_chain(x, {"severe_toxic": toxic, "toxic": toxic}, vocabulary)
     telling = x[toxic].mean(0) > x[~toxic].mean(0) if (~toxic).any() else np.ones(len(vocabulary), bool)
     amount = x[:, telling].sum(1)
-    return fit_chain(x, {"toxic": toxic, "severe_toxic": toxic & (amount >= np.median(amount[toxic]))}, vocabulary)
+    return fit_chain(x, {"severe_toxic": toxic & (amount >= np.median(amount[toxic])), "toxic": toxic}, vocabulary)
 
 
 def predict(model: ChainModel, text: Column) -> Column:

@@ -27,6 +27,7 @@ from types import SimpleNamespace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,12 +46,12 @@ CONTEXTS = 32  # context-frequency buckets, one per power of two
 
 
 def pack(values: np.ndarray) -> bytes:
-    """64-bit integers byte plane by byte plane, so that small values compress well."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit integers, compressed byte plane by byte plane, so that small values take little room."""
+    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
 def word_keys(text: Column) -> Column:
@@ -69,7 +70,7 @@ def _blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, codes = np.unique(tokens, return_inverse=True)
         return pd.DataFrame({"block": [number], "ids": [rows["id"].to_numpy()], "train": [rows["train"].to_numpy()],
                              "lengths": [rows["words"].map(len).to_numpy() + 1], "keys": [pack(np.diff(keys, prepend=np.uint64(0)))],
-                             "codes": [codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()]})
+                             "codes": [pack(codes)]})
 
     waiting: list[pd.DataFrame] = []
     size = 0
@@ -88,7 +89,7 @@ class Block:
 
     def __init__(self, row, buckets: int):
         words = np.cumsum(unpack(row.keys), dtype=np.uint64)
-        codes = np.ascontiguousarray(np.frombuffer(row.codes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+        codes = unpack(row.codes).astype(np.uint32)
         self.lengths = np.asarray(row.lengths)
         self.starts = np.concatenate([[0], np.cumsum(self.lengths)[:-1]])
         end = np.uint32(np.searchsorted(words, END))
@@ -229,7 +230,7 @@ def score(documents: DataFrame, is_training: Column, id_col: str = "doc_id", tex
                             word_keys(F.col(text_col)).alias("words"))
     blocks = stored(rows.mapInPandas(_blocks, "block long, ids array<long>, train array<boolean>, lengths array<long>, "
                                               "keys binary, codes binary"), "blocks")
-    asked, n_blocks = blocks.agg(F.coalesce(F.sum(F.octet_length("codes") / 4), F.lit(0)), F.count("*")).first()
+    asked, n_blocks = blocks.agg(F.coalesce(F.sum(F.expr("aggregate(lengths, 0L, (a, n) -> a + n)")), F.lit(0)), F.count("*")).first()
     buckets = 1 + int(asked) // BUCKET_KEYS
     questions = blocks.mapInPandas(_questions(buckets), "bucket long, block long, keys binary, counts binary")
     answers = stored(questions.repartition(1 + buckets // BUCKETS_PER_TASK, "bucket").groupBy("bucket").applyInPandas(

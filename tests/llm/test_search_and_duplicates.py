@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,9 +137,8 @@ def vectors(n, seed=0, width=6):
     return [(i, int(rng.integers(3)), [float(x) for x in np.round(centres[i % 4] + rng.normal(size=width) * 0.4, 2)]) for i in range(n)]
 
 
-@pytest.mark.parametrize("stride,anchors_per_cell,block", [(512, 1_000, 16_000), (4, 12, 50)])
-def test_hard_negatives_match_all_pairs(spark, monkeypatch, stride, anchors_per_cell, block):
-    monkeypatch.setattr(hard_negatives, "STRIDE", stride)
+@pytest.mark.parametrize("anchors_per_cell,block", [(1_000, 16_000), (12, 50)])
+def test_hard_negatives_match_all_pairs(spark, monkeypatch, anchors_per_cell, block):
     monkeypatch.setattr(hard_negatives, "ANCHORS_PER_CELL", anchors_per_cell)
     monkeypatch.setattr(hard_negatives, "CANDIDATE_BLOCK", block)
     rows = vectors(300)
@@ -151,6 +151,19 @@ def test_hard_negatives_match_all_pairs(spark, monkeypatch, stride, anchors_per_
     assert sorted(map(tuple, got.collect())) == expected_negatives(usable, lambda i: i % 5 == 0)
 
 
+def test_walks_that_end_early_find_the_same(monkeypatch):
+    rows = vectors(400, seed=3)
+    candidates = pd.DataFrame([(i, l, [math.floor(256 * x) for x in v]) for i, l, v in rows], columns=["id", "label", "v"])
+    anchors = candidates[::40]
+    whole = hard_negatives._positives(5)(anchors, candidates)
+    positives = whole.groupby("anchor_id")[["positive_id", "positive_score"]].apply(lambda g: g.to_dict("records"))
+    asked = anchors.assign(positives=anchors["id"].map(positives))
+    negatives = hard_negatives._negatives(3, 50, 95)(asked, candidates)
+    monkeypatch.setattr(hard_negatives, "STRIDE", 3)
+    assert hard_negatives._positives(5)(anchors, candidates).equals(whole)
+    assert len(negatives) and hard_negatives._negatives(3, 50, 95)(asked, candidates).equals(negatives)
+
+
 def test_hard_negatives_of_an_empty_table_and_of_one_label(spark):
     schema = "vec_id long, label int, embedding array<float>"
     for rows in ([], [(i, 1, [1.0, 0.5]) for i in range(10)]):

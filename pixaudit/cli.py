@@ -4,7 +4,7 @@
     python -m pixaudit.cli validate DATA_DIR OUT_DIR
     python -m pixaudit.cli export   DATA_DIR OUT_DIR
     python -m pixaudit.cli train    DATA_DIR OUT_DIR
-    python -m pixaudit.cli ledger   DATA_DIR OUT_DIR   (next ledger version after merging the feed)
+    python -m pixaudit.cli ledger   DATA_DIR OUT_DIR   (run the stored ledger over the deliveries)
 
 ``build`` and ``validate`` exit with status 1 when a check FAILs (their tables
 are written first); ``export`` has no gate of its own.
@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
         results = spark.read.parquet(os.path.join(args.out_dir, "validation_results"))
         checks.enforce_key(meta, "record_id")
     elif args.command == "ledger":
-        nxt = feed.store_ledger_version(spark, args.data_dir, os.path.join(args.out_dir, "image_ledger"))
+        nxt = feed.ledger_full_run(spark, args.data_dir, os.path.join(args.out_dir, "image_ledger"))
         nxt.groupBy("status").count().show()
         return 0
     elif args.command == "export":

@@ -101,7 +101,7 @@ def site_feed_summary(feed: DataFrame, registry: DataFrame) -> DataFrame:
                             ["site_code", "reason"])
     per = d.groupBy("site_code").agg(F.count("*").alias("n_deliveries"),
                                      F.count_if(F.col("reason").isNotNull()).alias("n_invalid"))
-    reg = registry.select("site_code", F.trim("site_name").alias("site_name"), "active")
+    reg = registry.select("site_code", F.regexp_replace("site_name", r"(?U)^\s+|\s+\z", "").alias("site_name"), "active")
     j = reg.join(per, "site_code", "full_outer")
     n = F.coalesce(F.col("n_deliveries"), F.lit(0)).cast("long")
     bad = F.coalesce(F.col("n_invalid"), F.lit(0)).cast("long")

@@ -27,7 +27,7 @@ def version_recompute(ledger: DataFrame, current: int = CURRENT_VERSION) -> Data
         "entry_id", "content_sha256", "pipeline_version", F.size("source_uris").cast("long").alias("n_sources"))
 
 
-def _deliveries(feed: DataFrame) -> DataFrame:
+def keyed_deliveries(feed: DataFrame) -> DataFrame:
     """One row per delivery_id with its content key, URI, arrival and validity."""
     d = with_delivery_checks(feed).select(
         "delivery_id", "source_uri", "received_at", "reason",
@@ -35,18 +35,31 @@ def _deliveries(feed: DataFrame) -> DataFrame:
     return distinct_deliveries(d, ["source_uri", "received_at", "reason", *CONTENT_KEY])
 
 
-def _retries(ledger: DataFrame, deliveries: DataFrame, max_attempts: int) -> DataFrame:
-    """Failed entries below the cap that a delivery matches: new state and the latest valid match's content key."""
+def retry_matches(ledger: DataFrame, deliveries: DataFrame, max_attempts: int = MAX_ATTEMPTS, tried: DataFrame | None = None) -> DataFrame:
+    """Every delivery that matches a failed entry below the cap, one row per entry and delivery.
+
+    ``tried`` lists the entries and deliveries of earlier attempts.  An entry
+    whose matches are all among them is left out: it would only fail again.
+    """
     failed = ledger.where((F.col("status") == "failed") & (F.col("attempts") < max_attempts))
     d = deliveries.withColumn("found", F.struct(*CONTENT_KEY))
-    cols = ["entry_id", "delivery_id", "received_at", "reason", "found"]
-    by_content = failed.select("entry_id", *CONTENT_KEY).where(F.col("content_sha256").isNotNull()).join(d, CONTENT_KEY)
-    by_uri = failed.select("entry_id", F.explode("source_uris").alias("source_uri")).join(d, "source_uri")
+    cols = ["entry_id", "attempts", "delivery_id", "received_at", "reason", "found"]
+    by_content = failed.select("entry_id", "attempts", *CONTENT_KEY).where(F.col("content_sha256").isNotNull()).join(d, CONTENT_KEY)
+    by_uri = failed.select("entry_id", "attempts", F.explode("source_uris").alias("source_uri")).join(d, "source_uri")
     matches = by_content.select(*cols).unionByName(by_uri.select(*cols)).dropDuplicates(["entry_id", "delivery_id"])
+    if tried is None:
+        return matches
+    untried = matches.join(tried, ["entry_id", "delivery_id"], "left_anti").select("entry_id").distinct()
+    return matches.join(untried, "entry_id", "left_semi")
+
+
+def _retries(matches: DataFrame) -> DataFrame:
+    """New state of the matched entries, and the content key of each one's latest valid match."""
     latest, valid = F.struct("received_at", "delivery_id"), F.col("reason").isNull()
-    per = matches.groupBy("entry_id").agg(F.max_by("reason", latest).alias("last_reason"), F.max(valid).alias("ok"),
-                                          F.max_by("found", F.when(valid, latest)).alias("new_key"))
-    return per.join(failed.select("entry_id", "attempts"), "entry_id").select(
+    per = matches.groupBy("entry_id", "attempts").agg(
+        F.max_by("reason", latest).alias("last_reason"), F.max(valid).alias("ok"),
+        F.max_by("found", F.when(valid, latest)).alias("new_key"))
+    return per.select(
         "entry_id", F.when(F.col("ok"), F.lit("ok")).otherwise(F.lit("failed")).alias("new_status"),
         F.when(~F.col("ok"), F.col("last_reason")).alias("new_error"),
         (F.col("attempts") + 1).cast("long").alias("new_attempts"), "new_key")
@@ -59,7 +72,7 @@ def retry_failed(ledger: DataFrame, feed: DataFrame, max_attempts: int = MAX_ATT
     valid match makes the entry ok; otherwise it stays failed with the reason
     of its latest matching delivery (by arrival, then delivery id).
     """
-    return _retries(ledger, _deliveries(feed), max_attempts).drop("new_key")
+    return _retries(retry_matches(ledger, keyed_deliveries(feed), max_attempts)).drop("new_key")
 
 
 RUN_COLUMNS = ["entry_id", *CONTENT_KEY, "source_uris", "status", "last_error", "attempts", "pipeline_version"]
@@ -69,24 +82,29 @@ def _complete_key() -> F.Column:
     return F.forall(F.array(*[F.col(c).isNotNull() for c in CONTENT_KEY]), lambda known: known)
 
 
-def full_run(ledger: DataFrame, feed: DataFrame, version: int = CURRENT_VERSION, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+def full_run(ledger: DataFrame, feed: DataFrame) -> DataFrame:
+    """The whole ledger after one run over the deliveries (:func:`apply_deliveries`), with nothing tried before."""
+    deliveries = keyed_deliveries(feed)
+    return apply_deliveries(ledger, deliveries, retry_matches(ledger, deliveries))
+
+
+def apply_deliveries(ledger: DataFrame, deliveries: DataFrame, matches: DataFrame, version: int = CURRENT_VERSION) -> DataFrame:
     """The whole ledger after one run over the deliveries.
 
-    Failed entries are retried by content and by address and take the content
-    of their latest valid match.  Valid content that no entry holds gets an
-    entry without id.  Ok entries of equal content become one, the entry that
-    was ok before first, and gain the addresses of its valid deliveries.  Ok
-    entries of known content end at ``version``.  Everything else stays.
+    Failed entries with ``matches`` are retried and take the content of their
+    latest valid match.  Valid content that no entry holds gets an entry
+    without id.  Ok entries of equal content become one, the entry that was ok
+    before first, and gain the addresses of its valid deliveries.  Ok entries
+    of known content end at ``version``.  Everything else stays.
     """
-    d = _deliveries(feed)
     retried = F.col("new_status").isNotNull()
-    tried = ledger.join(_retries(ledger, d, max_attempts), "entry_id", "left").select(
+    tried = ledger.join(_retries(matches), "entry_id", "left").select(
         "entry_id", (F.col("status") == "ok").alias("was_ok"),
         *[F.when(F.col("new_status") == "ok", F.col(f"new_key.{c}")).otherwise(F.col(c)).alias(c) for c in CONTENT_KEY],
         "source_uris", F.coalesce("new_status", "status").alias("status"),
         F.when(retried, F.col("new_error")).otherwise(F.col("last_error")).alias("last_error"),
         F.coalesce("new_attempts", "attempts").alias("attempts"), "pipeline_version")
-    incoming = d.where("reason IS NULL").groupBy(*CONTENT_KEY).agg(F.collect_set("source_uri").alias("new_uris"))
+    incoming = deliveries.where("reason IS NULL").groupBy(*CONTENT_KEY).agg(F.collect_set("source_uri").alias("new_uris"))
     fresh = incoming.join(tried.select(*CONTENT_KEY), CONTENT_KEY, "left_anti").select(
         F.lit(None).cast("long").alias("entry_id"), F.lit(False).alias("was_ok"), *CONTENT_KEY,
         F.array().cast("array<string>").alias("source_uris"), F.lit("ok").alias("status"),
@@ -110,15 +128,17 @@ def full_run(ledger: DataFrame, feed: DataFrame, version: int = CURRENT_VERSION,
                     .otherwise(F.col("pipeline_version")).cast("long")).select(*RUN_COLUMNS)
 
 
-def new_content_metadata(ledger: DataFrame, feed: DataFrame) -> DataFrame:
-    """Image statistics of the content that a run over the deliveries makes ok, and of no other.
+def known_content(ledger: DataFrame) -> DataFrame:
+    """The ok entries whose content is known."""
+    return ledger.where((F.col("status") == "ok") & _complete_key())
+
+
+def content_metadata(contents: DataFrame, deliveries: DataFrame, feed: DataFrame) -> DataFrame:
+    """Image statistics of those ``contents`` that a valid delivery holds.
 
     One delivery stands for each content; the others' pixels are never decoded.
     """
-    is_ok = (F.col("status") == "ok") & _complete_key()
-    fresh = full_run(ledger, feed).where(is_ok).select(*CONTENT_KEY) \
-        .join(ledger.where(is_ok).select(*CONTENT_KEY), CONTENT_KEY, "left_anti")
-    chosen = _deliveries(feed).where("reason IS NULL").join(fresh, CONTENT_KEY) \
+    chosen = deliveries.where("reason IS NULL").join(contents.select(*CONTENT_KEY), CONTENT_KEY) \
         .groupBy(*CONTENT_KEY).agg(F.min("delivery_id").alias("delivery_id")).select("delivery_id", "content_sha256")
     images = feed.select("delivery_id", "height", "width", "channels", "dtype", "pixels").join(chosen, "delivery_id")
     return profile_records(images, "pixels").dropDuplicates(["delivery_id"]).select(
@@ -126,6 +146,12 @@ def new_content_metadata(ledger: DataFrame, feed: DataFrame) -> DataFrame:
         "frac_white", "pixel_sha1")
 
 
+def new_content_metadata(ledger: DataFrame, feed: DataFrame) -> DataFrame:
+    """Image statistics of the content that a run over the deliveries makes ok, and of no other."""
+    fresh = known_content(full_run(ledger, feed)).join(known_content(ledger).select(*CONTENT_KEY), CONTENT_KEY, "left_anti")
+    return content_metadata(fresh, keyed_deliveries(feed), feed)
+
+
 def merge_ledger(ledger: DataFrame, feed: DataFrame, version: int = CURRENT_VERSION,
                  max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """The whole ledger after merging valid deliveries by content key, one row per key.
@@ -136,7 +162,7 @@ def merge_ledger(ledger: DataFrame, feed: DataFrame, version: int = CURRENT_VERS
     matches, stay as they were.  Rerunning on the merged ledger with the same
     deliveries changes nothing.
     """
-    d = _deliveries(feed).where(F.col("reason").isNull() & F.col("content_sha256").isNotNull())
+    d = keyed_deliveries(feed).where(F.col("reason").isNull() & F.col("content_sha256").isNotNull())
     incoming = d.groupBy(*CONTENT_KEY).agg(F.collect_set("source_uri").alias("new_uris"))
     keyed = ledger.where(F.col("content_sha256").isNotNull())
     entries = keyed.groupBy(*CONTENT_KEY).agg(
@@ -170,46 +196,6 @@ def incremental_ingest(ledger: DataFrame, feed: DataFrame, version: int = CURREN
     return merge_ledger(ledger, feed, version, max_attempts).where(F.col("status") == "ok").select(*LEDGER_OUTPUT)
 
 
-LEDGER_COLUMNS = ["entry_id", "content_sha256", "height", "width", "channels", "dtype", "source_uris", "status",
-                  "last_error", "attempts", "pipeline_version", "first_seen", "updated_at"]
-
-
-def next_ledger_version(ledger: DataFrame, feed: DataFrame, now=None, version: int = CURRENT_VERSION,
-                        max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """The complete next version of the ledger table after merging the deliveries.
-
-    Per content key the current entry (ok first, then latest) takes the merged
-    state; entries without content and further entries of the same key are
-    carried over unchanged.  New content gets entry ids after the current
-    maximum.  ``updated_at`` moves to ``now`` only for rows whose state
-    changed, so applying the same deliveries twice yields the same table.
-    """
-    from pixaudit.functions.positions import rank_within
-
-    now = now if now is not None else F.current_timestamp()
-    state = ["source_uris", "status", "attempts", "pipeline_version", "last_error"]
-    keyed = ledger.where(F.col("content_sha256").isNotNull())
-    chosen = keyed.groupBy(*CONTENT_KEY).agg(F.max_by(
-        F.struct(*LEDGER_COLUMNS), F.struct((F.col("status") == "ok").alias("ok"), F.col("updated_at"),
-                                             F.col("entry_id"))).alias("o"))
-    merged = merge_ledger(ledger, feed, version, max_attempts).where(F.col("status").isNotNull())
-    j = merged.join(chosen, CONTENT_KEY, "left")
-    changed = F.col("o").isNull() | ~F.coalesce(
-        F.struct(*[F.col(c) for c in state]).eqNullSafe(F.struct(*[F.col(f"o.{c}") for c in state])), F.lit(False))
-    updated = j.select(
-        F.col("o.entry_id").alias("entry_id"), *CONTENT_KEY, *state,
-        F.coalesce(F.col("o.first_seen"), now).alias("first_seen"),
-        F.when(changed, now).otherwise(F.col("o.updated_at")).alias("updated_at"))
-    known = updated.where(F.col("entry_id").isNotNull())
-    fresh = updated.where(F.col("entry_id").isNull()).drop("entry_id")
-    top = ledger.agg(F.coalesce(F.max("entry_id"), F.lit(-1)).alias("top")).first()["top"]
-    fresh = rank_within(fresh.withColumn("_all", F.lit(0)), "_all", CONTENT_KEY, "_k") \
-        .withColumn("entry_id", (F.lit(top) + 1 + F.col("_k")).cast("long")).drop("_all", "_k")
-    untouched = ledger.join(known.select("entry_id"), "entry_id", "left_anti")
-    return known.select(*LEDGER_COLUMNS).unionByName(fresh.select(*LEDGER_COLUMNS)) \
-        .unionByName(untouched.select(*LEDGER_COLUMNS))
-
-
 def mark_recomputed(ledger: DataFrame, recomputed: DataFrame, current: int = CURRENT_VERSION,
                     now=None) -> DataFrame:
     """The ledger with ``pipeline_version`` set to ``current`` for the recomputed entries only."""

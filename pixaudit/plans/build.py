@@ -5,7 +5,8 @@ metadata partitioned by split, runs the six checks, stores the three
 validation tables, enforces the image key, and exports the CSV reports only
 when no check FAILed.  ``export_reports`` runs the report queries over stored
 tables with no gate of its own.  Outputs go to ``out_dir`` (default: a fresh
-folder under the checkpoint root), replacing earlier versions there.
+folder under the checkpoint root).  The tables of a build appear there together
+once all are written; :func:`built_tables` reads those of the last build.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pixaudit.plans.ingest import archive_table
 from pixaudit.sources.archives import archive_manifest, decode_archives
 from pixaudit.sources.stored import path_exists
 from pixaudit.sources.tables import read_table, table_path
+from pixaudit.sources.versions import TableSet
 
 REPORTS = ["validation_results", "duplicate_images", "split_summary", "intensity_by_class",
            "intensity_effect_size", "unusual_images"]
@@ -74,35 +76,38 @@ def build_validate_export(spark: SparkSession, data_dir: str, out_dir: str | Non
     stored whatever the outcome; the reports are exported only without FAIL.
     """
     out_dir = out_dir or run_dir(spark, "build_validate_export")
+    tables = TableSet(spark, out_dir)
+    built: dict[str, str] = {}
+
+    def write(name: str, rows: DataFrame, *partition: str) -> DataFrame:
+        built[name] = tables.new_folder(name)
+        rows.write.partitionBy(*partition).parquet(built[name])
+        return spark.read.parquet(built[name])
+
     archives = archive_table(spark, data_dir)
-    excluded_path = os.path.join(out_dir, "_excluded")
     excluded = spark.createDataFrame([], "path string, source_file string, reason string")
     if path_exists(spark, table_path(data_dir, "archive_digests")):
         excluded = A.corrupt_archives(archives, read_table(spark, data_dir, "archive_digests"))
-    excluded.write.mode("overwrite").parquet(excluded_path)
-    excluded = spark.read.parquet(excluded_path)
+    excluded = write("excluded_archives", excluded)
     archives = archives.join(excluded.select("path"), "path", "left_anti")
-    decoded_path = os.path.join(out_dir, "_decoded")
     # Record ids are unique per decoded row and fixed by this single write.
-    decode_archives(archives).withColumn("record_id", F.monotonically_increasing_id()) \
-        .write.mode("overwrite").parquet(decoded_path)
-    decoded = spark.read.parquet(decoded_path)
-    A.rejected_archives(decoded).unionByName(excluded).write.mode("overwrite").parquet(os.path.join(out_dir, "rejected_archives"))
-
-    images = A.ingest_images(decoded, extra=["record_id"])
-    meta_path = os.path.join(out_dir, "image_metadata")
-    build_metadata(images, keep=[]).write.mode("overwrite").partitionBy("split").parquet(meta_path)
-    meta = spark.read.parquet(meta_path)
+    decoded = write("decoded_images", decode_archives(archives).withColumn("record_id", F.monotonically_increasing_id()))
+    write("rejected_archives", A.rejected_archives(decoded).unionByName(excluded))
+    meta = write("image_metadata", build_metadata(A.ingest_images(decoded, extra=["record_id"]), keep=[]), "split")
 
     dims = A.check_dimensions(archive_manifest(archives, values=False).where(F.col("archive_problem").isNull()), shape)
-    results = checks.quality_check_suite(meta, expected, shape, dimensions=dims)
-    results_path = os.path.join(out_dir, "validation_results")
-    results.write.mode("overwrite").parquet(results_path)
-    results = spark.read.parquet(results_path)
-    checks.find_low_variance(meta).write.mode("overwrite").parquet(os.path.join(out_dir, "low_variance_images"))
-    duplicates.find_duplicates(meta).write.mode("overwrite").parquet(os.path.join(out_dir, "duplicate_images"))
+    results = write("validation_results", checks.quality_check_suite(meta, expected, shape, dimensions=dims))
+    write("low_variance_images", checks.find_low_variance(meta))
+    write("duplicate_images", duplicates.find_duplicates(meta))
+    while not tables.publish(tables.latest()[0] + 1, built):  # another build took the number
+        pass
 
     checks.enforce_key(meta, "image_id")
     if checks.quality_gate(results).first()["export_allowed"]:
         write_csv_reports(spark, report_frames(meta, results), os.path.join(out_dir, "reports"))
     return results.orderBy("ordinal")
+
+
+def built_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The tables of the last complete build in ``out_dir`` by name; none before the first."""
+    return {name: spark.read.parquet(folder) for name, folder in TableSet(spark, out_dir).latest()[1].items()}

@@ -9,6 +9,8 @@ from pixaudit.operators import feed as Fd
 from pixaudit.operators import ledger as L
 from pixaudit.operators import sites as S
 from pixaudit.plans.inputs import metadata
+from pixaudit.plans.stored_ledger import StoredLedger
+from pixaudit.session import run_dir
 from pixaudit.sources.tables import read_table
 from pixaudit.streaming import feed as stream
 
@@ -72,13 +74,15 @@ def ledger_version_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.version_recompute(read_table(spark, data_dir, "image_ledger"))
 
 
-def ledger_full_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole ledger after one run over the deliveries, also written to ``out_dir`` if given."""
-    rows = L.full_run(read_table(spark, data_dir, "image_ledger"), _feed(spark, data_dir))
-    if out_dir is None:
-        return rows
-    rows.write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+def ledger_full_run(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The whole ledger after one run over the deliveries.
+
+    The ledger is stored under ``location`` (default: a fresh folder) and
+    starts from ``image_ledger``.  Later runs go on from the stored one.
+    """
+    ledger = StoredLedger(spark, location or run_dir(spark, "ledger_full_run"))
+    ledger.run(_feed(spark, data_dir), start=read_table(spark, data_dir, "image_ledger"))
+    return ledger.entries()
 
 
 def new_content_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -117,14 +121,3 @@ def site_standardised_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_balanced_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Train images sampled to balance classes within each site."""
     return S.class_balanced_sample(metadata(spark, data_dir), seed)
-
-
-def store_ledger_version(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the next version of the ledger (after merging the feed) to ``out_dir`` and return it.
-
-    A new version is written beside the current table, since a Parquet table
-    cannot be overwritten while it is being read; readers switch by location.
-    """
-    nxt = L.next_ledger_version(read_table(spark, data_dir, "image_ledger"), _feed(spark, data_dir))
-    nxt.write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)

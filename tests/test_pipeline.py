@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from pixaudit.plans import build
 
@@ -38,7 +39,8 @@ def test_export_runs_when_nothing_fails(spark, tmp_path):
     statuses = {r["check"]: r["status"] for r in res.collect()}
     assert "FAIL" not in statuses.values(), statuses
     assert sorted(os.listdir(os.path.join(out, "reports"))) == sorted(build.REPORTS)
-    meta = spark.read.parquet(os.path.join(out, "image_metadata"))
+    meta = build.built_tables(spark, out)["image_metadata"]
+    assert all("split=" in path for path in meta.inputFiles())
     assert meta.count() == 26 and {r["split"] for r in meta.select("split").distinct().collect()} == {"train", "val"}
     summary = spark.read.option("header", True).csv(os.path.join(out, "reports", "split_summary"))
     assert summary.columns == ["ordinal", "split", "total_images", "normal_images", "pneumonia_images", "pct_pneumonia"]
@@ -50,5 +52,26 @@ def test_fail_blocks_export_but_tables_are_stored(spark, tmp_path):
     res = build.build_validate_export(spark, str(tmp_path), out, expected={"train": 20, "val": 6})
     assert {r["check"]: r["status"] for r in res.collect()}["label_values"] == "FAIL"
     assert not os.path.exists(os.path.join(out, "reports"))
-    for t in ("image_metadata", "validation_results", "low_variance_images", "duplicate_images"):
-        assert os.path.exists(os.path.join(out, t))
+    assert {"image_metadata", "validation_results", "low_variance_images", "duplicate_images"} <= set(build.built_tables(spark, out))
+
+
+def test_a_build_that_stops_between_two_tables_leaves_the_last_one_whole(spark, tmp_path, monkeypatch):
+    write_inputs(tmp_path)
+    out = str(tmp_path / "out")
+    run = lambda: build.build_validate_export(spark, str(tmp_path), out, expected={"train": 20, "val": 6})
+    labels = lambda: {name: sorted(map(str, t.collect())) for name, t in build.built_tables(spark, out).items()}
+    run()
+    before = labels()
+    write_inputs(tmp_path, label_seven=True)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(build.checks, "find_low_variance", stop)
+        with pytest.raises(KeyboardInterrupt):
+            run()
+    assert labels() == before
+    run()
+    after = labels()
+    assert after["validation_results"] != before["validation_results"] and len(after["image_metadata"]) == 26

@@ -132,6 +132,12 @@ class PreparedPixels:
     def split(self, name: str) -> DataFrame:
         return self.frame.where(F.col("split") == name)
 
+    def __enter__(self) -> PreparedPixels:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.frame.unpersist()
+
 
 ROWS_PER_PARTITION = 50_000
 
@@ -165,15 +171,18 @@ def model_rows(spark: SparkSession, sel: Selection) -> DataFrame:
     """The chosen model as a table: a row per feature, one for the intercept (-1), and the figures of the choice."""
     chosen = (float(sel.c), sel.threshold, sel.val_auc, sel.val_sensitivity, sel.val_specificity, sel.n_val_used,
               sel.n_val_dropped)
-    varies = sel.scaling.sd > 0
-    rows = [(-1, None, None, float(sel.model.intercept), *chosen)]
-    rows += [(j, float(m), float(s), float(b) if v else 0.0, *chosen)
-             for j, (m, s, b, v) in enumerate(zip(sel.scaling.mean, sel.scaling.scale, sel.model.coefficients.toArray(), varies))]
-    return spark.createDataFrame(rows, MODEL_SCHEMA)
+    return spark.createDataFrame([(*row, *chosen) for row in coefficient_rows(sel.model, sel.scaling)], MODEL_SCHEMA)
+
+
+def coefficient_rows(model: LogisticRegressionModel, scaling: Scaling) -> list[tuple]:
+    """(feature, mean, scale, coefficient) per feature, after the intercept as feature -1."""
+    return [(-1, None, None, float(model.intercept)),
+            *[(j, float(m), float(s), float(b) if sd > 0 else 0.0)
+              for j, (m, s, b, sd) in enumerate(zip(scaling.mean, scaling.scale, model.coefficients.toArray(), scaling.sd))]]
 
 
-def stored_score(model_table: DataFrame, raw: Column) -> tuple[Column, float]:
-    """P(label = 1) of uint8 pixels under a stored model, and the model's threshold."""
+def stored_score(model_table: DataFrame, raw: Column) -> tuple[Column, float | None]:
+    """P(label = 1) of uint8 pixels under a stored model, and the model's threshold if one was chosen."""
     rows = model_table.orderBy("feature").collect()
     weights = np.array([r.coefficient / r.scale for r in rows[1:]])
     intercept = rows[0].coefficient - float(weights @ np.array([r.mean for r in rows[1:]]))
@@ -183,7 +192,7 @@ def stored_score(model_table: DataFrame, raw: Column) -> tuple[Column, float]:
         values = np.frombuffer(b"".join(map(bytes, pixels)), np.uint8).reshape(len(pixels), len(weights)) / 255.0
         return pd.Series(1 / (1 + np.exp(-(values @ weights + intercept))))
 
-    return scored(raw), rows[0].threshold
+    return scored(raw), rows[0].asDict().get("threshold")
 
 
 def border_share(model_table: DataFrame, raw: Column, border: int = 3, shape: tuple[int, int] = (28, 28)) -> Column:

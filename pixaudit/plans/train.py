@@ -21,6 +21,7 @@ from pixaudit.session import run_dir
 from pixaudit.sources.stored import stored_table
 from pixaudit.sources.tables import read_table, table_path
 
+MODEL_CODE = ["pixaudit.operators.model", "pixaudit.functions.pixels"]
 ROUNDED = ["threshold", "accuracy", "sensitivity", "specificity", "balanced_accuracy", "roc_auc"]
 
 
@@ -40,23 +41,26 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.balanced_weights(train)
 
 
+def _fitted(spark: SparkSession, data_dir: str, c: float) -> DataFrame:
+    """Scaling and coefficients of the fit at ``c``, made on the first call and loaded afterwards."""
+    def fit() -> DataFrame:
+        with _prepared(spark, data_dir) as prepared:
+            rows = model.coefficient_rows(model.fit_logistic(prepared.split("train"), c), prepared.scaling)
+        return spark.createDataFrame(rows, "feature long, mean double, scale double, coefficient double")
+
+    return stored_table(spark, f"fitted_model-C{c!r}", [table_path(data_dir, "image_records")], fit, code=MODEL_CODE)
+
+
 def fit_and_score(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
-    """Fit at one C and score every eligible image of every split."""
-    prepared = _prepared(spark, data_dir)
-    fitted = model.fit_logistic(prepared.split("train"), c)
-    return model.score(fitted, prepared.frame, ["image_id", "split", "label"])
+    """Fit at one C, store the fit, and score every eligible image of every split with it."""
+    score, _ = model.stored_score(_fitted(spark, data_dir, float(c)), F.col("raw"))
+    return model.pixel_table(metadata(spark, data_dir), records(spark, data_dir)).select("image_id", "split", "label", score.alias("score"))
 
 
 def select_regularization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation AUC per C of the grid and the chosen C."""
-    return model.select_model(_prepared(spark, data_dir)).search
-
-
-def _protocol(spark: SparkSession, data_dir: str):
-    prepared = _prepared(spark, data_dir)
-    sel = model.select_model(prepared)
-    test = model.score(sel.model, prepared.split("test"), ["image_id", "split", "label"])
-    return prepared, sel, test
+    with _prepared(spark, data_dir) as prepared:
+        return model.select_model(prepared).search
 
 
 def _as_csv(rows: DataFrame, out_dir: str) -> DataFrame:
@@ -67,12 +71,17 @@ def _as_csv(rows: DataFrame, out_dir: str) -> DataFrame:
 
 
 def baseline_model_protocol(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Test metrics of the chosen model and of an always-positive predictor, 4 decimals, also written as CSV."""
-    _, sel, test = _protocol(spark, data_dir)
-    rows = metrics.compare_to_constant(test, sel.threshold).where(F.col("name") != "val")
+    """Test metrics of the chosen model and of an always-positive predictor, 4 decimals, also written as CSV.
+
+    The model is stored with the figures that it was chosen by, and trained
+    again only when the images change.
+    """
+    test, threshold = _scored_test(spark, data_dir)
+    c = _stored_model(spark, data_dir).first()["C"]
+    rows = metrics.compare_to_constant(test.withColumn("split", F.lit("test")), threshold).where(F.col("name") != "val")
     out = rows.select(
         F.col("name").alias("split"),
-        F.when(F.col("name") == "test", F.lit(float(sel.c))).cast("double").alias("C"),
+        F.when(F.col("name") == "test", F.lit(c)).cast("double").alias("C"),
         *[round_half_away(c, 4).alias(c) if c in ROUNDED else F.col(c) for c in ["threshold", "n", *metrics.METRIC_COLUMNS[1:6]]],
         "tn", "fp", "fn", "tp")
     return _as_csv(out.select("split", "C", "threshold", "n", "accuracy", "sensitivity", "specificity",
@@ -116,13 +125,13 @@ def feature_ablation(spark: SparkSession, data_dir: str, c: float = 1.0) -> Data
     return result
 
 
-MODEL_CODE = ["pixaudit.operators.model", "pixaudit.functions.pixels"]
-
-
 def _stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline of these images, trained on the first call and loaded afterwards."""
-    return stored_table(spark, "baseline_model", [table_path(data_dir, "image_records")],
-                        lambda: model.model_rows(spark, model.select_model(_prepared(spark, data_dir))), code=MODEL_CODE)
+    def choose() -> DataFrame:
+        with _prepared(spark, data_dir) as prepared:
+            return model.model_rows(spark, model.select_model(prepared))
+
+    return stored_table(spark, "baseline_model", [table_path(data_dir, "image_records")], choose, code=MODEL_CODE)
 
 
 def save_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pixaudit.operators import model
+from pixaudit.operators import metrics, model
+from pixaudit.plans import train
 from pixaudit.plans.inputs import metadata, records
 
 
@@ -63,3 +64,23 @@ def test_selection_ignores_test_rows(prepared):
     sel2 = model.select_model(changed)
     assert (sel.c, sel.threshold) == (sel2.c, sel2.threshold)
     assert sel.search.where("chosen").count() == 1
+
+
+def test_protocol_stores_its_choice_and_loads_it(spark, small, prepared, monkeypatch):
+    sel = model.select_model(prepared)
+    rows = {r["split"]: r for r in train.baseline_model_protocol(spark, small).collect()}
+    want = metrics.evaluate_predictions(model.score(sel.model, prepared.split("test"), ["image_id", "split", "label"]), sel.threshold).first()
+    assert [rows["test"][c] for c in ("C", "n", "tn", "fp", "fn", "tp")] == [sel.c, *[want[c] for c in ("n", "tn", "fp", "fn", "tp")]]
+    stored = train._stored_model(spark, small).first()
+    assert (stored["C"], stored["n_val_used"], stored["n_val_dropped"]) == (sel.c, sel.n_val_used, sel.n_val_dropped)
+    assert stored["val_auc"] == pytest.approx(sel.val_auc)
+    first = {r["image_id"]: r["score"] for r in train.fit_and_score(spark, small).collect()}
+    fresh = model.score(model.fit_logistic(prepared.split("train"), 1.0), prepared.frame, ["image_id"]).collect()
+    assert len(first) == len(fresh) and all(abs(first[r["image_id"]] - r["score"]) < 1e-6 for r in fresh)
+
+    def refit(*_):
+        raise AssertionError("trained again")
+
+    monkeypatch.setattr(model, "prepare_pixels", refit)
+    assert {r["split"]: r for r in train.baseline_model_protocol(spark, small).collect()} == rows
+    assert {r["image_id"]: r["score"] for r in train.fit_and_score(spark, small).collect()} == first

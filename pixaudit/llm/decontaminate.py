@@ -1,56 +1,97 @@
 """Benchmark leaks in documents, found by greedy string tiling.
 
 Documents and benchmark items are compared as words in lower case.  Windows of
-``SEED`` words that both share (equal Karp-Rabin hashes) name the pairs to
-look at.  For such a pair the longest common run of unmarked words is marked
-in both, again and again, until none of ``SEED`` words is left.  The share of
-marked words of the item is its coverage; it does not depend on the order in
-which the document holds the passages.
+``SEED`` words are compared by their Karp-Rabin hashes.  A join on the hashes
+brings together every document and item that share windows.  For such a pair
+the longest common run of unmarked words is marked in both, again and again,
+until none of ``SEED`` words is left.  The share of marked words of the item is
+its coverage; it does not depend on the order in which the document holds the
+passages.
 
 Items with fewer than ``SEED`` words, and NULL or empty texts, match nothing.
+Rows of the benchmark that repeat id and text count once.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
-from collections import defaultdict
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pixaudit.llm.frames import text_batches
+from pixaudit.llm.frames import free_name, stored, text_batches
 
 SEED = 5
 WORD = re.compile(r"\w+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
-BLOCK_BYTES = 16_000_000  # benchmark text that a task holds at once
+FILTER_BITS = 2 ** 27  # at most; a larger benchmark lets more windows through to the join, which is exact
 
 
-def window_hashes(words: np.ndarray) -> np.ndarray:
-    """Karp-Rabin hashes of all windows of ``SEED`` word numbers, modulo 2**64."""
+class WordHashes(dict):
+    """64-bit hashes of words, remembered for the common ones."""
+
+    def __missing__(self, word: str) -> int:
+        value = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= 30:
+            if len(self) >= 200_000:
+                self.clear()
+            self[word] = value
+        return value
+
+
+WORD_HASHES = WordHashes()
+
+
+def window_hashes(text: str) -> np.ndarray:
+    """Karp-Rabin hashes of all windows of ``SEED`` words, modulo 2**64, as signed numbers."""
+    words = np.array([WORD_HASHES[w] for w in WORD.findall(text.lower())], np.uint64)
     if len(words) < SEED:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64)
     out = np.zeros(len(words) - SEED + 1, np.uint64)
     for i in range(SEED):
         out = out * BASE + words[i:len(words) - SEED + 1 + i]
-    return out
-
-
-def tile(item: np.ndarray, document: np.ndarray, pairs: list[tuple[int, int]]) -> int:
-    """Words of ``item`` covered by tiles; ``pairs`` are the positions of equal windows."""
-    runs: list[tuple[int, int, int]] = []
-    for p, q in sorted(pairs, key=lambda x: (x[1] - x[0], x[0])):
-        if runs and runs[-1][1] - runs[-1][0] == q - p and runs[-1][0] + runs[-1][2] - SEED + 1 == p:
-            runs[-1] = (*runs[-1][:2], runs[-1][2] + 1)
-        elif (item[p:p + SEED] == document[q:q + SEED]).all():
-            runs.append((p, q, SEED))
-    heap = [(-n, p, q) for p, q, n in runs]
+    return out.view(np.int64)
+
+
+def common_runs(item: np.ndarray, document: np.ndarray, at: np.ndarray) -> list[tuple[int, int, int]]:
+    """(words, place in the item, place in the document) of the longest runs of equal windows.
+
+    ``document`` holds windows of the document and ``at`` their ascending
+    places.  Memory grows with the windows, not with their pairs.
+    """
+    follows = np.diff(at, prepend=at[0] - 2) == 1
+    length = np.zeros(len(document), np.int64)
+    runs = []
+    for p in range(len(item) + 1):
+        longer = np.zeros_like(length)
+        if p < len(item):
+            longer[1:] = length[:-1]
+            longer = np.where(document == item[p], longer * follows + 1, 0)
+        goes_on = np.append(follows[1:] & (longer[1:] > 0), False)
+        for j in np.flatnonzero((length > 0) & ~goes_on).tolist():
+            n = int(length[j])
+            runs.append((n + SEED - 1, p - n, int(at[j]) - n + 1))
+        length = longer
+    return runs
+
+
+def tile(item: np.ndarray, document: np.ndarray, at: np.ndarray) -> int:
+    """Words of the item covered by tiles, given the item's windows and those of the document that are among them."""
+    if not len(document):
+        return 0
+    order = np.argsort(at, kind="stable")
+    document, at = document[order], at[order]
+    at = np.cumsum(np.minimum(np.diff(at, prepend=at[0]), SEED))  # words between passages don't matter
+    heap = [(-n, p, q) for n, p, q in common_runs(item, document, at)]
     heapq.heapify(heap)
-    in_item, in_document = np.zeros(len(item), bool), np.zeros(len(document), bool)
-    while heap:
+    in_item = np.zeros(len(item) + SEED - 1, bool)
+    in_document = np.zeros(int(at[-1]) + SEED, bool)
+    while heap and not in_item.all():
         n, p, q = heapq.heappop(heap)
         taken = in_item[p:p - n] | in_document[q:q - n]
         if not taken.any():
@@ -59,70 +100,90 @@ def tile(item: np.ndarray, document: np.ndarray, pairs: list[tuple[int, int]]) -
         edges = np.flatnonzero(np.diff(np.concatenate([[1], taken, [1]])))
         for start, end in zip(edges[::2], edges[1::2]):
             if end - start >= SEED:
-                heapq.heappush(heap, (start - end, p + int(start), q + int(start)))
+                heapq.heappush(heap, (int(start - end), p + int(start), q + int(start)))
     return int(in_item.sum())
 
 
-class ItemIndex:
-    """Word numbers and seed windows of a block of benchmark items."""
-
-    def __init__(self, items: list[tuple[int, str]]):
-        self.numbers: dict[str, int] = {}
-        self.items = [(key, np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in WORD.findall(text.lower())],
-                                     np.uint64)) for key, text in items]
-        self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for i, (_, words) in enumerate(self.items):
-            for at, h in enumerate(window_hashes(words).tolist()):
-                self.places[h].append((i, at))
-        self.seeds = np.sort(np.array(list(self.places), np.uint64))
-
-    def coverage(self, text: str) -> list[tuple[int, float]]:
-        """(item, coverage) of every item that shares a window with ``text``."""
-        get = self.numbers.get
-        words = np.array([get(w, 0) for w in WORD.findall(text.lower())], np.uint64)
-        hashes = window_hashes(words)
-        if not len(hashes) or not len(self.seeds):
-            return []
-        near = np.minimum(np.searchsorted(self.seeds, hashes), len(self.seeds) - 1)
-        pairs = defaultdict(list)
-        for q in np.flatnonzero(self.seeds[near] == hashes).tolist():
-            for i, p in self.places[int(hashes[q])]:
-                pairs[i].append((p, q))
-        return [(self.items[i][0], tile(self.items[i][1], words, found) / len(self.items[i][1])) for i, found in pairs.items()]
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def windows(texts: pd.Series) -> pd.Series:
+    """All windows of each text, in order."""
+    return pd.Series([window_hashes(t) for t in texts], dtype=object)
 
 
-def add_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.5, text_col: str = "text",
-              item_col: str = "item_id", item_text_col: str = "text", out_col: str = "leaks") -> DataFrame:
-    """Add ``out_col``: the items (``item_id``, ``coverage``) of which a document covers at least ``threshold``.
+def window_filter(seeds: DataFrame) -> np.ndarray:
+    """A Bloom filter of the column ``seed``, of at most ``FILTER_BITS`` bits whatever the number of rows."""
+    bits = min(FILTER_BITS, 1 << max(1_000, 64 * seeds.count()).bit_length())
+    place = F.explode(F.array(F.col("seed").bitwiseAND(bits - 1), F.shiftright("seed", 32).bitwiseAND(bits - 1)))
+    chunks = seeds.select(place.alias("bit")).groupBy(F.shiftright("bit", 6).alias("chunk")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("value")).toArrow()
+    out = np.zeros(bits // 64, "<i8")
+    out[chunks["chunk"].to_numpy()] = chunks["value"].to_numpy()
+    return out.view(np.uint8)
 
-    The benchmark is taken in blocks of about 16 MB of text, each of which is
-    compared with all documents, so it may be of any size.
-    """
-    items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).where("text is not null")
-    size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    blocks = 1 + size // BLOCK_BYTES
-    found = []
-    for block in range(blocks):
-        part = [(r.id, r.text) for r in items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()]
-        found.append(_leaks(part, threshold)(F.coalesce(text_col, F.lit(""))))
-    return text_batches(documents).withColumn(out_col, F.concat(*found))
+
+def _shared_windows(known: np.ndarray):
+    last = 8 * len(known) - 1
+
+    @F.pandas_udf("array<struct<at:bigint,seed:bigint>>")
+    def shared(texts: pd.Series) -> pd.Series:
+        out = []
+        for text in texts:
+            seeds = window_hashes(text)
+            kept = np.ones(len(seeds), bool)
+            for place in (seeds & last, (seeds >> 32) & last):
+                kept &= (known[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+            out.append([{"at": i, "seed": int(seeds[i])} for i in np.flatnonzero(kept).tolist()])
+        return pd.Series(out, dtype=object)
+
+    return shared
+
+
+@F.pandas_udf(T.DoubleType())
+def coverage(item: pd.Series, seeds: pd.Series, at: pd.Series) -> pd.Series:
+    """Share of the item's words that tiles cover."""
+    return pd.Series([tile(np.asarray(i), np.asarray(s), np.asarray(a)) / (len(i) + SEED - 1) for i, s, a in zip(item, seeds, at)],
+                     dtype=float)
 
 
-def _leaks(part: list[tuple[int, str]], threshold: float):
-    @F.pandas_udf("array<struct<item_id:bigint,coverage:double>>")
-    def leaks(texts: pd.Series) -> pd.Series:
-        index = _index(part)
-        return pd.Series([[{"item_id": i, "coverage": c} for i, c in index.coverage(t) if c >= threshold] for t in texts],
-                         dtype=object)
+def text_key(text: Column) -> Column:
+    """What stands for a text in the table of leaks."""
+    return F.sha2(text, 256)
 
-    return leaks
 
+def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.5, text_col: str = "text",
+               item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """``text_key``, ``item_id`` and ``coverage`` of every distinct text and the items of which it covers at least ``threshold``.
+
+    Both tables may be of any size.  Only windows that may occur in the
+    benchmark leave the task that reads a document.
+    """
+    items = stored(text_batches(benchmark).select(F.col(item_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text"))
+                   .where("text is not null").dropDuplicates()
+                   .select(F.sha2(F.concat_ws(" ", F.col("item_id").cast("string"), "text"), 256).alias("item"), "item_id",
+                           windows("text").alias("windows")).where("size(windows) > 0"), "benchmark-windows")
+    seeds = items.select("item", F.explode("windows").alias("seed")).groupBy("seed", "item").agg(F.count("*").alias("n"))
+    known = window_filter(seeds.select("seed").distinct())
+    hits = stored(text_batches(documents).where(F.col(text_col).isNotNull())
+                  .select(text_key(F.col(text_col)).alias("text_key"), _shared_windows(known)(text_col).alias("hits"))
+                  .where("size(hits) > 0").dropDuplicates(["text_key"]), "shared-windows")
+    pairs = (hits.select("text_key", F.inline("hits")).join(seeds, "seed")
+             .groupBy("text_key", "item").agg(F.collect_list(F.struct("at", "seed")).alias("hits"), F.sum("n").alias("n")))
+    enough = F.col("n") * SEED >= threshold * (F.size("windows") + SEED - 1)  # a tile of n words has at least n / SEED windows
+    found = pairs.join(items, "item").where(enough).select(
+        "text_key", "item_id", coverage("windows", "hits.seed", "hits.at").alias("coverage"))
+    return stored(found.where(F.col("coverage") >= threshold), "leaks")
 
-_LAST: list = [None, None]
 
+def add_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.5, text_col: str = "text",
+              item_col: str = "item_id", item_text_col: str = "text", out_col: str = "leaks") -> DataFrame:
+    """Add ``out_col``: the items (``item_id``, ``coverage``) of which a document covers at least ``threshold``.
 
-def _index(part: list[tuple[int, str]]) -> ItemIndex:
-    """The index of ``part``, kept from one batch of a task to the next."""
-    if _LAST[0] is not part:
-        _LAST[:] = [part, ItemIndex(part)]
-    return _LAST[1]
+    A column of that name is replaced.
+    """
+    key = free_name(documents, "text_key")
+    leaks = find_leaks(documents, benchmark, threshold, text_col, item_col, item_text_col)
+    found = free_name(documents, "found")
+    per_text = leaks.groupBy(F.col("text_key").alias(key)).agg(F.sort_array(F.collect_list(F.struct("item_id", "coverage"))).alias(found))
+    columns = [c for c in documents.columns if c.lower() != out_col.lower()]
+    return documents.withColumn(key, text_key(F.col(text_col))).join(per_text, key, "left").select(
+        *columns, F.coalesce(found, F.array().cast("array<struct<item_id:bigint,coverage:double>>")).alias(out_col))

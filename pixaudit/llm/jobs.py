@@ -68,8 +68,10 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold at least half of a benchmark item, with the share they hold."""
-    leaks = decontaminate.add_leaks(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return leaks.select("doc_id", F.inline("leaks"))
+    documents = _documents(spark, data_dir)
+    leaks = decontaminate.find_leaks(documents, read_table(spark, data_dir, "benchmark"))
+    return (documents.select("doc_id", decontaminate.text_key(F.col("text")).alias("text_key")).join(leaks, "text_key")
+            .select("doc_id", "item_id", "coverage"))
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 from math import log10
 
@@ -184,11 +185,64 @@ def test_leaks_are_found_whole_and_reordered(spark):
     assert all(not r.leaks for r in decontaminate.add_leaks(table(spark, texts), benchmark.where("false")).collect())
 
 
+def plainly_tiled(item, document):
+    """Words of the item covered when the longest common run of unmarked words is marked until none of five is left."""
+    item, document, covered = list(item), list(document), 0
+    while True:
+        best = (0, 0, 0)
+        for p in range(len(item)):
+            for q in range(len(document)):
+                n = 0
+                while p + n < len(item) and q + n < len(document) and item[p + n] == document[q + n] is not None:
+                    n += 1
+                best = max(best, (n, -p, -q))
+        n, p, q = best[0], -best[1], -best[2]
+        if n < decontaminate.SEED:
+            return covered
+        item[p:p + n] = document[q:q + n] = [None] * n
+        covered += n
+
+
+def tiled(item, document):
+    windows = decontaminate.window_hashes(" ".join(document))
+    own = decontaminate.window_hashes(" ".join(item))
+    at = np.flatnonzero(np.isin(windows, own))
+    return decontaminate.tile(own, windows[at], at)
+
+
 def test_tiles_do_not_overlap():
-    item = np.arange(1, 21, dtype=np.uint64)
-    document = np.concatenate([item[:12], item[8:]])
-    pairs = [(p, q) for p in range(16) for q in range(len(document) - 4) if (item[p:p + 5] == document[q:q + 5]).all()]
-    assert decontaminate.tile(item, document, pairs) == 20
+    item = [str(i) for i in range(20)]
+    assert tiled(item, item[:12] + item[8:]) == 20
+
+
+@pytest.mark.parametrize("words", [1, 2, 3, 30])
+def test_tiling_equals_a_plain_version(words):
+    rng = random.Random(words)
+    for _ in range(40):
+        item = [rng.choice(WORDS[:words]) for _ in range(rng.randint(5, 25))]
+        document = []
+        for _ in range(4):
+            at = rng.randrange(len(item))
+            document += item[at:at + rng.randint(3, 15)] + [rng.choice(WORDS[:words]) for _ in range(rng.randint(0, 7))]
+        assert tiled(item, document) == plainly_tiled(item, document)
+
+
+def test_tiling_of_one_word_repeated_takes_little_memory():
+    tracemalloc.start()
+    assert tiled(["ha"] * 200, ["ha"] * 20_000) == 200
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50_000_000
+
+
+def test_repeated_documents_and_items_leak_alike(spark):
+    item = prose(30, 7)
+    benchmark = spark.createDataFrame([(1, item), (1, item), (None, item), (2, None), (3, "")], "item_id long, text string")
+    documents = spark.createDataFrame([(1, item, 5), (1, item, 5), (None, "x " + item, 6), (2, None, 7)], "doc_id long, text string, LEAKS int")
+    rows = decontaminate.add_leaks(documents, benchmark).collect()
+    assert sorted((str(r.doc_id), [tuple(x) for x in r.leaks]) for r in rows) == [
+        ("1", [(None, 1.0), (1, 1.0)]), ("1", [(None, 1.0), (1, 1.0)]), ("2", []), ("None", [(None, 1.0), (1, 1.0)])]
+    assert decontaminate.add_leaks(documents.where("false"), benchmark).count() == 0
 
 
 def test_main_text_without_furniture(spark):

@@ -140,6 +140,21 @@ def test_top_k_matches_brute_force_with_ties_and_unusable_vectors(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("read_at_once", [3, 1_000])
+def test_search_with_repeated_ids(spark, monkeypatch, read_at_once):
+    rng = np.random.default_rng(3)
+    rows = [(int(i), [float(x) for x in rng.integers(-4, 5, 6)]) for i in rng.integers(0, 30, 80)]
+    rows += rows[:20] + [(0, [1.0] * 6), (0, [2.0] * 6)]
+    monkeypatch.setattr(maxscore, "READ_AT_ONCE", read_at_once)
+    found = maxscore.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 5 == 0, scale=1)
+    distinct = sorted({(i, tuple(v)) for i, v in rows})
+    want = []
+    for q in (r for r in distinct if r[0] % 5 == 0):
+        best = sorted((-int(np.dot(q[1], r[1])), r[0]) for r in distinct if r != q)[:5]
+        want += [(q[0], n + 1, i, -score) for n, (score, i) in enumerate(best)]
+    assert sorted(tuple(r) for r in found.collect()) == sorted(want)
+
+
 def test_likelihood_base_counts_and_held_out_gain(spark):
     texts = [prose(60, i % 39) for i in range(120)] + [None, "", "Ko KO\x1cko\tné", "neverseen neverseen"]
     docs, train = table(spark, texts), F.col("doc_id") % 10 != 0

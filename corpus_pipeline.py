@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixaudit.llm import bpe, decontaminate, near_join, quality, toxicity
-from pixaudit.llm.frames import free_name, stored, tokenizer_file
+from pixaudit.llm.frames import stored, tokenizer_file
 from pixaudit.sources.tables import read_table
 
 
@@ -39,9 +39,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that hold less than half of every benchmark item."""
-    leaks = free_name(docs, "leaks")
-    found = decontaminate.add_leaks(docs, read_table(spark, data_dir, "benchmark"), out_col=leaks)
-    return found.where(F.size(leaks) == 0).drop(leaks)
+    leaks = decontaminate.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    return docs.join(leaks, decontaminate.text_key(docs["text"]) == leaks["text_key"], "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

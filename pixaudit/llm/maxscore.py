@@ -22,10 +22,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pixaudit.llm.frames import stored
+
 QUERY_BLOCK = 2_000
 CANDIDATE_BLOCK = 8_000
 PROBED_AT_ONCE = 8
-READ_AT_ONCE = 1_000
+READ_AT_ONCE = 2_000
 
 
 def quantised(vector: Column, scale: int) -> Column:
@@ -40,13 +42,18 @@ def competing(query: np.ndarray, lists: np.ndarray, high: np.ndarray, low: np.nd
     ``high`` and ``low`` bound the values of each term.
     """
     most, least = np.maximum(query * high, query * low), np.minimum(query * high, query * low)
+    if most.sum() < floor:
+        return np.zeros(0, int), lists[:0].ravel()
     order = np.argsort(least - most, kind="stable")
     rest = np.concatenate([np.cumsum(most[order][::-1])[::-1], [0]])  # what terms from here on can add
     # Terms after the essential ones cannot lift a candidate with the least essential values to the floor.
     reach = np.concatenate([[0], np.cumsum(least[order])]) + rest
     essential = int(np.argmax(reach < floor)) if (reach < floor).any() else len(order)
-    alive = np.arange(lists.shape[1] if rest[0] >= floor else 0)
-    scores = query[order[:essential]] @ lists[order[:essential]][:, alive] if essential else np.zeros(len(alive), lists.dtype)
+    alive = np.arange(lists.shape[1])
+    if essential == len(order):
+        scores = query @ lists
+    else:
+        scores = query[order[:essential]] @ lists[order[:essential]]
     for at in range(essential, len(order), PROBED_AT_ONCE):
         keep = scores + rest[at] >= floor
         alive, scores = alive[keep], scores[keep]
@@ -92,6 +99,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
     rows = (vectors.select(F.col(id_col).alias("id"), quantised(F.col(vector_col), scale).alias("v"),
                            F.coalesce(is_query, F.lit(False)).alias("q")).where("v is not null")
             .groupBy("id", "v").agg(F.max("q").alias("q")).withColumn("row", F.xxhash64("id", "v")))
+    rows = stored(rows, "vectors")  # read three times
     n, n_queries = rows.agg(F.count("*"), F.count_if("q")).first()
     across, down = 1 + n_queries // QUERY_BLOCK, 1 + n // CANDIDATE_BLOCK
     block = lambda blocks, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(blocks)).cast("int")

@@ -49,7 +49,7 @@ WORD_HASHES = WordHashes()
 
 def window_hashes(text: str) -> np.ndarray:
     """Karp-Rabin hashes of all windows of ``SEED`` words, modulo 2**64, as signed numbers."""
-    words = np.array([WORD_HASHES[w] for w in WORD.findall(text.lower())], np.uint64)
+    words = np.fromiter(map(WORD_HASHES.__getitem__, WORD.findall(text.lower())), np.uint64)
     if len(words) < SEED:
         return np.zeros(0, np.int64)
     out = np.zeros(len(words) - SEED + 1, np.uint64)

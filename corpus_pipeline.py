@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixaudit.llm import bpe, decontaminate, near_join, quality, toxicity
-from pixaudit.llm.frames import stored, tokenizer_file
+from pixaudit.llm.frames import stored, text_batches, tokenizer_file
 from pixaudit.sources.tables import read_table
 
 
@@ -48,6 +48,8 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return bpe.encode(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
+BATCH_ROWS = 250  # documents handed to Python at once; the stages share one executor's memory
+
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("toxicity", drop_toxic),
     ("quality", drop_low_quality),
@@ -59,7 +61,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoded corpus made from the table ``documents`` of ``data_dir``."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = text_batches(read_table(spark, data_dir, "documents"), BATCH_ROWS)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
     return docs

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pixaudit.functions.numeric import round_half_away
 from pixaudit.functions.positions import rank_within
 from pixaudit.functions.times import utc_date
-from pixaudit.operators import metrics, model, unseen_sites
+from pixaudit.operators import metrics, model, pixel_map, unseen_sites
 from pixaudit.operators.feed import UNKNOWN_SITE, valid_deliveries
 from pixaudit.operators.intervals import METRICS, metric_intervals
 from pixaudit.operators.sites import site_key
@@ -187,6 +187,11 @@ def unseen_site_evaluation(spark: SparkSession, data_dir: str, c: float = 0.01)
     return unseen_sites.evaluate_unseen_sites(records(spark, data_dir), c)
 
 
+def pixel_acquisition_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each pixel's variance the site explains, and how much the class."""
+    return pixel_map.pixel_acquisition_map(records(spark, data_dir))
+
+
 def subgroup_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's test metrics over all images and per site, scanner and quarter of acquisition."""
     scored, threshold = _scored_test(spark, data_dir)

@@ -146,7 +146,7 @@ def test_build_from_a_folder_of_archives_ignores_shapes_of_rejected_ones(spark,
     status = {r["check"]: r["status"] for r in build.build_validate_export(
         spark, str(tmp_path), out, expected={"train": 6, "val": 6, "test": 6}).collect()}
     assert status["image_dimensions"] == "PASS"
-    assert [r["source_file"] for r in spark.read.parquet(os.path.join(out, "rejected_archives")).collect()] == ["flat.npz"]
+    assert [r["source_file"] for r in build.built_tables(spark, out)["rejected_archives"].collect()] == ["flat.npz"]
 
 
 def test_manifest_of_table_archives(spark, small):

@@ -46,7 +46,8 @@ def _sums(rows: DataFrame, part: Callable[[pd.DataFrame], dict[int, np.ndarray]]
         for frame in frames:
             for key, vector in part(frame).items():
                 total[key] = total[key] + vector if key in total else vector
-        yield pd.DataFrame({"key": list(total), "sums": [v.tolist() for v in total.values()]})
+        if total:  # a partition may be empty
+            yield pd.DataFrame({"key": list(total), "sums": [v.tolist() for v in total.values()]})
 
     def added(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"key": [key[0]], "sums": [np.sum([*frame["sums"]], axis=0)]})

@@ -84,6 +84,13 @@ def test_fits_without_a_site_agree_with_separate_ones(spark, c=0.05):
         assert np.abs(score(found[model]) - score(plain_fit(x[own], y[own], c))).max() < 5e-4
 
 
+def test_fits_where_some_partitions_are_empty(spark):
+    rows = [("abc".index(r[1]), r[4], r[5]) for r in site_images(60)]
+    train = spark.createDataFrame(rows, "site int, label long, raw binary")
+    found, counts = fit_all(train.union(train.where("site < 0")), 3, 0.05)
+    assert counts[3].sum() == 60 and np.isfinite(found).all()
+
+
 def test_a_sites_training_images_never_change_its_unseen_auc(spark):
     rows = site_images(150)
     result = lambda r: {x.site_code: x for x in evaluate_unseen_sites(records(spark, r)).collect()}

@@ -2,30 +2,22 @@
 
 One logistic regression is fitted without each site, and one on all, with the
 baseline's objective and each with its own scaling and class weights.  All are
-fitted together: a pass over the training pixels gives every model's loss and
-gradient at once, and all take their steps by the same curvature.  That comes
-from a bounded sample, which decides how fast the fits converge, not where to.
-
-Scaling is part of the penalty instead of the pixels: with raw values x the
-standardised coefficients are the raw ones times the pixel's deviation.
+fitted in the same passes over the training pixels (:mod:`pixaudit.operators.pixel_fit`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixaudit.operators.metrics import roc_auc
-from pixaudit.operators.model import ROWS_PER_PARTITION, eligible_images
+from pixaudit.operators.model import eligible_images
+from pixaudit.operators.pixel_fit import fit_models, group_moments, pixel_matrix
 from pixaudit.session import run_dir
 
-SAMPLE = 10_000
-PASSES = 200
-CLOSE = 1e-6  # root mean square change of the log odds at which a fit is done
+ROWS_PER_PARTITION = 50_000
 
 
 def training_images(images: DataFrame) -> DataFrame:
@@ -35,99 +27,15 @@ def training_images(images: DataFrame) -> DataFrame:
             .join(test.where("patient_ref is not null").select("patient_ref").distinct(), "patient_ref", "left_anti"))
 
 
-def _pixels(raw: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(map(bytes, raw)), np.uint8).reshape(len(raw), -1)
-
-
-def _sums(rows: DataFrame, part: Callable[[pd.DataFrame], dict[int, np.ndarray]]) -> dict[int, np.ndarray]:
-    """The sum over all batches of ``rows`` of the vectors that ``part`` gives per key."""
-    def mapped(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total: dict[int, np.ndarray] = {}
-        for frame in frames:
-            for key, vector in part(frame).items():
-                total[key] = total[key] + vector if key in total else vector
-        if total:  # a partition may be empty
-            yield pd.DataFrame({"key": list(total), "sums": [v.tolist() for v in total.values()]})
-
-    def added(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"key": [key[0]], "sums": [np.sum([*frame["sums"]], axis=0)]})
-
-    schema = "key int, sums array<double>"
-    return {r.key: np.array(r.sums) for r in rows.mapInPandas(mapped, schema).groupBy("key").applyInPandas(added, schema).collect()}
-
-
-def _site_moments(frame: pd.DataFrame) -> dict[int, np.ndarray]:
-    """Negatives, positives, sums and sums of squares per site; whole numbers, so exact."""
-    x, y, site = _pixels(frame["raw"]).astype(np.int64), frame["label"].to_numpy(), frame["site"].to_numpy()
-    return {int(s): np.concatenate([[(y[site == s] == 0).sum(), (y[site == s] == 1).sum()], x[site == s].sum(0), (x[site == s] ** 2).sum(0)]
-                                   ).astype(float) for s in np.unique(site)}
-
-
-def _loss_and_slope(coefficients: np.ndarray, weights: np.ndarray):
-    """Sums of weighted loss and slope per model; model s leaves out site s, the last one none."""
-    def part(frame: pd.DataFrame) -> dict[int, np.ndarray]:
-        total = np.zeros((len(coefficients), coefficients.shape[1] + 1))
-        for at in range(0, len(frame), 4_000):
-            some = frame.iloc[at:at + 4_000]
-            x, y = _pixels(some["raw"]) / 255.0, some["label"].to_numpy()
-            w = weights[:, y].T.copy()
-            w[np.arange(len(y)), some["site"]] = 0
-            odds = x @ coefficients[:, :-1].T + coefficients[:, -1]
-            total[:, 0] += (w * (np.logaddexp(0, odds) - y[:, None] * odds)).sum(0)
-            off = w * (1 / (1 + np.exp(-np.clip(odds, -500, 500))) - y[:, None])
-            total[:, 1:-1] += off.T @ x
-            total[:, -1] += off.sum(0)
-        return dict(enumerate(total))
-
-    return part
-
-
 def fit_all(train: DataFrame, n_sites: int, c: float) -> tuple[np.ndarray, np.ndarray]:
-    """(coefficients with the intercept last, counts per class) of every model; see :func:`_loss_and_slope`.
+    """(coefficients with the intercept last, counts per class) of the fits without site 0, 1, ... and of one on all.
 
     ``train`` has ``site`` (from 0), ``label`` and ``raw``.  Models that lack a class get NaN.
     """
-    moments = _sums(train, _site_moments)
-    width = (len(next(iter(moments.values()))) - 2) // 2
-    per_site = np.array([moments.get(s, np.zeros(2 + 2 * width)) for s in range(n_sites)])
-    kept = np.vstack([per_site.sum(0) - per_site, per_site.sum(0)])
-    counts = kept[:, :2]
-    n = np.maximum(counts.sum(1), 1)
-    mean = kept[:, 2:2 + width] / n[:, None]
-    variance = np.maximum(kept[:, 2 + width:] / n[:, None] - mean ** 2, 0) / 255.0 ** 2
-    penalty = np.hstack([np.where(variance > 0, variance, 1.0), np.zeros((len(kept), 1))]) / (c * n[:, None])
-    usable = (counts > 0).all(1)
-    weights = np.where(usable[:, None], n[:, None] / (2 * np.maximum(counts, 1)), 0)
-    if not usable.any():
-        return np.full((len(kept), width + 1), np.nan), counts
-
-    sample = train.orderBy(F.xxhash64("raw", "site")).limit(SAMPLE).toPandas()
-    x = np.hstack([_pixels(sample["raw"]) / 255.0, np.ones((len(sample), 1))])
-    y, model = sample["label"].to_numpy(), int(np.flatnonzero(usable)[-1])
-    w = weights[model][y] / max(weights[model][y].sum(), 1e-300)
-    start = np.zeros(width + 1)
-    for _ in range(12):
-        p = 1 / (1 + np.exp(-np.clip(x @ start, -500, 500)))
-        curvature = (x * (w * np.maximum(p * (1 - p), 1e-4))[:, None]).T @ x + np.diag(penalty[model] + 1e-12)
-        start = start - np.linalg.solve(curvature, x.T @ (w * (p - y)) + penalty[model] * start)
-    inverse = np.linalg.inv(curvature)
-
-    best, best_loss, step = np.tile(start, (len(kept), 1)), np.full(len(kept), np.inf), np.ones(len(kept))
-    current, direction = best, np.zeros_like(best)
-    for _ in range(PASSES):
-        sums = _sums(train, _loss_and_slope(current, weights))
-        sums = np.array([sums[m] for m in range(len(kept))]) / n[:, None]
-        loss = sums[:, 0] + (penalty * current ** 2).sum(1) / 2
-        better = loss <= best_loss + 1e-13
-        slope = sums[:, 1:] + penalty * current
-        direction = np.where(better[:, None], slope @ inverse, direction)
-        best, best_loss = np.where(better[:, None], current, best), np.where(better, loss, best_loss)
-        step = np.where(better, np.minimum(1, 1.5 * step), step / 2)
-        size = np.sqrt(np.einsum("ij,jk,ik->i", direction, curvature, direction))
-        if (size[usable] * step[usable]).max() < CLOSE:
-            break
-        current = best - step[:, None] * direction
-    return np.where(usable[:, None], best, np.nan), counts
+    moments = group_moments(train)
+    per_site = np.array([moments.get(s, np.zeros_like(next(iter(moments.values())))) for s in range(n_sites)])
+    counts = np.vstack([per_site.sum(0) - per_site, per_site.sum(0)])[:, :2]
+    return fit_models(train, [(s, c) for s in [*range(n_sites), -1]], per_site), counts
 
 
 def evaluate_unseen_sites(records: DataFrame, c: float = 0.01) -> DataFrame:
@@ -157,7 +65,7 @@ def evaluate_unseen_sites(records: DataFrame, c: float = 0.01) -> DataFrame:
 
     @F.pandas_udf("array<double>")
     def scores(raw: pd.Series, site: pd.Series) -> pd.Series:
-        x = _pixels(raw) / 255.0
+        x = pixel_matrix(raw) / 255.0
         odds = lambda own: np.einsum("ij,ij->i", x, own[:, :-1]) + own[:, -1]
         both = np.stack([odds(coefficients[site.to_numpy()]), odds(np.broadcast_to(coefficients[-1], (len(x), coefficients.shape[1])))])
         return pd.Series((1 / (1 + np.exp(-np.clip(both, -500, 500)))).round(12).T.tolist())

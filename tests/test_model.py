@@ -84,3 +84,12 @@ def test_protocol_stores_its_choice_and_loads_it(spark, small, prepared, monkeyp
     monkeypatch.setattr(model, "prepare_pixels", refit)
     assert {r["split"]: r for r in train.baseline_model_protocol(spark, small).collect()} == rows
     assert {r["image_id"]: r["score"] for r in train.fit_and_score(spark, small).collect()} == first
+
+
+def test_pixels_are_fitted_from_their_bytes_for_all_c_at_once(spark, prepared):
+    assert prepared.frame.storageLevel.useMemory is False  # no copy of every pixel as a double is kept
+    train = prepared.split("train")
+    together = model.fit_pixels(train.union(train.where("label < 0")), model.C_GRID)
+    for c, fitted in zip(model.C_GRID, together):
+        alone = model.fit_pixels(train, [c])[0]
+        assert np.abs(fitted.weights - alone.weights).max() < 1e-3 and abs(fitted.intercept - alone.intercept) < 1e-3

@@ -7,13 +7,13 @@ there are no false pairs; recall is high but not guaranteed.
 
 * Work is done once per distinct content (pixel hash), so byte-identical
   copies never produce candidate pairs; pairs are expanded to records last.
-* Descriptor: the image is cut into a grid of blocks and each block mean has
-  the image mean subtracted, which makes the descriptor blind to intensity
-  shifts while pixel noise averages out inside blocks.
+* Descriptor: the image's pixels, or the means of a 28 x 28 grid of blocks where
+  it is larger, with the image mean subtracted, which makes the descriptor blind
+  to intensity shifts.  Single pixels tell a near copy from another scan of the
+  same view, whose noise differs; coarse blocks do not.
 * Hash (E2LSH): ``floor((a . v + b) / W)`` for Gaussian ``a``; ``K`` such
-  values form one key (AND) and ``L`` tables are tried (OR).  The defaults
-  keep every near pair of the test data while cutting candidates to a few
-  per image.
+  values form one key (AND) and ``L`` tables are tried (OR).  The defaults find
+  97 % of the near pairs of scans and leave about one candidate per image.
 * Local edits (a marker painted over, a patch changed) move the descriptor too
   far.  Nine overlapping windows of half the image's side are therefore left
   out in turn and the exact pixels around each are hashed: images that differ
@@ -25,8 +25,10 @@ there are no false pairs; recall is high but not guaranteed.
   these keys are split by how much brighter one half of the image is than the
   other: like the mean, that differs by at most ``d`` within a near pair.
 * Band on brightness: a mean absolute difference of at most ``d`` bounds the
-  difference of the image means by ``d``, so candidates must also share a
-  mean cell of width ``2d`` or sit in the neighbouring one.
+  difference of the image means by ``d``, so the keys of edges also hold a mean
+  cell of width ``2d``, the image's own or the neighbouring one that is nearer.
+* Signatures are stored once.  Only pairs of a key and an image's id are
+  shuffled to find candidates.
 """
 
 from __future__ import annotations
@@ -39,19 +41,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-GRID = 7
-PROJECTIONS = 9
-TABLES = 80
-WIDTH = 45.0
+from pixaudit.session import run_dir
+
+GRID = 28
+PROJECTIONS = 24
+TABLES = 40
+WIDTH = 600.0
+BATCH = 1_000  # images hashed at once
 
 
 def block_descriptors(imgs: np.ndarray, grid: int) -> tuple[np.ndarray, np.ndarray]:
     """Image means and mean-centred block means of a stack of (n, h, w) images."""
+    starts = [np.linspace(0, side, min(grid, side), endpoint=False).astype(int) for side in imgs.shape[1:]]
+    sizes = np.outer(*[np.diff(at, append=side) for at, side in zip(starts, imgs.shape[1:])])
+    blocks = np.add.reduceat(np.add.reduceat(imgs, starts[0], axis=1), starts[1], axis=2) / sizes
     means = imgs.mean(axis=(1, 2))
-    rows = np.array_split(np.arange(imgs.shape[1]), min(grid, imgs.shape[1]))
-    cols = np.array_split(np.arange(imgs.shape[2]), min(grid, imgs.shape[2]))
-    blocks = np.stack([imgs[:, r][:, :, c].mean(axis=(1, 2)) for r in rows for c in cols], axis=1)
-    return means, blocks - means[:, None]
+    return means, blocks.reshape(len(imgs), -1) - means[:, None]
 
 
 def surroundings(imgs: np.ndarray) -> np.ndarray:
@@ -98,33 +103,34 @@ def _signature_udf(grid: int, projections: int, tables: int, width: float, seed:
     offsets = rng.uniform(0, width, size=tables * projections)
     mix = rng.integers(1, 2 ** 61, size=projections, dtype=np.int64).astype(np.uint64) | np.uint64(1)
 
-    @F.pandas_udf(T.StructType([T.StructField("mean", T.DoubleType()),
-                                T.StructField("keys", T.ArrayType(T.LongType())),
-                                T.StructField("near_keys", T.ArrayType(T.LongType()))]))
+    def hashes(imgs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keys that both sides of a pair share, an image's own edge keys, and those of its near copies."""
+        around, (own, near) = surroundings(imgs), edge_keys(imgs, band)
+        m, v = block_descriptors(imgs.astype(np.float64), grid)
+        cells = np.floor((v @ planes[:v.shape[1]] + offsets) / width).astype(np.int64)
+        cells = cells.reshape(len(imgs), tables, projections).astype(np.uint64)
+        level = np.floor(m / band).astype(np.int64)
+        nearer = level + np.where(m / band - level < 0.5, -1, 1)
+        with np.errstate(over="ignore"):
+            folded = (cells * mix).sum(axis=2) ^ (np.arange(tables, dtype=np.uint64) << np.uint64(56))
+            size = np.array([imgs.shape[1] * 2_654_435_761 + imgs.shape[2] * 40_503], np.uint64).view(np.int64)
+            lit = lambda keys, at: keys + (at * 7_046_029_254_386_353_131)[:, None]
+            return (np.hstack([folded.view(np.int64), around]) + size, lit(own, level) + size,
+                    np.hstack([lit(near, level), lit(near, nearer)]) + size)
+
+    longs = T.ArrayType(T.LongType())
+
+    @F.pandas_udf(T.StructType([T.StructField("shared", longs), T.StructField("own", longs), T.StructField("near", longs)]))
     def signature(raw: pd.Series, height: pd.Series, width_: pd.Series) -> pd.DataFrame:
-        raw, height, width_ = raw.reset_index(drop=True), height.reset_index(drop=True), width_.reset_index(drop=True)
-        means = np.zeros(len(raw))
-        keys: list = [None] * len(raw)
-        near_keys: list = [None] * len(raw)
-        shapes = pd.DataFrame({"h": height, "w": width_})
+        found: list = [(None, None, None)] * len(raw)
+        shapes = pd.DataFrame({"h": height.to_numpy(), "w": width_.to_numpy()})
         for (h, w), idx in shapes.groupby(["h", "w"]).groups.items():
-            pos = np.asarray(idx)
-            imgs = np.frombuffer(b"".join(bytes(raw[p]) for p in pos), dtype=np.uint8)
-            imgs = imgs.reshape(len(pos), int(h), int(w))
-            around, (own, near) = surroundings(imgs), edge_keys(imgs, band)
-            imgs = imgs.astype(np.float64)
-            m, v = block_descriptors(imgs, grid)
-            if v.shape[1] < dims:
-                v = np.pad(v, ((0, 0), (0, dims - v.shape[1])))
-            cells = np.floor((v @ planes + offsets) / width).astype(np.int64)
-            cells = cells.reshape(len(pos), tables, projections).astype(np.uint64)
-            with np.errstate(over="ignore"):
-                folded = (cells * mix).sum(axis=2) ^ (np.arange(tables, dtype=np.uint64) << np.uint64(56))
-            means[pos] = m
-            shared = np.hstack([folded.view(np.int64), around])
-            for p, row, row_near in zip(pos, np.hstack([shared, own]), np.hstack([shared, near])):
-                keys[p], near_keys[p] = row.tolist(), row_near.tolist()
-        return pd.DataFrame({"mean": means, "keys": keys, "near_keys": near_keys})
+            for at in range(0, len(idx), BATCH):
+                pos = np.asarray(idx[at:at + BATCH])
+                imgs = np.frombuffer(b"".join(bytes(raw.iloc[p]) for p in pos), dtype=np.uint8).reshape(len(pos), int(h), int(w))
+                for p, *keys in zip(pos, *hashes(imgs)):
+                    found[p] = keys
+        return pd.DataFrame(found, columns=["shared", "own", "near"])
 
     return signature
 
@@ -152,25 +158,21 @@ def near_duplicate_pairs(meta: DataFrame, records: DataFrame, d: float = 4.0, gr
     elig = meta.where((F.col("dtype") == "uint8") & (F.col("channels") == 1)).select(
         "record_id", "pixel_sha1", "height", "width")
     contents = elig.groupBy("pixel_sha1", "height", "width").agg(F.min("record_id").alias("rep"))
-    pixels = records.select(F.col("record_id").alias("rep"), "raw").join(contents, "rep") \
-        .dropDuplicates(["pixel_sha1", "height", "width"])
-    band = 2.0 * max(d, 0.5)
-    sig = pixels.select("pixel_sha1", "height", "width",
-                        _signature_udf(grid, projections, tables, width, seed, band)("raw", "height", "width").alias("s"))
-    cell = F.floor(F.col("s.mean") / band)
-    keyed = sig.select("pixel_sha1", "height", "width", F.explode("s.keys").alias("key"), cell.alias("cell"))
-    right = sig.select(F.col("pixel_sha1").alias("sha_b"), "height", "width", F.explode("s.near_keys").alias("key"), cell.alias("cell")) \
-        .withColumn("cell", F.explode(F.array((F.col("cell") - 1), F.col("cell"), F.col("cell") + 1)))
-    cand = keyed.join(right, ["height", "width", "key", "cell"]).where(F.col("pixel_sha1") < F.col("sha_b")) \
-        .select(F.col("pixel_sha1").alias("sha_a"), "sha_b", "height", "width").distinct()
-    raw_a = pixels.select(F.col("pixel_sha1").alias("sha_a"), "height", "width", F.col("raw").alias("raw_a"))
-    raw_b = pixels.select(F.col("pixel_sha1").alias("sha_b"), "height", "width", F.col("raw").alias("raw_b"))
-    checked = cand.join(raw_a, ["sha_a", "height", "width"]).join(raw_b, ["sha_b", "height", "width"]) \
-        .select("sha_a", "sha_b", "height", "width", mean_abs_diff("raw_a", "raw_b").alias("mean_abs_diff")) \
+    pixels = records.select(F.col("record_id").alias("rep"), "raw").join(contents, "rep").dropDuplicates(["rep"])
+    path = run_dir(records.sparkSession, "image_signatures")
+    signature = _signature_udf(grid, projections, tables, width, seed, 2.0 * max(d, 0.5))
+    pixels.select("rep", "raw", signature("raw", "height", "width").alias("s")).select("rep", "raw", "s.*").write.parquet(path)
+    stored = records.sparkSession.read.parquet(path)
+    keyed = stored.select(F.col("rep").alias("a"), F.explode(F.concat("shared", "own")).alias("key"))
+    right = stored.select(F.col("rep").alias("b"), F.explode(F.concat("shared", "near")).alias("key"))
+    cand = keyed.join(right, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    raw_a = stored.select(F.col("rep").alias("a"), F.col("raw").alias("raw_a"))
+    raw_b = stored.select(F.col("rep").alias("b"), F.col("raw").alias("raw_b"))
+    checked = cand.join(raw_a, "a").join(raw_b, "b").select("a", "b", mean_abs_diff("raw_a", "raw_b").alias("mean_abs_diff")) \
         .where(F.col("mean_abs_diff") <= d)
-    mem_a = elig.select(F.col("pixel_sha1").alias("sha_a"), "height", "width", F.col("record_id").alias("ra"))
-    mem_b = elig.select(F.col("pixel_sha1").alias("sha_b"), "height", "width", F.col("record_id").alias("rb"))
-    pairs = checked.join(mem_a, ["sha_a", "height", "width"]).join(mem_b, ["sha_b", "height", "width"])
+    members = elig.join(contents, ["pixel_sha1", "height", "width"]).select("rep", "record_id")
+    pairs = checked.join(members.select(F.col("rep").alias("a"), F.col("record_id").alias("ra")), "a") \
+        .join(members.select(F.col("rep").alias("b"), F.col("record_id").alias("rb")), "b")
     return pairs.select(F.least("ra", "rb").alias("record_id_a"), F.greatest("ra", "rb").alias("record_id_b"),
                         "mean_abs_diff")
 

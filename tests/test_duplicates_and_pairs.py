@@ -94,3 +94,15 @@ def test_large_patches_at_all_places_leave_a_shared_key():
         edited = np.stack([brightened(image, size, y, x) for y in range(29 - size) for x in range(29 - size)])
         own, near = edge_keys(image[None], 8.0)[0][0], edge_keys(edited, 8.0)[1]
         assert np.isin(near, own).any(axis=1).all()
+
+
+def test_other_scans_of_the_same_view_share_hardly_any_key(spark):
+    from pixaudit.operators import near_duplicates as near
+
+    rng = np.random.default_rng(6)  # images made up for the test: one view, each time with other noise
+    view = 120 + 60 * np.sin(np.arange(28) / 5)[:, None] * np.cos(np.arange(28) / 4)
+    rows = [(i, bytearray(np.clip(view + rng.normal(0, 10, (28, 28)), 0, 255).astype(np.uint8).tobytes())) for i in range(400)]
+    signature = near._signature_udf(near.GRID, near.PROJECTIONS, near.TABLES, near.WIDTH, 7, 8.0)
+    keys = spark.createDataFrame(rows, "id long, raw binary").select(signature("raw", F.lit(28), F.lit(28)).alias("s")).select(F.explode("s.shared").alias("key"))
+    pairs = keys.groupBy("key").count().agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0]
+    assert pairs < 400 * 399 / 2 / 20

@@ -73,7 +73,8 @@ def run_feed_ingest(spark: SparkSession, location: str) -> dict[str, str]:
     checked = with_delivery_checks(read_feed_stream(spark, location))
     # Repeats are dropped after profiling, so that state and shuffle never hold pixels.
     valid = _profiled(checked.where(F.col("reason").isNull())).withColumn("ingest_date", utc_date("received_at")) \
-        .select(*INGEST_COLUMNS).dropDuplicates(["delivery_id"])
+        .select(*INGEST_COLUMNS).dropDuplicates(["delivery_id"]) \
+        .repartition("site_code", "ingest_date")  # a folder's rows in one file, not one from every task
     q1 = (valid.writeStream.format("parquet").partitionBy("site_code", "ingest_date")
           .option("checkpointLocation", f"{base}/_checkpoints/valid").option("path", paths["valid"])
           .trigger(availableNow=True).start())

@@ -51,6 +51,13 @@ def test_ingest_partitions_by_site_and_day(spark, medium):
     assert any(n.startswith("site_code=") for n in names)
 
 
+def test_ingest_writes_one_file_per_site_and_day(spark, tmp_path, medium):
+    shutil.copy(os.path.join(medium, "scan_feed.parquet"), tmp_path / "scan_feed.parquet")
+    paths = stream.run_feed_ingest(spark, str(tmp_path))
+    files = [(folder, f) for folder, _, names in os.walk(paths["valid"].replace("file:", "")) for f in names if f.endswith(".parquet")]
+    assert files and len(files) == len({folder for folder, _ in files})
+
+
 def test_weekly_drift_same_whether_fed_at_once_or_in_two_parts(spark, feed_in_two_parts, medium, tmp_path_factory):
     location, second = feed_in_two_parts
     stream.site_drift_weekly(spark, location).count()

@@ -79,3 +79,17 @@ def test_even_count_median_is_mean_of_middle_pair():
     arr = np.array([1, 2, 4, 10], dtype=np.uint8)
     out = profile_frame(pd.Series([arr.tobytes()]), pd.Series(["uint8"]))
     assert out.iloc[0]["median"] == 3.0
+
+
+def test_profiles_of_a_large_batch_take_little_memory():
+    import tracemalloc
+
+    rng = np.random.default_rng(0)
+    images = [rng.integers(0, 256, 784).astype(np.uint8) for _ in range(5_000)]
+    raw, dtype = pd.Series([i.tobytes() for i in images]), pd.Series(["uint8"] * len(images))
+    tracemalloc.start()
+    got = profile_frame(raw, dtype)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20_000_000  # the pixels as doubles alone take 31 MB
+    assert np.allclose(got["mean"], [i.mean() for i in images]) and np.allclose(got["median"], [np.median(i) for i in images])

@@ -27,8 +27,12 @@ there are no false pairs; recall is high but not guaranteed.
 * Band on brightness: a mean absolute difference of at most ``d`` bounds the
   difference of the image means by ``d``, so the keys of edges also hold a mean
   cell of width ``2d``, the image's own or the neighbouring one that is nearer.
-* Signatures are stored once.  Only pairs of a key and an image's id are
-  shuffled to find candidates.
+* The descriptor alone would make candidates of any two nearly blank images.
+  Each table's key therefore also holds a cell of the mean, with borders of its
+  own, so that a near pair split in one table meets in the others.
+* Keys are stored once.  Only pairs of a key and
+  an image's id are shuffled to find candidates, and only images that are in a
+  candidate pair are fetched to verify it.
 """
 
 from __future__ import annotations
@@ -102,6 +106,7 @@ def _signature_udf(grid: int, projections: int, tables: int, width: float, seed:
     planes = rng.normal(size=(dims, tables * projections))
     offsets = rng.uniform(0, width, size=tables * projections)
     mix = rng.integers(1, 2 ** 61, size=projections, dtype=np.int64).astype(np.uint64) | np.uint64(1)
+    borders = rng.uniform(0, 2 * band, size=tables)
 
     def hashes(imgs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Keys that both sides of a pair share, an image's own edge keys, and those of its near copies."""
@@ -109,10 +114,11 @@ def _signature_udf(grid: int, projections: int, tables: int, width: float, seed:
         m, v = block_descriptors(imgs.astype(np.float64), grid)
         cells = np.floor((v @ planes[:v.shape[1]] + offsets) / width).astype(np.int64)
         cells = cells.reshape(len(imgs), tables, projections).astype(np.uint64)
+        shade = np.floor((m[:, None] + borders) / (2 * band)).astype(np.uint64)
         level = np.floor(m / band).astype(np.int64)
         nearer = level + np.where(m / band - level < 0.5, -1, 1)
         with np.errstate(over="ignore"):
-            folded = (cells * mix).sum(axis=2) ^ (np.arange(tables, dtype=np.uint64) << np.uint64(56))
+            folded = ((cells * mix).sum(axis=2) + shade * np.uint64(0x9E3779B97F4A7C15)) ^ (np.arange(tables, dtype=np.uint64) << np.uint64(56))
             size = np.array([imgs.shape[1] * 2_654_435_761 + imgs.shape[2] * 40_503], np.uint64).view(np.int64)
             lit = lambda keys, at: keys + (at * 7_046_029_254_386_353_131)[:, None]
             return (np.hstack([folded.view(np.int64), around]) + size, lit(own, level) + size,
@@ -151,6 +157,13 @@ def mean_abs_diff(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows``, written once and read from there."""
+    path = run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def near_duplicate_pairs(meta: DataFrame, records: DataFrame, d: float = 4.0, grid: int = GRID,
                          projections: int = PROJECTIONS, tables: int = TABLES, width: float = WIDTH,
                          seed: int = 7) -> DataFrame:
@@ -158,18 +171,22 @@ def near_duplicate_pairs(meta: DataFrame, records: DataFrame, d: float = 4.0, gr
     elig = meta.where((F.col("dtype") == "uint8") & (F.col("channels") == 1)).select(
         "record_id", "pixel_sha1", "height", "width")
     contents = elig.groupBy("pixel_sha1", "height", "width").agg(F.min("record_id").alias("rep"))
-    pixels = records.select(F.col("record_id").alias("rep"), "raw").join(contents, "rep").dropDuplicates(["rep"])
-    path = run_dir(records.sparkSession, "image_signatures")
     signature = _signature_udf(grid, projections, tables, width, seed, 2.0 * max(d, 0.5))
-    pixels.select("rep", "raw", signature("raw", "height", "width").alias("s")).select("rep", "raw", "s.*").write.parquet(path)
-    stored = records.sparkSession.read.parquet(path)
-    keyed = stored.select(F.col("rep").alias("a"), F.explode(F.concat("shared", "own")).alias("key"))
-    right = stored.select(F.col("rep").alias("b"), F.explode(F.concat("shared", "near")).alias("key"))
-    cand = keyed.join(right, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    raw_a = stored.select(F.col("rep").alias("a"), F.col("raw").alias("raw_a"))
-    raw_b = stored.select(F.col("rep").alias("b"), F.col("raw").alias("raw_b"))
-    checked = cand.join(raw_a, "a").join(raw_b, "b").select("a", "b", mean_abs_diff("raw_a", "raw_b").alias("mean_abs_diff")) \
-        .where(F.col("mean_abs_diff") <= d)
+    keys = records.select(F.col("record_id").alias("rep"), "raw").join(contents, "rep").dropDuplicates(["rep"]) \
+        .select("rep", signature("raw", "height", "width").alias("s")).select("rep", "s.*")
+    stored = _stored(keys, "image_signatures")
+    # Both sides of the first join are the same rows, which are shuffled once.
+    shared = [stored.select(F.col("rep").alias(side), F.explode("shared").alias("key")) for side in "ab"]
+    own = stored.select(F.col("rep").alias("a"), F.explode("own").alias("key"))
+    near = stored.select(F.col("rep").alias("b"), F.explode("near").alias("key"))
+    found = shared[0].join(shared[1], "key").where("a < b").select("a", "b").unionByName(
+        own.join(near, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    cand = _stored(found.distinct(), "image_candidates")
+    wanted = cand.select(F.explode(F.array("a", "b")).alias("record_id")).distinct()
+    raw = _stored(records.select("record_id", "raw").join(wanted, "record_id").dropDuplicates(["record_id"]), "candidate_images")
+    checked = cand.join(raw.select(F.col("record_id").alias("a"), F.col("raw").alias("raw_a")), "a") \
+        .join(raw.select(F.col("record_id").alias("b"), F.col("raw").alias("raw_b")), "b") \
+        .select("a", "b", mean_abs_diff("raw_a", "raw_b").alias("mean_abs_diff")).where(F.col("mean_abs_diff") <= d)
     members = elig.join(contents, ["pixel_sha1", "height", "width"]).select("rep", "record_id")
     pairs = checked.join(members.select(F.col("rep").alias("a"), F.col("record_id").alias("ra")), "a") \
         .join(members.select(F.col("rep").alias("b"), F.col("record_id").alias("rb")), "b")

@@ -106,3 +106,14 @@ def test_other_scans_of_the_same_view_share_hardly_any_key(spark):
     keys = spark.createDataFrame(rows, "id long, raw binary").select(signature("raw", F.lit(28), F.lit(28)).alias("s")).select(F.explode("s.shared").alias("key"))
     pairs = keys.groupBy("key").count().agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0]
     assert pairs < 400 * 399 / 2 / 20
+
+
+def test_nearly_blank_images_of_different_brightness_share_hardly_any_key(spark):
+    from pixaudit.operators import near_duplicates as near
+
+    rng = np.random.default_rng(8)  # images made up for the test
+    rows = [(i, bytearray((60 + i // 2 + rng.normal(0, 3, (28, 28))).astype(np.uint8).tobytes())) for i in range(300)]
+    signature = near._signature_udf(near.GRID, near.PROJECTIONS, near.TABLES, near.WIDTH, 7, 8.0)
+    keys = spark.createDataFrame(rows, "id long, raw binary").select("id", signature("raw", F.lit(28), F.lit(28)).alias("s")).select("id", F.explode("s.shared").alias("key"))
+    pairs = keys.join(keys.withColumnRenamed("id", "other"), "key").where("id < other").select("id", "other").distinct()
+    assert pairs.where("other - id > 32").count() == 0

@@ -220,8 +220,9 @@ def label_noise_candidates(pairs: DataFrame, meta: DataFrame) -> DataFrame:
         .select("record_id", "label", (F.col("k") - F.when(F.col("label") == F.col("own"), 1).otherwise(0))
                 .alias("n"))
     lab = labelled.select("record_id", "label")
-    both = pairs.select(F.col("record_id_a").alias("record_id"), F.col("record_id_b").alias("other")) \
-        .unionByName(pairs.select(F.col("record_id_b").alias("record_id"), F.col("record_id_a").alias("other")))
+    # Each pair both ways, from one pass: a union would search all near copies twice.
+    both = pairs.select(F.inline(F.array(F.struct(F.col("record_id_a").alias("record_id"), F.col("record_id_b").alias("other")),
+                                         F.struct(F.col("record_id_b").alias("record_id"), F.col("record_id_a").alias("other")))))
     near = both.join(lab.withColumnRenamed("record_id", "other"), "other") \
         .groupBy("record_id", "label").agg(F.count("*").alias("n"))
     votes = exact.unionByName(near).groupBy("record_id", "label").agg(F.sum("n").alias("n")).where("n > 0")

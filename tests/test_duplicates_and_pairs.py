@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from pixaudit.operators.duplicates import lookup_pixels, verify_duplicates
-from pixaudit.operators.near_duplicates import edge_keys, near_duplicate_pairs
+from pixaudit.operators.near_duplicates import edge_keys, label_noise_candidates, near_duplicate_pairs
 from pixaudit.plans.inputs import metadata, records
 
 
@@ -117,3 +117,19 @@ def test_nearly_blank_images_of_different_brightness_share_hardly_any_key(spark)
     keys = spark.createDataFrame(rows, "id long, raw binary").select("id", signature("raw", F.lit(28), F.lit(28)).alias("s")).select("id", F.explode("s.shared").alias("key"))
     pairs = keys.join(keys.withColumnRenamed("id", "other"), "key").where("id < other").select("id", "other").distinct()
     assert pairs.where("other - id > 32").count() == 0
+
+
+def test_label_noise_reads_the_near_copies_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    pairs = spark.createDataFrame([(0, 1), (0, 2)], "record_id_a long, record_id_b long").mapInPandas(counted, "record_id_a long, record_id_b long")
+    meta = spark.createDataFrame([(i, f"train_{i}", "train", int(i > 0), str(i)) for i in range(3)],
+                                 "record_id long, image_id string, split string, label long, pixel_sha1 string")
+    rows = {r.record_id: (r.majority_label, r.n_neighbors) for r in label_noise_candidates(pairs, meta).collect()}
+    assert rows == {0: (1, 2), 1: (0, 1), 2: (0, 1)}
+    assert read.value == 2

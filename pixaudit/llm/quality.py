@@ -14,6 +14,7 @@ a text.  Without labels of both kinds every score is 0.5.
 from __future__ import annotations
 
 import operator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +22,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pixaudit.functions.quantiles import exact_quantile_values
 from pixaudit.llm import logistic
-from pixaudit.llm.frames import text_batches
+from pixaudit.llm.frames import stored, text_batches
+from pixaudit.operators.pixel_fit import sums
 
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 THRESHOLD = 0.3  # the score that the quantile threshold is mapped to
@@ -61,39 +64,104 @@ class QualityModel:
         return logistic.sigmoid(raw - self.threshold + np.log(THRESHOLD / (1 - THRESHOLD)))
 
 
-def fit_pairs(features: np.ndarray, good: np.ndarray, pairs: int = 50_000, seed: int = 7) -> QualityModel:
-    """Learn from random (good, bad) pairs; each bad document is in as many pairs as any other."""
-    if not good.any() or good.all():
+CELLS = 16  # steps that a score of 1 is divided into where pairs are compared
+STEPS = 30
+L2 = 1e-3
+
+
+def _matrix(features: pd.Series) -> np.ndarray:
+    """Stored features, one row per document."""
+    return np.frombuffer(b"".join(map(bytes, features)), np.float64).reshape(len(features), -1)
+
+
+def fit_pairs(documents: DataFrame) -> QualityModel:
+    """Learn from every pair of a good and a bad document among ``documents`` (``good``, ``features``).
+
+    The loss of a pair depends on its two scores alone.  Each step of Newton's
+    method therefore sums the documents of a score, rounded to a sixteenth, and
+    compares these few sums instead of the pairs.
+    """
+    def moments(frame: pd.DataFrame) -> dict[int, np.ndarray]:
+        x, good = _matrix(frame["features"]), frame["good"].to_numpy(bool)
+        return {0: np.concatenate([[good.sum(), (~good).sum()], x.sum(0), (x ** 2).sum(0)])}
+
+    found = sums(documents, moments).get(0, np.zeros(2))
+    n_good, n_bad = found[:2]
+    if not n_good or not n_bad:
         return QualityModel(np.zeros(0), np.ones(0), np.zeros(0), 0.0)
-    mean, scale = features.mean(0), features.std(0)
-    z = (features - mean) / np.where(scale > 0, scale, 1)
-    rng = np.random.default_rng(seed)
-    bad_rows, good_rows = np.flatnonzero(~good), np.flatnonzero(good)
-    winners, losers = rng.choice(good_rows, pairs), np.resize(rng.permutation(bad_rows), pairs)
-    weights = logistic.fit(z[winners] - z[losers], np.ones(pairs))
-    raw = np.sort(z @ weights)
-    at = len(bad_rows)
-    return QualityModel(mean, np.where(scale > 0, scale, 1), weights, float((raw[at - 1] + raw[at]) / 2))
+    mean, square = np.split(found[2:] / (n_good + n_bad), 2)
+    variance = square - mean ** 2
+    scale = np.sqrt(np.where(variance > 1e-12 * square, variance, 1))
+    width, pairs = len(mean), n_good * n_bad
+    names = ["n", *(f"x{k}" for k in range(width))]
+    schema = "good boolean, cell long, " + ", ".join(f"{c} double" for c in names)
+
+    def cells(z: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return np.rint(z @ weights * CELLS).astype(np.int64)
+
+    def by_score(weights: np.ndarray) -> pd.DataFrame:
+        """Number and sum of the standardised documents of each class and cell of the score."""
+        def part(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = pd.DataFrame()
+            for frame in frames:
+                z = (_matrix(frame["features"]) - mean) / scale
+                rows = pd.DataFrame(np.hstack([np.ones((len(z), 1)), z]), columns=names)
+                rows.insert(0, "good", frame["good"].to_numpy(bool))
+                rows.insert(1, "cell", cells(z, weights))
+                total = pd.concat([total, rows]).groupby(["good", "cell"], as_index=False).sum()
+            if len(total):
+                yield total
+
+        summed = documents.mapInPandas(part, schema).groupBy("good", "cell").agg(*[F.sum(c).alias(c) for c in names])
+        return summed.toPandas().sort_values(["good", "cell"])
+
+    weights = np.zeros(width)
+    for _ in range(STEPS):
+        table = by_score(weights)
+        good, bad = table[table["good"]], table[~table["good"]]
+        n_g, x_g, n_b, x_b = good["n"].to_numpy(), good[names[1:]].to_numpy(), bad["n"].to_numpy(), bad[names[1:]].to_numpy()
+        lost = logistic.sigmoid((bad["cell"].to_numpy() - good["cell"].to_numpy()[:, None]) / CELLS)
+        bend = lost * (1 - lost)
+        slope = ((lost.T @ n_g) @ x_b - (lost @ n_b) @ x_g) / pairs + L2 * weights
+        of_cell = [pd.Series(n_g @ bend, bad["cell"]), pd.Series(bend @ n_b, good["cell"])]
+
+        def curvature(frame: pd.DataFrame, weights: np.ndarray = weights, of_cell: list[pd.Series] = of_cell) -> dict[int, np.ndarray]:
+            z, good = (_matrix(frame["features"]) - mean) / scale, frame["good"].to_numpy(bool)
+            at = cells(z, weights)
+            share = np.where(good, of_cell[1].reindex(at, fill_value=0), of_cell[0].reindex(at, fill_value=0))
+            return {0: ((z * share[:, None]).T @ z).ravel()}
+
+        between = x_g.T @ bend @ x_b
+        curve = (sums(documents, curvature)[0].reshape(width, width) - between - between.T) / pairs + L2 * np.eye(width)
+        step = np.linalg.solve(curve, slope)
+        weights = weights - step
+        if np.abs(step).max() < 1e-2:
+            break
+
+    @F.pandas_udf("double")
+    def raw_score(features: pd.Series) -> pd.Series:
+        return pd.Series(((_matrix(features) - mean) / scale) @ weights if len(features) else [], dtype=float)
+
+    scores = stored(documents.select(raw_score("features").alias("score")), "quality_scores")
+    threshold = exact_quantile_values(scores, "score", [float((n_bad - 0.5) / (n_good + n_bad - 1))])[0]
+    return QualityModel(mean, scale, weights, threshold)
 
 
 def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "quality", max_rows: int = 20_000) -> QualityModel:
-    """Fit on at most ``max_rows`` labelled documents, chosen by a hash of their id.
+          label_col: str = "quality") -> QualityModel:
+    """Fit on all labelled documents.
 
     Labels other than 0 and 1 and labels of unknown documents are left out.
     """
-    chosen = (labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).alias("_label"))
-              .orderBy(F.xxhash64(id_col), id_col).limit(max_rows))
-    rows = text_batches(documents).select(id_col, F.coalesce(text_col, F.lit("")).alias("_text")).join(F.broadcast(chosen), id_col)
+    labelled = labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg((F.max(label_col) == 1).alias("good"))
 
-    @F.pandas_udf("array<double>")
+    @F.pandas_udf("binary")
     def features(text: pd.Series) -> pd.Series:
-        return text.map(style_features)
+        return text.map(lambda t: style_features(t).tobytes())
 
-    sample = rows.select(id_col, "_label", features("_text").alias("features")).toPandas().sort_values(id_col)
-    if not len(sample):
-        return fit_pairs(np.zeros((0, 0)), np.zeros(0, bool))
-    return fit_pairs(np.stack(sample["features"]), sample["_label"].to_numpy() == 1)
+    # Features are made where the texts lie, so that no text is shuffled.
+    rows = text_batches(documents).select(id_col, features(F.coalesce(text_col, F.lit(""))).alias("features"))
+    return fit_pairs(stored(rows.join(labelled, id_col).select("good", "features"), "quality_features"))
 
 
 def score(model: QualityModel, text: Column) -> Column:

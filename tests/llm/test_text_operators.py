@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pixaudit.llm import (bpe, decontaminate, language_model, maxscore, near_join, quality, site_style, token_counts,
+from pixaudit.llm import (bpe, decontaminate, language_model, logistic, maxscore, near_join, quality, site_style, token_counts,
                           toxicity, url_filter)
 from pixaudit.llm.frames import tokenizer_file
 
@@ -91,6 +91,18 @@ def test_quality_separates_held_out_documents(spark):
     assert {r.s for r in docs.select(quality.score(unlabelled, F.col("text")).alias("s")).collect()} == {0.5}
 
 
+def test_quality_learns_from_every_pair_of_good_and_bad_documents(spark):
+    rng = np.random.default_rng(2)  # features made up for the test
+    good = rng.random(400) < 0.9
+    x = rng.normal(size=(400, 3)) + np.outer(good, [1.0, 0.5, 0.0])
+    rows = spark.createDataFrame([(bool(g), bytearray(v.tobytes())) for g, v in zip(good, x)], "good boolean, features binary")
+    model = quality.fit_pairs(rows)
+    z = (x - x.mean(0)) / x.std(0)
+    pairs = (z[good][:, None] - z[~good]).reshape(-1, 3)
+    assert np.allclose(model.weights, logistic.fit(pairs, np.ones(len(pairs))), atol=5e-3)
+    assert (z @ model.weights < model.threshold).sum() == (~good).sum()
+
+
 def test_toxicity_chain_finds_insults_and_their_inflected_forms(spark):
     # The insults are invented words.
     texts = [prose(50, i) + (f" zorgo{WORDS[i % 30]} blarp" if i % 5 == 0 else "") for i in range(200)] + [None, ""]

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pixaudit.llm.frames import free_name, read_file, text_batches
+from pixaudit.llm.frames import free_name, read_file, release_memory, text_batches
 
 # The split pattern of byte-level BPE vocabularies, with white space as Unicode defines it.
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
@@ -79,6 +79,7 @@ def _encoder(vocabulary: str, words_col: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
+        release_memory()  # what earlier tasks of this worker have left
         tokenizer = Tokenizer.from_str(vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -106,6 +107,8 @@ def _encoder(vocabulary: str, words_col: str):
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(i) for i in kept), _packed(ids, ends).cast(pa.binary()), pa.array(counts, pa.int64())],
                 names=[*(batch.schema.names[i] for i in kept), "ids", "n_tokens"])
+        del tokenizer, table
+        release_memory()
 
     return encode
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import uuid
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from pixaudit.session import checkpoint_root
@@ -53,6 +55,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Give the memory that this Python process has freed back to the system.
+
+    Spark keeps its Python workers for later tasks, and without this each of
+    them also keeps the most that any earlier task has used.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def slices(texts: list[str], chars: int = 1_000_000) -> Iterator[list[str]]:
     """Consecutive runs of ``texts`` of about ``chars`` characters, so that working memory stays bounded."""
     run: list[str] = []

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import subprocess
+import sys
 import tracemalloc
 from collections import Counter
 from math import log10
@@ -47,6 +49,29 @@ def test_bpe_ids_and_text_match_the_library(spark):
         assert r.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_encoding_gives_freed_memory_back():
+    """A worker that is kept for later tasks does not keep what earlier ones have used."""
+    code = """
+import re
+from pixaudit.llm import bpe
+from pixaudit.llm.frames import tokenizer_file
+
+def held():
+    return int(re.search(r"VmRSS:\\s+(\\d+)", open("/proc/self/status").read())[1]) / 1024
+
+encode = bpe._encoder(bpe.load_vocabulary(tokenizer_file("byte_bpe_50k.json")), "words")
+earlier = [bytes(1_000) for _ in range(200_000)]
+last = earlier.pop()  # stands after the others, so that they do not go back by themselves
+del earlier
+before = held()
+list(encode(iter([])))
+print(before - held())
+"""
+    freed = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True, timeout=120,
+                           env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)}).stdout
+    assert float(freed) > 80
+
+
 def test_bpe_decodes_cut_characters_as_the_library_does(spark):
     from tokenizers import Tokenizer
 
